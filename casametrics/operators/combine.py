@@ -36,17 +36,16 @@ def lines_of_chosen_files(
     """
     data_columns = [c for c in export_lines.columns if c not in _STAGING_COLUMNS]
     files = chosen_files(export_files, first_period, last_period)
-    # One boolean per column and file: evaluated on the manifest, not per line.
-    masks = files.select(
+    # One boolean per column and file, evaluated on the manifest rather than per line.
+    masks = files.selectExpr(
         "file_id",
-        F.col("dataset").alias("__file_dataset"),
-        *[F.array_contains("header_names", c).alias(_mask_column(c)) for c in data_columns],
+        "dataset AS __file_dataset",
+        *[f"array_contains(header_names, '{c}') AS `{_mask_column(c)}`" for c in data_columns],
     )
-    joined = export_lines.join(masks, "file_id").where(F.col("dataset") == F.col("__file_dataset"))
-    return joined.select(
+    joined = export_lines.join(masks, "file_id").where("dataset = __file_dataset")
+    return joined.selectExpr(
         *[
-            F.when(F.col(_mask_column(c)), F.col(f"`{c}`")).alias(c)
-            if c not in _STAGING_COLUMNS else F.col(c)
+            c if c in _STAGING_COLUMNS else f"CASE WHEN `{_mask_column(c)}` THEN `{c}` END AS `{c}`"
             for c in export_lines.columns
         ]
     )

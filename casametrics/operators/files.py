@@ -22,6 +22,22 @@ def wanted_periods(first_period: str, last_period: str) -> F.Column:
     return F.transform(months, lambda m: F.date_format(m, "yyyyMM"))
 
 
+def _picks(export_files: DataFrame, first_period: str, last_period: str, datasets) -> DataFrame:
+    """One row per board, dataset and wanted period that has a file: the winning file as ``pick``."""
+    candidates = export_files.where(
+        F.col("variant").isin(presets.FILLED, presets.PLAIN)
+        & F.col("dataset").isin(*datasets)
+        & F.col("period").between(first_period, last_period)
+    )
+    rank = F.struct(
+        (F.col("variant") == presets.FILLED).alias("is_filled"),
+        F.col("staged_at"),
+        F.col("file_id"),
+    )
+    pick = F.struct("file_id", "file_name", "variant", "staged_at", "header")
+    return candidates.groupBy("board", "dataset", "period").agg(F.max_by(pick, rank).alias("pick"))
+
+
 def select_monthly_files(
     export_files: DataFrame,
     first_period: str = presets.FIRST_PERIOD,
@@ -35,19 +51,7 @@ def select_monthly_files(
     with neither get ``status = 'missing'`` and null file columns, which is the
     report of missing months. Other variants and periods are never chosen.
     """
-    candidates = export_files.where(
-        F.col("variant").isin(presets.FILLED, presets.PLAIN)
-        & F.col("dataset").isin(*datasets)
-        & F.col("period").between(first_period, last_period)
-    )
-    rank = F.struct(
-        (F.col("variant") == presets.FILLED).alias("is_filled"),
-        F.col("staged_at"),
-        F.col("file_id"),
-    )
-    chosen = candidates.groupBy("board", "dataset", "period").agg(
-        F.max_by(F.struct("file_id", "file_name", "variant"), rank).alias("pick")
-    )
+    chosen = _picks(export_files, first_period, last_period, datasets)
     calendar = (
         export_files.select("board").distinct()
         .select(
@@ -76,13 +80,15 @@ def chosen_files(
     first_period: str = presets.FIRST_PERIOD,
     last_period: str = presets.LAST_PERIOD,
 ) -> DataFrame:
-    """Manifest rows of the chosen files only, with their header names."""
-    picks = select_monthly_files(export_files, first_period, last_period).where(
-        F.col("file_id").isNotNull()
-    )
-    return picks.select("file_id").join(export_files, "file_id").select(
-        "file_id", "board", "dataset", "period", "variant", "staged_at",
-        header_names("header").alias("header_names"),
+    """Manifest rows of the chosen files only, with their header names.
+
+    The same choice as ``select_monthly_files`` without the calendar of missing
+    months, so it is one small aggregation of the manifest.
+    """
+    return _picks(export_files, first_period, last_period, presets.DATASETS).select(
+        F.col("pick.file_id").alias("file_id"), "board", "dataset", "period",
+        F.col("pick.variant").alias("variant"), F.col("pick.staged_at").alias("staged_at"),
+        header_names("pick.header").alias("header_names"),
     )
 
 

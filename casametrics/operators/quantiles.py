@@ -43,6 +43,7 @@ def exact_quantiles(
     weight: str | None = None,
     output_names: Sequence[str] | None = None,
     count_name: str = "n",
+    precounted: bool = False,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
@@ -50,15 +51,20 @@ def exact_quantiles(
     ``count_name`` (number of non-null values, weighted when ``weight`` is a
     count column) and one column per probability, interpolated linearly between
     the order statistics around position ``p * (n - 1)``.
+
+    With ``precounted`` the input already holds one row per ``(keys, value)``
+    with its multiplicity in ``weight``, e.g. a pre-aggregation shared with
+    other metrics, and is used as is.
     """
     keys = list(keys)
     out_names = list(output_names) if output_names else _names("q", probs)
-    cnt = F.sum(weight) if weight else F.count("*")
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(cnt.cast("long").alias("__cnt"))
-    )
+    present = df.where(F.col(value).isNotNull())
+    if precounted:
+        counted = present.select(*keys, value, F.col(weight).cast("long").alias("__cnt"))
+    else:
+        cnt = F.sum(weight) if weight else F.count("*")
+        counted = present.groupBy(*keys, value).agg(cnt.cast("long").alias("__cnt"))
+    counted = counted.where(F.col("__cnt") > 0)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = counted.repartitionByRange(partitions, *keys, value).withColumn(
         "__pid", F.spark_partition_id()

@@ -75,20 +75,40 @@ def market_summary(
     rounded: bool = True,
 ) -> DataFrame:
     """One row per city, county, postal code, subtype and month: listings, sales,
-    median price, mean days on market and mean close-to-original-list ratio."""
+    median price, mean days on market and mean close-to-original-list ratio.
+
+    The rows are read once: a pre-aggregation by (keys, price) carries every
+    metric's partial sums, and both the per-group metrics and the exact median
+    (weighted by the price multiplicities) are derived from it.
+    """
     keys = [*KEYS, MONTH]
     rows = market_rows(cleaned_listing, cleaned_sold)
-    metrics = rows.groupBy(*keys).agg(
-        F.sum("is_listing").cast("long").alias("NewListings"),
-        F.count("price").alias("ClosedSales"),
-        F.avg("days").alias("AvgDaysOnMarket"),
-        F.avg("ratio").alias("AvgCloseToOriginalListRatio"),
-    )
-    prices = rows.where(F.col("is_listing") == 0).select(*keys, "price")
     if approximate_median:
-        medians = approx_quantiles(prices, keys, "price", [0.5], ["MedianClosePrice"])
+        metrics = rows.groupBy(*keys).agg(
+            F.sum("is_listing").cast("long").alias("NewListings"),
+            F.count("price").alias("ClosedSales"),
+            F.avg("days").alias("AvgDaysOnMarket"),
+            F.avg("ratio").alias("AvgCloseToOriginalListRatio"),
+        )
+        medians = approx_quantiles(rows, keys, "price", [0.5], ["MedianClosePrice"])
     else:
-        medians = exact_quantiles(prices, keys, "price", [0.5], output_names=["MedianClosePrice"]).drop("n")
+        partial = rows.groupBy(*keys, "price").agg(
+            F.sum("is_listing").alias("listings"),
+            F.count("price").alias("priced"),
+            F.sum("days").alias("days_sum"),
+            F.count("days").alias("days_n"),
+            F.sum("ratio").alias("ratio_sum"),
+            F.count("ratio").alias("ratio_n"),
+        )
+        metrics = partial.groupBy(*keys).agg(
+            F.sum("listings").cast("long").alias("NewListings"),
+            F.sum("priced").cast("long").alias("ClosedSales"),
+            F.try_divide(F.sum("days_sum"), F.sum("days_n")).alias("AvgDaysOnMarket"),
+            F.try_divide(F.sum("ratio_sum"), F.sum("ratio_n")).alias("AvgCloseToOriginalListRatio"),
+        )
+        medians = exact_quantiles(
+            partial, keys, "price", [0.5], weight="priced", output_names=["MedianClosePrice"], precounted=True
+        ).drop("n")
     out = metrics.join(medians, keys, "left")
     median, days, ratio = F.col("MedianClosePrice"), F.col("AvgDaysOnMarket"), F.col("AvgCloseToOriginalListRatio")
     if rounded:

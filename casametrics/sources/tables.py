@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from casametrics import presets
-from casametrics.functions.expressions import nan_to_null, null_tokens
+from casametrics.functions.expressions import nan_to_null
 
 EXPORT_FILES = "export_files"
 LISTING_LINES = "listing_export"
@@ -44,6 +44,26 @@ EXPORT_SCHEMA = (
 )
 
 
+EXPORT_FILES_SCHEMA = (
+    "file_id bigint, board string, dataset string, period string, variant string, "
+    "file_name string, header string, staged_at timestamp_ntz"
+)
+MORTGAGE_RATES_SCHEMA = "observation_date date, weekly_rate double"
+SCHOOL_DISTRICTS_SCHEMA = (
+    "district_id bigint, DistrictName string, DistrictType string, crs string, "
+    "coordinates array<array<array<array<double>>>>"
+)
+
+# Declared schema per staged table; reads use it instead of inferring from file footers.
+TABLE_SCHEMAS = {
+    EXPORT_FILES: EXPORT_FILES_SCHEMA,
+    LISTING_LINES: EXPORT_SCHEMA,
+    SOLD_LINES: EXPORT_SCHEMA,
+    MORTGAGE_RATES: MORTGAGE_RATES_SCHEMA,
+    SCHOOL_DISTRICTS: SCHOOL_DISTRICTS_SCHEMA,
+}
+
+
 def export_columns() -> list[tuple[str, str]]:
     """``(name, type)`` pairs of the declared export schema, in order."""
     return [tuple(item.strip().split(" ", 1)) for item in EXPORT_SCHEMA.split(",")]
@@ -57,7 +77,10 @@ class MarketTables:
     data_dir: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
+        reader = self.spark.read
+        if name in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
 
     def export_files(self) -> DataFrame:
         return self.read(EXPORT_FILES)
@@ -79,18 +102,28 @@ class MarketTables:
         return read_exports(self.listing_lines(), self.sold_lines())
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_missing_values(df: DataFrame, tokens=presets.MISSING_TOKENS) -> DataFrame:
     """Null the CSV missing-value tokens in every text column and NaN in every
-    floating-point column; other values pass unchanged and the schema is kept."""
+    floating-point column; other values pass unchanged and the schema is kept.
+
+    The projection is one SQL expression list, parsed once by Spark, which keeps
+    plan construction cheap for wide exports.
+    """
+    token_list = ", ".join(_sql_literal(t) for t in tokens)
     out = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
+        name = f"`{field.name}`"
         if isinstance(field.dataType, StringType):
-            c = null_tokens(c, tokens)
+            out.append(f"CASE WHEN {name} IN ({token_list}) THEN NULL ELSE {name} END AS {name}")
         elif isinstance(field.dataType, (DoubleType, FloatType)):
-            c = nan_to_null(c)
-        out.append(c.alias(field.name))
-    return df.select(*out)
+            out.append(f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}")
+        else:
+            out.append(name)
+    return df.selectExpr(*out)
 
 
 def read_exports(listing_lines: DataFrame, sold_lines: DataFrame) -> DataFrame:

@@ -88,3 +88,14 @@ def mercator_to_lng(x: Column) -> Column:
 
 def mercator_to_lat(y: Column) -> Column:
     return F.degrees(F.atan(F.sinh(y / F.lit(presets.MERCATOR_RADIUS))))
+
+
+def valid_for(flag_column: str) -> Column:
+    """A row passes a rule unless its flag is true; a missing flag counts as passing."""
+    return ~flag(F.col(flag_column))
+
+
+def positive_list_ratio() -> Column:
+    """Close over original list price, only for price-valid sales with a positive original price."""
+    ok = valid_for("invalid_price_flag") & flag(F.col("OriginalListPrice") > 0)
+    return F.when(ok, safe_divide("ClosePrice", "OriginalListPrice"))

@@ -253,3 +253,39 @@ SELECT dataset, column_name, filled_count FROM (
   SELECT dataset, {", ".join(f"count_if({c} IS NULL) AS {c}" for c in presets.FILL_DEFAULTS)}
   FROM combined GROUP BY dataset
 ) UNPIVOT (filled_count FOR column_name IN ({", ".join(presets.FILL_DEFAULTS)}))"""
+
+DROP_REPEATED_COLUMNS_SQL = f"""WITH {_combined_ctes()}
+SELECT * EXCLUDE ({", ".join(c for c in ("LivingArea_1", "LotSizeAcres_1", "YearBuilt_1"))}) FROM combined"""
+
+DROP_UNNEEDED_COLUMNS_SQL = f"""WITH {_combined_ctes()}
+SELECT * EXCLUDE ({", ".join(presets.UNNEEDED_COLUMNS)}) FROM combined"""
+
+FILL_MISSING_DEFAULTS_SQL = f"""WITH {_combined_ctes()}
+SELECT dataset, ListingKey, file_id, coalesce(WaterfrontYN, 'N') AS WaterfrontYN,
+       coalesce(BasementYN, 'N') AS BasementYN, coalesce(BelowGradeFinishedArea, 0) AS BelowGradeFinishedArea
+FROM combined"""
+
+COERCE_DATES_AND_NUMBERS_SQL = f"""WITH {_combined_ctes()}
+SELECT dataset, ListingKey, file_id,
+  {", ".join(f"{sql_parse_date(c)} AS {c}" for c in presets.DATE_COLUMNS)},
+  {", ".join(f"{sql_parse_number(c)} AS {c}" for c in presets.NUMERIC_COLUMNS)}
+FROM combined"""
+
+REPEATED_COLUMN_MISMATCHES_SQL = f"""WITH {_combined_ctes()}
+SELECT dataset, column_name, replace(column_name, '_1', '') AS original_column, mismatch_count FROM (
+  SELECT dataset,
+    count_if(LivingArea IS NOT NULL AND LivingArea_1 IS NOT NULL AND LivingArea <> LivingArea_1) AS LivingArea_1,
+    count_if(LotSizeAcres IS NOT NULL AND LotSizeAcres_1 IS NOT NULL AND LotSizeAcres <> LotSizeAcres_1)
+      AS LotSizeAcres_1,
+    count_if(YearBuilt IS NOT NULL AND YearBuilt_1 IS NOT NULL AND YearBuilt <> YearBuilt_1) AS YearBuilt_1
+  FROM combined GROUP BY dataset
+) UNPIVOT (mismatch_count FOR column_name IN (LivingArea_1, LotSizeAcres_1, YearBuilt_1))"""
+
+FLAG_INVALID_NUMBERS_SQL = f"""WITH {CLEANED_EXPORTS_CTES}
+SELECT dataset, ListingKey, file_id, {", ".join(presets.NUMBER_FLAGS)} FROM cleaned"""
+
+FLAG_DATE_ORDER_SQL = f"""WITH {CLEANED_EXPORTS_CTES}
+SELECT dataset, ListingKey, file_id, {", ".join(presets.DATE_ORDER_FLAGS)} FROM cleaned"""
+
+FLAG_COORDINATES_SQL = f"""WITH {CLEANED_EXPORTS_CTES}
+SELECT dataset, ListingKey, file_id, {", ".join(presets.COORDINATE_FLAGS)} FROM cleaned"""

@@ -144,3 +144,7 @@ PROPERTY_TYPE_SHARE_SQL = f"""WITH {COMBINED_EXPORTS_CTES}
 SELECT dataset, PropertyType, count(*) AS row_count,
        count(*) / sum(count(*)) OVER (PARTITION BY dataset) AS share
 FROM chosen_lines GROUP BY dataset, PropertyType"""
+
+READ_EXPORTS_SQL = f"WITH {COMBINED_EXPORTS_CTES}\nSELECT * FROM export_lines"
+
+FILTER_RESIDENTIAL_SQL = f"WITH {COMBINED_EXPORTS_CTES}\nSELECT dataset, ListingKey, file_id FROM combined"

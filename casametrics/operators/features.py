@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casametrics import presets
-from casametrics.functions.expressions import flag, month_label, month_start, safe_divide, whole_days_between
+from casametrics.functions.expressions import (
+    flag,
+    month_label,
+    month_start,
+    positive_list_ratio,
+    safe_divide,
+    whole_days_between,
+)
 from casametrics.operators.rates import EVENT_DATE
-from casametrics.operators.summary import positive_list_ratio
 
 DURATIONS = ("ListingToContractDays", "ContractToCloseDays")
 
@@ -84,3 +90,60 @@ def negative_duration_counts(features: DataFrame) -> DataFrame:
     names = [f"{c}_Invalid" for c in DURATIONS]
     wide = features.agg(*[F.count_if(F.col(n)).alias(n) for n in names])
     return wide.unpivot([], names, "column_name", "invalid_count")
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+
+
+def _days(start: str, end: str) -> str:
+    return f"CAST(floor(date_diff('microsecond', {start}, {end}) / 86400000000.0) AS BIGINT)"
+
+
+def _sold_metrics_ctes() -> str:
+    from casametrics.operators.cleaning import CLEANED_EXPORTS_CTES
+
+    ratio = "CASE WHEN OriginalListPrice <> 0 THEN ClosePrice / OriginalListPrice END"
+    return f"""{CLEANED_EXPORTS_CTES},
+sold_metric_values AS (
+  SELECT * EXCLUDE (dataset),
+    {ratio} AS PriceRatio,
+    CASE WHEN LivingArea <> 0 THEN ClosePrice / LivingArea END AS PricePerSqFt,
+    coalesce(strftime(CloseDate, '%Y-%m'), 'NaT') AS YrMo,
+    {ratio} AS CloseToOriginalListRatio,
+    {_days("ListingContractDate", "PurchaseContractDate")} AS ListingToContractDays,
+    {_days("PurchaseContractDate", "CloseDate")} AS ContractToCloseDays
+  FROM cleaned WHERE dataset = '{presets.SOLD}'),
+sold_metrics AS (
+  SELECT *, coalesce(ListingToContractDays < 0, false) AS ListingToContractDays_Invalid,
+            coalesce(ContractToCloseDays < 0, false) AS ContractToCloseDays_Invalid
+  FROM sold_metric_values)"""
+
+
+# Cleaned CTEs followed by ``sold_metric_values`` and ``sold_metrics`` (sales before the district join).
+SOLD_METRICS_CTES = _sold_metrics_ctes()
+
+PRICE_METRICS_SQL = f"""WITH {SOLD_METRICS_CTES}
+SELECT ListingKey, file_id, PriceRatio, CloseToOriginalListRatio, PricePerSqFt,
+  CASE WHEN NOT invalid_price_flag AND OriginalListPrice > 0 THEN ClosePrice / OriginalListPrice END
+    AS PositiveListRatio
+FROM sold_metrics"""
+
+TIMELINE_DAYS_SQL = f"""WITH {SOLD_METRICS_CTES}
+SELECT ListingKey, file_id, ListingToContractDays, ContractToCloseDays FROM sold_metrics"""
+
+FLAG_NEGATIVE_DURATIONS_SQL = f"""WITH {SOLD_METRICS_CTES}
+SELECT ListingKey, file_id, ListingToContractDays_Invalid, ContractToCloseDays_Invalid FROM sold_metrics"""
+
+
+def _month_keys_sql() -> str:
+    from casametrics.operators.cleaning import CLEANED_EXPORTS_CTES
+
+    event = (f"CASE WHEN dataset = '{presets.SOLD}' THEN CloseDate "
+             f"WHEN dataset = '{presets.LISTING}' THEN ListingContractDate END")
+    return f"""WITH {CLEANED_EXPORTS_CTES}
+SELECT dataset, ListingKey, file_id, CAST(date_trunc('month', {event}) AS DATE) AS year_month,
+       coalesce(strftime({event}, '%Y-%m'), 'NaT') AS YrMo
+FROM cleaned"""
+
+
+MONTH_KEYS_SQL = _month_keys_sql()

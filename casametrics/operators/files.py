@@ -114,3 +114,43 @@ def header_drift_report(export_files: DataFrame) -> DataFrame:
         F.array_sort(F.array_except("all_names", "names")).alias("missing_columns"),
         (own_order != first_order).alias("reordered"),
     )
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+
+SELECT_MONTHLY_FILES_SQL = f"""
+WITH picks AS (
+  SELECT board, dataset, period, file_id, file_name, variant FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY board, dataset, period
+      ORDER BY variant = '{presets.FILLED}' DESC, staged_at DESC, file_id DESC) AS pick
+    FROM export_files
+    WHERE variant IN ('{presets.FILLED}', '{presets.PLAIN}') AND dataset IN ('{presets.LISTING}', '{presets.SOLD}')
+      AND period BETWEEN '{presets.FIRST_PERIOD}' AND '{presets.LAST_PERIOD}'
+  ) WHERE pick = 1
+),
+months AS (
+  SELECT strftime(m, '%Y%m') AS period
+  FROM generate_series(strptime('{presets.FIRST_PERIOD}', '%Y%m'), strptime('{presets.LAST_PERIOD}', '%Y%m'),
+                       INTERVAL 1 MONTH) t(m)
+),
+calendar AS (
+  SELECT b.board, d.dataset, m.period
+  FROM (SELECT DISTINCT board FROM export_files) b,
+       (VALUES ('{presets.LISTING}'), ('{presets.SOLD}')) d(dataset), months m
+)
+SELECT c.board, c.dataset, c.period, p.file_id, p.file_name, coalesce(p.variant, 'missing') AS status
+FROM calendar c LEFT JOIN picks p USING (board, dataset, period)"""
+
+HEADER_DRIFT_REPORT_SQL = """
+WITH files AS (SELECT file_id, board, dataset, period, string_split(header, ',') AS names FROM export_files),
+per_board AS (
+  SELECT dataset, board, list_distinct(flatten(list(names))) AS all_names,
+         arg_min(names, (period, file_id)) AS first_names
+  FROM files GROUP BY dataset, board
+)
+SELECT f.file_id, f.dataset, f.period, len(f.names)::BIGINT AS column_count,
+  list_sort(list_filter(p.all_names, lambda n: NOT list_contains(f.names, n))) AS missing_columns,
+  list_filter(f.names, lambda n: list_contains(p.first_names, n))
+    <> list_filter(p.first_names, lambda n: list_contains(f.names, n)) AS reordered
+FROM files f JOIN per_board p USING (dataset, board)"""

@@ -113,3 +113,68 @@ def median_before_after(flagged: DataFrame, fields=presets.OUTLIER_FIELDS) -> Da
         .orderBy("__order")
         .select(FIELD, F.col("before").alias("median_before"), F.col("after").alias("median_after"))
     )
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+
+
+def _outlier_sql() -> dict[str, str]:
+    from casametrics.operators.spatial import FEATURES_CTES
+
+    fields = list(presets.OUTLIER_FIELDS)
+    quartiles = " UNION ALL ".join(
+        f"SELECT '{f}' AS field, {i} AS pos, quantile_cont({f}, 0.25) AS q1, quantile_cont({f}, 0.75) AS q3 FROM features"
+        for i, f in enumerate(fields)
+    )
+
+    def fence(f: str, side: str) -> str:
+        return f"(SELECT {side} FROM fences WHERE field = '{f}')"
+
+    flags = ",\n    ".join(
+        f"coalesce({f} < {fence(f, 'lower')} OR {f} > {fence(f, 'upper')}, false) AS {outlier_flag(f)}"
+        for f in fields
+    )
+    any_flag = " OR ".join([FLAG_INVALID_PRICE] + [outlier_flag(f) for f in fields])
+    ctes = f"""{FEATURES_CTES},
+quartiles AS ({quartiles}),
+fences AS (SELECT field, pos, q1, q3, q3 - q1 AS iqr, q1 - {presets.IQR_MULTIPLIER} * (q3 - q1) AS lower,
+                  q3 + {presets.IQR_MULTIPLIER} * (q3 - q1) AS upper FROM quartiles),
+flag_values AS (
+  SELECT *, coalesce(ClosePrice <= 0, false) AS {FLAG_INVALID_PRICE},
+    {flags}
+  FROM features),
+flagged AS (SELECT *, {any_flag} AS {FLAG_ANY} FROM flag_values),
+filtered AS (SELECT * FROM flagged WHERE NOT {FLAG_ANY})"""
+    names = [FLAG_INVALID_PRICE, *[outlier_flag(f) for f in fields], FLAG_ANY]
+    medians = " UNION ALL ".join(
+        f"SELECT '{f}' AS field, median({f}) AS median_before, median({f}) FILTER (WHERE NOT {FLAG_ANY}) AS median_after "
+        f"FROM flagged" for f in fields
+    )
+    return {
+        "ctes": ctes,
+        "bounds": f"WITH {ctes}\nSELECT field, q1, q3, iqr, lower, upper FROM fences ORDER BY pos",
+        "flagged": f"WITH {ctes}\nSELECT * FROM flagged",
+        "flags": f"WITH {ctes}\nSELECT ListingKey, file_id, SchoolDistrict, {', '.join(names)} FROM flagged",
+        "filtered": f"WITH {ctes}\nSELECT * FROM filtered",
+        "flag_counts": f"""WITH {ctes}
+SELECT * FROM (SELECT {", ".join(f"count_if({n}) AS {n}" for n in names)} FROM flagged)
+UNPIVOT (flagged_count FOR flag IN ({", ".join(names)}))""",
+        "removal": f"""WITH {ctes},
+counts AS (SELECT count(*) AS rows_before, count_if(NOT {FLAG_ANY}) AS rows_after FROM flagged)
+SELECT rows_before, rows_after, rows_before - rows_after AS rows_removed,
+       CASE WHEN rows_before > 0 THEN (rows_before - rows_after) * 100.0 / rows_before END AS pct_removed
+FROM counts""",
+        "medians": f"WITH {ctes}\n{medians}",
+    }
+
+
+_SQL = _outlier_sql()
+# Feature CTEs followed by ``quartiles``, ``fences``, ``flagged`` and ``filtered``.
+FLAGGED_CTES = _SQL["ctes"]
+IQR_BOUNDS_SQL = _SQL["bounds"]
+DETECT_SOLD_OUTLIERS_SQL = _SQL["flagged"]
+FLAG_IQR_OUTLIERS_SQL = _SQL["flags"]
+FILTER_OUTLIERS_SQL = _SQL["filtered"]
+OUTLIER_FLAG_COUNTS_SQL = _SQL["flag_counts"]
+OUTLIER_REMOVAL_COUNTS_SQL = _SQL["removal"]
+MEDIAN_BEFORE_AFTER_SQL = _SQL["medians"]

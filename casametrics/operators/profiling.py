@@ -92,3 +92,63 @@ def numeric_distribution(
     return out.select(
         "dataset", FIELD, "value_count", r("mean"), r("std"), r("min"), *[r(n) for n in names], r("max")
     )
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+
+
+def _profiling_sql() -> dict[str, str]:
+    from casametrics.operators.cleaning import sql_parse_number
+    from casametrics.operators.combine import COMBINED_EXPORTS_CTES
+    from casametrics.sources.tables import export_columns
+
+    names = [n for n, _ in export_columns()]
+    report = f"""WITH {COMBINED_EXPORTS_CTES},
+wide AS (SELECT dataset, count(*) AS total_rows, {", ".join(f"count_if({n} IS NULL) AS {n}" for n in names)}
+         FROM combined GROUP BY dataset),
+report AS (
+  SELECT dataset, column_name, missing_count,
+         round_even(missing_count * 100.0 / total_rows * 100, 0) / 100 AS missing_pct
+  FROM wide UNPIVOT (missing_count FOR column_name IN ({", ".join(names)}))
+  WHERE missing_count > 0)"""
+    fields = [f for f in presets.DISTRIBUTION_FIELDS]
+    parsed = ", ".join(
+        f"{sql_parse_number(f) if f in presets.NUMERIC_COLUMNS else f} AS {f}" for f in fields
+    )
+    probs = ", ".join(str(p) for p in presets.DISTRIBUTION_PERCENTILES)
+
+    def r(expr: str) -> str:
+        return f"round_even(({expr}) * 100, 0) / 100"
+
+    pcts = ", ".join(
+        f"{r(f'q[{i + 1}]')} AS p{int(round(p * 100))}" for i, p in enumerate(presets.DISTRIBUTION_PERCENTILES)
+    )
+    distribution = f"""WITH {COMBINED_EXPORTS_CTES},
+parsed AS (SELECT dataset, {parsed} FROM combined),
+long AS (SELECT * FROM parsed UNPIVOT INCLUDE NULLS (value FOR field IN ({", ".join(fields)}))),
+stats AS (SELECT dataset, field, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std,
+                 min(value) AS min, quantile_cont(value, [{probs}]) AS q, max(value) AS max
+          FROM long GROUP BY dataset, field)
+SELECT dataset, field, value_count, {r("mean")} AS mean, {r("std")} AS std, {r("min")} AS min, {pcts},
+       {r("max")} AS max
+FROM stats"""
+    counts = f"""WITH {COMBINED_EXPORTS_CTES}
+SELECT dataset, column_name, value, count(*) AS row_count
+FROM (SELECT dataset, PropertyType, PropertySubType FROM combined)
+UNPIVOT (value FOR column_name IN (PropertyType, PropertySubType))
+GROUP BY ALL"""
+    return {
+        "missing": report + "\nSELECT * FROM report",
+        "high": report + "\nSELECT * FROM report WHERE missing_pct > 90",
+        "profile": report + "\nSELECT *, missing_pct > 90 AS high_missing FROM report",
+        "distribution": distribution,
+        "counts": counts,
+    }
+
+
+_SQL = _profiling_sql()
+MISSING_VALUE_REPORT_SQL = _SQL["missing"]
+HIGH_MISSING_COLUMNS_SQL = _SQL["high"]
+PROFILE_RESIDENTIAL_EXPORTS_SQL = _SQL["profile"]
+NUMERIC_DISTRIBUTION_SQL = _SQL["distribution"]
+PROPERTY_TYPE_COUNTS_SQL = _SQL["counts"]

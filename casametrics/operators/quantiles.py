@@ -10,9 +10,10 @@ Here the work is spread by value instead of by group:
 1. count each distinct ``(group, value)`` (map-side combined);
 2. range-partition those counts by ``(group, value)``; a hot group spans many
    partitions, each holding a contiguous slice of its sorted values;
-3. total each ``(partition, group)`` slice (a table of at most
-   partitions + groups rows) and turn the totals into rank offsets per group;
-4. inside each slice, a running sum gives every distinct value its rank range;
+3. inside each ``(partition, group)`` slice, one window pass gives every
+   distinct value its running count and the slice its total;
+4. the slice totals (a table of at most partitions + groups rows) become rank
+   offsets per group, so every distinct value knows its global rank range;
 5. keep the values whose rank range covers a wanted order statistic and
    interpolate, per group, between the two that bracket position p * (n - 1).
 
@@ -27,10 +28,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casametrics.session import shared_dir
+
 VALUE = "value"
 FIELD = "field"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and return the stored copy.
+
+    Cuts the lineage, so later readers (and recomputation after a lost executor)
+    see exactly these rows.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _names(prefix: str, probs: Sequence[float]) -> list[str]:
     return [f"{prefix}{i}" for i in range(len(probs))]
 
@@ -70,23 +83,26 @@ def exact_quantiles(
         "__pid", F.spark_partition_id()
     )
 
-    slice_totals = ranged.groupBy("__pid", *keys).agg(F.sum("__cnt").alias("__slice_n"))
+    # One window pass over each (partition, group) slice yields both the running
+    # count before each value and the slice total. Range bounds come from a
+    # sample whose outcome depends on row order, so two executions of the range
+    # exchange may slice differently; the slices are therefore written once to
+    # the checkpoint folder and every later step reads that single copy.
+    slice_spec = Window.partitionBy("__pid", *keys)
+    before = slice_spec.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = materialize(ranged.select(
+        "__pid", *keys, value, "__cnt",
+        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__before"),
+        F.sum("__cnt").over(slice_spec).alias("__slice_n"),
+    ))
+    slices = local.where(F.col("__before") == 0).select("__pid", *keys, "__slice_n")
     by_group = Window.partitionBy(*keys)
     earlier = by_group.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_totals.select(
+    offsets = slices.select(
         "__pid", *keys,
         F.coalesce(F.sum("__slice_n").over(earlier), F.lit(0)).alias("__offset"),
         F.sum("__slice_n").over(by_group).alias("__n"),
     )
-
-    in_slice = (
-        Window.partitionBy("__pid", *keys).orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = ranged.select(
-        "__pid", *keys, value, "__cnt",
-        F.coalesce(F.sum("__cnt").over(in_slice), F.lit(0)).alias("__before"),
-    )
     ranked = local.join(offsets, ["__pid", *keys]).select(
         *keys, value, "__n",
         (F.col("__offset") + F.col("__before")).alias("__first"),

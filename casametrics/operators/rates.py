@@ -66,3 +66,47 @@ def export_month_range(enriched: DataFrame) -> DataFrame:
 def latest_monthly_rates(monthly: DataFrame, months: int = 10) -> DataFrame:
     """The ``months`` most recent monthly averages, newest first."""
     return monthly.orderBy(F.col("year_month").desc()).limit(months)
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+
+
+def _rates_ctes() -> str:
+    return f"""
+weekly AS (SELECT observation_date AS date, weekly_rate AS rate_30yr_fixed FROM mortgage_rates
+           WHERE weekly_rate IS NOT NULL AND NOT isnan(weekly_rate)),
+monthly AS (SELECT CAST(date_trunc('month', date) AS DATE) AS year_month,
+                   round_even(avg(rate_30yr_fixed) * 10000, 0) / 10000 AS rate_30yr_fixed
+            FROM weekly GROUP BY 1)"""
+
+
+def _enriched_ctes() -> str:
+    from casametrics.operators.cleaning import sql_parse_date
+    from casametrics.operators.combine import COMBINED_EXPORTS_CTES
+
+    return f"""{COMBINED_EXPORTS_CTES},{_rates_ctes()},
+keyed AS (
+  SELECT *, CAST(date_trunc('month', CASE
+      WHEN dataset = '{presets.SOLD}' THEN {sql_parse_date(EVENT_DATE[presets.SOLD])}
+      WHEN dataset = '{presets.LISTING}' THEN {sql_parse_date(EVENT_DATE[presets.LISTING])} END) AS DATE) AS year_month
+  FROM combined),
+enriched AS (SELECT keyed.*, monthly.rate_30yr_fixed FROM keyed LEFT JOIN monthly ON keyed.year_month = monthly.year_month)"""
+
+
+# CTEs ``weekly`` and ``monthly`` over the rate table alone.
+RATES_CTES = _rates_ctes()
+# Combined CTEs followed by ``weekly``, ``monthly``, ``keyed`` and ``enriched``.
+ENRICHED_CTES = _enriched_ctes()
+
+WEEKLY_RATE_SERIES_SQL = f"WITH {RATES_CTES}\nSELECT * FROM weekly"
+MONTHLY_AVERAGE_RATE_SQL = f"WITH {RATES_CTES}\nSELECT * FROM monthly"
+LATEST_MONTHLY_RATES_SQL = f"WITH {RATES_CTES}\nSELECT * FROM monthly ORDER BY year_month DESC LIMIT 10"
+ENRICH_WITH_MORTGAGE_RATES_SQL = f"WITH {ENRICHED_CTES}\nSELECT * FROM enriched"
+JOIN_MONTHLY_RATES_SQL = f"""WITH {ENRICHED_CTES}
+SELECT dataset, ListingKey, file_id, year_month, rate_30yr_fixed FROM enriched"""
+RATE_JOIN_VALIDATION_SQL = f"""WITH {ENRICHED_CTES},
+counts AS (SELECT dataset, count(*) AS row_count, count_if(rate_30yr_fixed IS NULL) AS rows_without_rate
+           FROM enriched GROUP BY dataset)
+SELECT *, bool_and(rows_without_rate = 0) OVER () AS passed FROM counts"""
+EXPORT_MONTH_RANGE_SQL = f"""WITH {ENRICHED_CTES}
+SELECT dataset, min(year_month) AS first_month, max(year_month) AS last_month FROM enriched GROUP BY dataset"""

@@ -36,3 +36,22 @@ def segment_summary(
     for m in metrics:
         ordered += [F.col(f"{m}_count"), F.col(f"{m}_mean"), F.col(m).alias(f"{m}_median")]
     return out.select(*keys, *ordered).orderBy(*keys)
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+
+
+def segment_sql(keys) -> str:
+    from casametrics.operators.spatial import FEATURES_CTES
+
+    stats = ", ".join(
+        f"count({m}) AS {m}_count, avg({m}) AS {m}_mean, median({m}) AS {m}_median" for m in presets.SEGMENT_METRICS
+    )
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""WITH {FEATURES_CTES}
+SELECT {", ".join(keys)}, {stats} FROM features WHERE {not_null} GROUP BY ALL"""
+
+
+SEGMENT_BY_PROPERTY_TYPE_SQL = segment_sql(presets.SEGMENTS["by_property_type"])
+SEGMENT_BY_COUNTY_AREA_SQL = segment_sql(presets.SEGMENTS["by_county_area"])
+SEGMENT_BY_OFFICE_SQL = segment_sql(presets.SEGMENTS["by_office"])

@@ -242,3 +242,81 @@ def district_match_rate(features: DataFrame) -> DataFrame:
         "joined_rows", "matched_rows",
         F.try_divide(F.col("matched_rows"), F.col("joined_rows")).cast("double").alias("match_rate"),
     )
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+# A brute-force even-odd test of every sale against every polygon edge whose
+# latitude span covers the sale: independent of the grid used by the job.
+
+_DISTRICTS_CTE = """
+districts AS (
+  SELECT district_id, DistrictName AS SchoolDistrict, DistrictType,
+    CASE WHEN crs IS NULL OR crs IN ('EPSG:4326', 'OGC:CRS84') THEN coordinates
+         WHEN crs = 'EPSG:3857' THEN list_transform(coordinates, lambda poly: list_transform(poly,
+           lambda ring: list_transform(ring, lambda v: [
+             degrees(v[1] / 6378137.0),
+             degrees(atan((exp(v[2] / 6378137.0) - exp(-v[2] / 6378137.0)) / 2))])))
+    END AS coordinates
+  FROM school_districts)"""
+
+_CONTAINMENT_CTES = """
+district_parts AS (
+  SELECT district_id, SchoolDistrict, unnest(coordinates) AS rings,
+         generate_subscripts(coordinates, 1) AS part_id
+  FROM districts),
+district_rings AS (SELECT district_id, SchoolDistrict, part_id, unnest(rings) AS ring FROM district_parts),
+district_edges AS (
+  SELECT district_id, SchoolDistrict, part_id,
+         ring[i][1] AS x1, ring[i][2] AS y1, ring[i % len(ring) + 1][1] AS x2, ring[i % len(ring) + 1][2] AS y2
+  FROM district_rings, LATERAL (SELECT unnest(range(1, len(ring) + 1)) AS i)),
+point_edges AS (
+  SELECT p.rid, e.district_id, e.SchoolDistrict, e.part_id, e.x1, e.y1, e.x2, e.y2,
+         p.Longitude AS px, p.Latitude AS py,
+         (e.x2 - e.x1) * (p.Latitude - e.y1) - (e.y2 - e.y1) * (p.Longitude - e.x1) AS crossp
+  FROM points p JOIN district_edges e
+    ON least(e.y1, e.y2) <= p.Latitude AND greatest(e.y1, e.y2) >= p.Latitude),
+part_hits AS (
+  SELECT rid, district_id, SchoolDistrict, part_id,
+    bool_or(crossp = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+            AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge,
+    sum(CASE WHEN ((y1 > py) <> (y2 > py)) AND ((crossp > 0) = (y2 > y1)) THEN 1 ELSE 0 END) AS crossings
+  FROM point_edges GROUP BY ALL),
+inside AS (SELECT DISTINCT rid, district_id, SchoolDistrict FROM part_hits
+           WHERE NOT on_edge AND crossings % 2 = 1)"""
+
+
+def _features_ctes() -> str:
+    from casametrics.operators.features import SOLD_METRICS_CTES
+
+    return f"""{SOLD_METRICS_CTES},{_DISTRICTS_CTE},
+sold_rows AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM sold_metrics),
+points AS (SELECT rid, Latitude, Longitude FROM sold_rows WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL),
+{_CONTAINMENT_CTES},
+located AS (SELECT s.*, i.district_id, i.SchoolDistrict FROM sold_rows s LEFT JOIN inside i ON s.rid = i.rid),
+features AS (SELECT * EXCLUDE (rid, district_id) FROM located)"""
+
+
+# Sold-metric CTEs, the normalised ``districts``, the containment CTEs, ``located`` and ``features``.
+FEATURES_CTES = _features_ctes()
+
+STAGE_DISTRICT_BOUNDARIES_SQL = f"WITH {_DISTRICTS_CTE}\nSELECT district_id, SchoolDistrict, DistrictType, coordinates FROM districts"
+ENGINEER_SOLD_FEATURES_SQL = f"WITH {FEATURES_CTES}\nSELECT * FROM features"
+JOIN_SCHOOL_DISTRICTS_SQL = f"""WITH {FEATURES_CTES}
+SELECT ListingKey, file_id, district_id, SchoolDistrict FROM located"""
+ONE_DISTRICT_PER_RECORD_SQL = f"""WITH {FEATURES_CTES},
+ranked AS (SELECT rid, district_id, SchoolDistrict, count(*) OVER (PARTITION BY rid) AS district_count,
+                  row_number() OVER (PARTITION BY rid ORDER BY SchoolDistrict ASC NULLS LAST, district_id) AS pos
+           FROM inside)
+SELECT s.ListingKey, s.file_id, r.district_id, r.SchoolDistrict, coalesce(r.district_count, 0) AS district_count
+FROM sold_rows s LEFT JOIN ranked r ON s.rid = r.rid AND r.pos = 1"""
+DROP_ROWS_MISSING_COORDINATES_SQL = f"""WITH {FEATURES_CTES}
+SELECT ListingKey, file_id, Latitude, Longitude FROM sold_metrics WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL"""
+DISTRICT_MATCH_RATE_SQL = f"""WITH {FEATURES_CTES},
+counts AS (SELECT count(*) AS joined_rows, count(SchoolDistrict) AS matched_rows FROM features
+           WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL)
+SELECT joined_rows, matched_rows, CASE WHEN joined_rows > 0 THEN matched_rows / joined_rows END AS match_rate
+FROM counts"""
+NEGATIVE_DURATION_COUNTS_SQL = f"""WITH {FEATURES_CTES}
+SELECT * FROM (SELECT count_if(ListingToContractDays_Invalid) AS ListingToContractDays_Invalid,
+                      count_if(ContractToCloseDays_Invalid) AS ContractToCloseDays_Invalid FROM features)
+UNPIVOT (invalid_count FOR column_name IN (ListingToContractDays_Invalid, ContractToCloseDays_Invalid))"""

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casametrics import presets
-from casametrics.functions.expressions import flag, month_label, month_start, round_half_even, safe_divide
+from casametrics.functions.expressions import (
+    flag,
+    month_label,
+    month_start,
+    positive_list_ratio,
+    round_half_even,
+    safe_divide,
+    valid_for,
+)
 from casametrics.operators.quantiles import approx_quantiles, exact_quantiles
 
 KEYS = list(presets.SUMMARY_KEYS)
@@ -22,8 +30,7 @@ MONTH = presets.MONTH_LABEL
 
 
 def _valid(name: str) -> Column:
-    """A row is valid for a rule unless its flag is true; a null flag counts as valid."""
-    return ~flag(F.col(name))
+    return valid_for(name)
 
 
 def split_datasets(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,12 +40,6 @@ def split_datasets(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def positive_list_ratio() -> Column:
-    """Close over original list price for price-valid sales with a positive original price."""
-    ok = _valid("invalid_price_flag") & flag(F.col("OriginalListPrice") > 0)
-    return F.when(ok, safe_divide("ClosePrice", "OriginalListPrice"))
-
-
 def _drop_null_keys(df: DataFrame, keys) -> DataFrame:
     return df.dropna(subset=list(keys))
 
@@ -252,3 +253,60 @@ FROM joined ORDER BY {keys}, YrMo"""
 
 
 MARKET_SUMMARY_SQL = _summary_sql()
+
+
+def _component_sql() -> dict[str, str]:
+    from casametrics.operators.cleaning import CLEANED_EXPORTS_CTES
+    from casametrics.operators.outliers import FLAGGED_CTES
+    from casametrics.operators.rates import RATES_CTES
+
+    keys = ", ".join(KEYS)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in KEYS)
+    sold = f"""sold AS (SELECT *, coalesce(strftime(CloseDate, '%Y-%m'), 'NaT') AS YrMo
+         FROM cleaned WHERE dataset = '{presets.SOLD}' AND {not_null})"""
+    base = f"WITH {CLEANED_EXPORTS_CTES},\n{sold}"
+    return {
+        "new_listings": f"""WITH {CLEANED_EXPORTS_CTES}
+SELECT {keys}, coalesce(strftime(ListingContractDate, '%Y-%m'), 'NaT') AS YrMo, count(*) AS NewListings
+FROM cleaned WHERE dataset = '{presets.LISTING}' AND {not_null} GROUP BY ALL""",
+        "price": f"""{base}
+SELECT {keys}, YrMo, median(ClosePrice) AS MedianClosePrice, count(ClosePrice) AS ClosedSales
+FROM sold WHERE NOT invalid_price_flag GROUP BY ALL""",
+        "days": f"""{base}
+SELECT {keys}, YrMo, avg(DaysOnMarket) AS AvgDaysOnMarket FROM sold WHERE NOT invalid_dom_flag GROUP BY ALL""",
+        "ratio": f"""{base}
+SELECT {keys}, YrMo, avg(CASE WHEN OriginalListPrice > 0 THEN ClosePrice / OriginalListPrice END)
+  AS AvgCloseToOriginalListRatio
+FROM sold WHERE NOT invalid_price_flag GROUP BY ALL""",
+        "above_below": f"""WITH {CLEANED_EXPORTS_CTES},
+sales AS (SELECT coalesce(strftime(CloseDate, '%Y-%m'), 'NaT') AS YrMo, ClosePrice, ListPrice FROM cleaned
+          WHERE dataset = '{presets.SOLD}' AND NOT invalid_price_flag AND ClosePrice IS NOT NULL AND ListPrice > 0),
+counts AS (SELECT YrMo, count_if(ClosePrice > ListPrice) AS above, count_if(ClosePrice = ListPrice) AS at_list,
+                  count_if(ClosePrice < ListPrice) AS below FROM sales GROUP BY YrMo)
+SELECT *, above / (above + at_list + below) AS share_above FROM counts""",
+        "with_rates": f"""WITH {CLEANED_EXPORTS_CTES},{RATES_CTES},
+rows AS (
+  SELECT CountyOrParish, CAST(date_trunc('month', ListingContractDate) AS DATE) AS year_month, 1 AS is_listing,
+         NULL::DOUBLE AS price FROM cleaned WHERE dataset = '{presets.LISTING}'
+  UNION ALL
+  SELECT CountyOrParish, CAST(date_trunc('month', CloseDate) AS DATE), 0, ClosePrice FROM cleaned
+  WHERE dataset = '{presets.SOLD}' AND NOT invalid_price_flag),
+grouped AS (SELECT CountyOrParish, year_month, sum(is_listing)::BIGINT AS NewListings,
+                   count(price) AS ClosedSales, median(price) AS MedianClosePrice
+            FROM rows WHERE CountyOrParish IS NOT NULL AND year_month IS NOT NULL GROUP BY ALL)
+SELECT g.*, m.rate_30yr_fixed FROM grouped g LEFT JOIN monthly m USING (year_month)""",
+        "district": f"""WITH {FLAGGED_CTES}
+SELECT SchoolDistrict, YrMo, count(ClosePrice) AS ClosedSales, median(ClosePrice) AS MedianClosePrice,
+       median(PricePerSqFt) AS MedianPricePerSqFt
+FROM filtered WHERE SchoolDistrict IS NOT NULL GROUP BY ALL""",
+    }
+
+
+_SQL = _component_sql()
+NEW_LISTINGS_BY_MONTH_SQL = _SQL["new_listings"]
+MONTHLY_PRICE_METRICS_SQL = _SQL["price"]
+MONTHLY_DAYS_ON_MARKET_SQL = _SQL["days"]
+MONTHLY_LIST_RATIO_SQL = _SQL["ratio"]
+SOLD_ABOVE_BELOW_LIST_SQL = _SQL["above_below"]
+MARKET_SUMMARY_WITH_RATES_SQL = _SQL["with_rates"]
+DISTRICT_MARKET_SUMMARY_SQL = _SQL["district"]

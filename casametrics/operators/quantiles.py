@@ -129,7 +129,8 @@ def exact_quantiles(
         frac = position(p) - F.floor(position(p))
         lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
         results.append((lo + (hi - lo) * frac).alias(out_names[i]))
-    return picked.select(*keys, F.col("__n").alias(count_name), *results)
+    # A global quantile (no keys) aggregates to one row even without values.
+    return picked.where(F.col("__n").isNotNull()).select(*keys, F.col("__n").alias(count_name), *results)
 
 
 def approx_quantiles(

@@ -22,20 +22,14 @@ def _mask_column(name: str) -> str:
     return f"__in_header_{name}"
 
 
-def lines_of_chosen_files(
-    export_lines: DataFrame,
-    export_files: DataFrame,
-    first_period: str = presets.FIRST_PERIOD,
-    last_period: str = presets.LAST_PERIOD,
-) -> DataFrame:
-    """Lines of the files chosen for each board, dataset and month, aligned by header name.
+def lines_of_files(export_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the given files (``file_id``, ``dataset``, ``header_names``), aligned by header name.
 
     A line counts only when its file belongs to the same dataset. A column the
     file's header does not name is null for that file's lines, whatever the
-    staged value, so months with drifting headers stack by column name.
+    staged value, so files with drifting headers stack by column name.
     """
     data_columns = [c for c in export_lines.columns if c not in _STAGING_COLUMNS]
-    files = chosen_files(export_files, first_period, last_period)
     # One boolean per column and file, evaluated on the manifest rather than per line.
     masks = files.selectExpr(
         "file_id",
@@ -51,6 +45,16 @@ def lines_of_chosen_files(
     )
 
 
+def lines_of_chosen_files(
+    export_lines: DataFrame,
+    export_files: DataFrame,
+    first_period: str = presets.FIRST_PERIOD,
+    last_period: str = presets.LAST_PERIOD,
+) -> DataFrame:
+    """Lines of the files chosen for each board, dataset and month, aligned by header name."""
+    return lines_of_files(export_lines, chosen_files(export_files, first_period, last_period))
+
+
 def filter_residential(lines: DataFrame, value: str = presets.RESIDENTIAL) -> DataFrame:
     """Keep lines whose PropertyType equals ``value`` exactly; case, spaces and null count."""
     return lines.where(F.col("PropertyType") == F.lit(value))

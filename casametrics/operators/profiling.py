@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casametrics import presets
 from casametrics.functions.expressions import parse_number_text, round_half_even
 from casametrics.operators.quantiles import FIELD, VALUE, approx_quantiles, exact_quantiles, long_values
+from casametrics.session import materialize
 
 
 def property_type_counts(combined: DataFrame, columns=("PropertyType", "PropertySubType")) -> DataFrame:
@@ -70,7 +71,7 @@ def numeric_distribution(
             for f in fields
         ],
     )
-    long = long_values(parsed, ["dataset"], fields)
+    long = materialize(long_values(parsed, ["dataset"], fields))
     keys = ["dataset", FIELD]
     stats = long.groupBy(*keys).agg(
         F.count(VALUE).alias("value_count"),

@@ -28,22 +28,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casametrics.session import shared_dir
+from casametrics.session import materialize
 
 VALUE = "value"
 FIELD = "field"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and return the stored copy.
-
-    Cuts the lineage, so later readers (and recomputation after a lost executor)
-    see exactly these rows.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _names(prefix: str, probs: Sequence[float]) -> list[str]:
     return [f"{prefix}{i}" for i in range(len(probs))]
 

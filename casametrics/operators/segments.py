@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.operators.quantiles import FIELD, column_quantiles
+from casametrics.session import materialize
 
 
 def segment_summary(
@@ -25,7 +26,8 @@ def segment_summary(
     ``<metric>_mean`` and ``<metric>_median``; absent metrics are skipped."""
     keys = list(keys)
     metrics = [m for m in metrics if m in features.columns]
-    rows = features.dropna(subset=keys).select(*keys, *metrics)
+    # Counts, means and medians all read one stored copy of the projected rows.
+    rows = materialize(features.dropna(subset=keys).select(*keys, *metrics))
     stats = rows.groupBy(*keys).agg(
         *[agg for m in metrics for agg in (F.count(m).alias(f"{m}_count"), F.avg(m).alias(f"{m}_mean"))]
     )

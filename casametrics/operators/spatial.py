@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casametrics.functions.expressions import mercator_to_lat, mercator_to_lng
+from casametrics.session import materialize
 
 # Name columns used by different boundary exports, in order of preference.
 NAME_CANDIDATES = ("DistrictName", "DISTRICTNA", "District", "NAME")
@@ -158,7 +159,11 @@ def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
 
 
 def _checked_cells(cells: DataFrame, max_edges: int) -> DataFrame:
-    """Broadcast the cell table when its total edge count is within ``max_edges``."""
+    """Broadcast the cell table when its total edge count is within ``max_edges``.
+
+    The table is stored once, so the size check and the join read the same rows.
+    """
+    cells = materialize(cells)
     total = cells.select(
         F.aggregate(F.transform("candidates", lambda k: F.size(k.edges)), F.lit(0), lambda a, b: a + b)
         .alias("n")

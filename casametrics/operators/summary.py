@@ -23,7 +23,8 @@ from casametrics.functions.expressions import (
     safe_divide,
     valid_for,
 )
-from casametrics.operators.quantiles import approx_quantiles, exact_quantiles
+from casametrics.operators.quantiles import FIELD, approx_quantiles, column_quantiles, exact_quantiles
+from casametrics.session import materialize
 
 KEYS = list(presets.SUMMARY_KEYS)
 MONTH = presets.MONTH_LABEL
@@ -44,12 +45,14 @@ def _drop_null_keys(df: DataFrame, keys) -> DataFrame:
     return df.dropna(subset=list(keys))
 
 
-def market_rows(cleaned_listing: DataFrame, cleaned_sold: DataFrame) -> DataFrame:
+def market_rows(cleaned_listing: DataFrame, cleaned_sold: DataFrame, carry=()) -> DataFrame:
     """Listing and sale rows on the summary keys, with each measure null where its rule fails.
 
     Sales invalid for both price and days form no group, as in the joined definition.
+    ``carry`` names extra columns kept on every row (e.g. the export file).
     """
     listings = cleaned_listing.select(
+        *carry,
         *KEYS,
         month_label("ListingContractDate").alias(MONTH),
         F.lit(1).alias("is_listing"),
@@ -59,6 +62,7 @@ def market_rows(cleaned_listing: DataFrame, cleaned_sold: DataFrame) -> DataFram
     )
     price_ok, days_ok = _valid("invalid_price_flag"), _valid("invalid_dom_flag")
     sales = cleaned_sold.where(price_ok | days_ok).select(
+        *carry,
         *KEYS,
         month_label("CloseDate").alias(MONTH),
         F.lit(0).alias("is_listing"),
@@ -93,23 +97,44 @@ def market_summary(
         )
         medians = approx_quantiles(rows, keys, "price", [0.5], ["MedianClosePrice"])
     else:
-        partial = rows.groupBy(*keys, "price").agg(
-            F.sum("is_listing").alias("listings"),
-            F.count("price").alias("priced"),
-            F.sum("days").alias("days_sum"),
-            F.count("days").alias("days_n"),
-            F.sum("ratio").alias("ratio_sum"),
-            F.count("ratio").alias("ratio_n"),
-        )
-        metrics = partial.groupBy(*keys).agg(
-            F.sum("listings").cast("long").alias("NewListings"),
-            F.sum("priced").cast("long").alias("ClosedSales"),
-            F.try_divide(F.sum("days_sum"), F.sum("days_n")).alias("AvgDaysOnMarket"),
-            F.try_divide(F.sum("ratio_sum"), F.sum("ratio_n")).alias("AvgCloseToOriginalListRatio"),
-        )
-        medians = exact_quantiles(
-            partial, keys, "price", [0.5], weight="priced", output_names=["MedianClosePrice"], precounted=True
-        ).drop("n")
+        partial = materialize(market_partials(rows))
+        metrics, medians = summary_parts(partial)
+    return summary_from_parts(metrics, medians, rounded)
+
+
+def market_partials(rows: DataFrame, carry=()) -> DataFrame:
+    """Partial sums of every summary metric per summary key and close price (and ``carry``).
+
+    Sums of partials give the metrics, and the price multiplicities give the
+    exact median, so partials of different batches or files can be combined.
+    """
+    return rows.groupBy(*carry, *KEYS, MONTH, "price").agg(
+        F.sum("is_listing").cast("long").alias("listings"),
+        F.count("price").alias("priced"),
+        F.sum("days").alias("days_sum"),
+        F.count("days").alias("days_n"),
+        F.sum("ratio").alias("ratio_sum"),
+        F.count("ratio").alias("ratio_n"),
+    )
+
+
+def summary_parts(partial: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-key metrics and exact medians from market partials (one row per key and price)."""
+    keys = [*KEYS, MONTH]
+    metrics = partial.groupBy(*keys).agg(
+        F.sum("listings").cast("long").alias("NewListings"),
+        F.sum("priced").cast("long").alias("ClosedSales"),
+        F.try_divide(F.sum("days_sum"), F.sum("days_n")).alias("AvgDaysOnMarket"),
+        F.try_divide(F.sum("ratio_sum"), F.sum("ratio_n")).alias("AvgCloseToOriginalListRatio"),
+    )
+    medians = exact_quantiles(
+        partial, keys, "price", [0.5], weight="priced", output_names=["MedianClosePrice"], precounted=True
+    ).drop("n")
+    return metrics, medians
+
+
+def summary_from_parts(metrics: DataFrame, medians: DataFrame, rounded: bool = True) -> DataFrame:
+    keys = [*KEYS, MONTH]
     out = metrics.join(medians, keys, "left")
     median, days, ratio = F.col("MedianClosePrice"), F.col("AvgDaysOnMarket"), F.col("AvgCloseToOriginalListRatio")
     if rounded:
@@ -139,7 +164,7 @@ def _sales_by_close_month(cleaned_sold: DataFrame, valid_flag: str, *measures: C
 
 def monthly_price_metrics(cleaned_sold: DataFrame) -> DataFrame:
     """Exact median close price and closed-sale count of price-valid sales per key and close month."""
-    rows = _sales_by_close_month(cleaned_sold, "invalid_price_flag", F.col("ClosePrice"))
+    rows = materialize(_sales_by_close_month(cleaned_sold, "invalid_price_flag", F.col("ClosePrice")))
     keys = [*KEYS, MONTH]
     groups = rows.groupBy(*keys).agg(F.count("ClosePrice").alias("ClosedSales"))
     medians = exact_quantiles(rows, keys, "ClosePrice", [0.5], output_names=["MedianClosePrice"]).drop("n")
@@ -186,7 +211,7 @@ def market_summary_with_rates(
         "CountyOrParish", month_start("CloseDate").alias("year_month"),
         F.lit(0).alias("is_listing"), F.col("ClosePrice").alias("price"),
     )
-    rows = listings.unionByName(sales).dropna(subset=keys)
+    rows = materialize(listings.unionByName(sales).dropna(subset=keys))
     metrics = rows.groupBy(*keys).agg(
         F.sum("is_listing").cast("long").alias("NewListings"),
         F.count("price").alias("ClosedSales"),
@@ -201,17 +226,18 @@ def market_summary_with_rates(
 
 def district_market_summary(filtered_features: DataFrame) -> DataFrame:
     """Per school district and close month, after outlier removal: sales with a price,
-    exact median price and exact median price per square foot."""
+    exact median price and exact median price per square foot (one quantile pass)."""
     keys = ["SchoolDistrict", MONTH]
-    rows = filtered_features.where(F.col("SchoolDistrict").isNotNull()).select(
+    rows = materialize(filtered_features.where(F.col("SchoolDistrict").isNotNull()).select(
         *keys, "ClosePrice", "PricePerSqFt"
-    )
+    ))
     groups = rows.groupBy(*keys).agg(F.count("ClosePrice").alias("ClosedSales"))
-    price = exact_quantiles(rows, keys, "ClosePrice", [0.5], output_names=["MedianClosePrice"]).drop("n")
-    per_sqft = exact_quantiles(rows, keys, "PricePerSqFt", [0.5], output_names=["MedianPricePerSqFt"]).drop("n")
-    return (
-        groups.join(price, keys, "left").join(per_sqft, keys, "left")
-        .select(*keys, "ClosedSales", "MedianClosePrice", "MedianPricePerSqFt")
+    medians = column_quantiles(rows, keys, ["ClosePrice", "PricePerSqFt"], [0.5], ["median"])
+    wide = medians.groupBy(*keys).pivot(FIELD, ["ClosePrice", "PricePerSqFt"]).agg(F.first("median"))
+    return groups.join(wide, keys, "left").select(
+        *keys, "ClosedSales",
+        F.col("ClosePrice").alias("MedianClosePrice"),
+        F.col("PricePerSqFt").alias("MedianPricePerSqFt"),
     )
 
 

@@ -337,3 +337,52 @@ def market_summary_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.district_market_summary(MarketData(spark, data_dir).filtered)
+
+
+# ---- restartable refresh, incremental merge and streaming -----------------------
+
+
+def monthly_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every derived table into the shared folder (resuming committed stages); the summary."""
+    from casametrics.plans.refresh import monthly_refresh
+
+    return monthly_refresh(spark, data_dir)
+
+
+def incremental_month_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply pending export files in arrival order to the stored combined table; the table."""
+    from casametrics.plans.incremental import incremental_month_merge as merge
+
+    return merge(spark, data_dir)
+
+
+def streaming_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both line tables through the market state; the current market summary."""
+    from casametrics.streaming import market
+
+    state = market.run_to_completion(spark, data_dir, market.table_sources(data_dir), (market.MARKET_PARTIALS,))
+    return state.market_summary()
+
+
+def streaming_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the listing lines; the running new-listing counts per key and month."""
+    from casametrics.streaming import market
+
+    sources = market.table_sources(data_dir, (presets.LISTING,))
+    return market.run_to_completion(spark, data_dir, sources, (market.MARKET_PARTIALS,)).new_listings()
+
+
+def streaming_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both line tables; the running quality-flag totals per dataset."""
+    from casametrics.streaming import market
+
+    state = market.run_to_completion(spark, data_dir, market.table_sources(data_dir), (market.FLAG_PARTIALS,))
+    return state.flag_counts()
+
+
+def streaming_rate_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sold lines against the static rate table; the enriched lines of serving files."""
+    from casametrics.streaming import market
+
+    sources = market.table_sources(data_dir, (presets.SOLD,))
+    return market.run_to_completion(spark, data_dir, sources, (market.ENRICHED_LINES,)).enriched_lines()

@@ -7,8 +7,9 @@ standalone runs. On a cluster, pass the cluster's own session instead.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -46,3 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     spark.conf.set(CHECKPOINT_DIR, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return a scan of that copy.
+
+    Used where a plan forks: every consumer then reads these rows instead of
+    recomputing the branch, and the cut lineage means a lost executor re-reads
+    the stored copy rather than recomputing (possibly differently) upstream.
+    One job computes the rows once; each call writes to a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/casametrics-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

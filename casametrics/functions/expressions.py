@@ -15,8 +15,9 @@ from casametrics import presets
 # yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 # Optional sign, digits and an optional fraction, after trimming white space.
-_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# Written as Spark SQL string literals, whose backslashes are escapes themselves.
+_NUMBER_TEXT_SQL = r"'^[+-]?[0-9]+(\\.[0-9]+)?$'"
+_EDGE_SPACE_SQL = r"'^\\s+|\\s+$'"
 
 
 def col_of(c: str | Column) -> Column:
@@ -39,17 +40,27 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def parse_date_text(c: str | Column) -> Column:
+def date_text_sql(name: str) -> str:
+    """SQL of ``parse_date_text`` for the column ``name``."""
+    c = f"`{name}`"
+    return f"CASE WHEN {c} RLIKE '{_DATE_TEXT}' THEN try_cast({c} AS TIMESTAMP_NTZ) END"
+
+
+def number_text_sql(name: str) -> str:
+    """SQL of ``parse_number_text`` for the column ``name``."""
+    trimmed = f"regexp_replace(`{name}`, {_EDGE_SPACE_SQL}, '')"
+    return f"CASE WHEN {trimmed} RLIKE {_NUMBER_TEXT_SQL} THEN try_cast({trimmed} AS DOUBLE) END"
+
+
+def parse_date_text(name: str) -> Column:
     """Parse exported date text into ``timestamp_ntz``; anything not a valid calendar
     date ``yyyy-MM-dd`` (with an optional time of day) becomes null."""
-    c = col_of(c)
-    return F.when(c.rlike(_DATE_TEXT), c.try_cast("timestamp_ntz"))
+    return F.expr(date_text_sql(name))
 
 
-def parse_number_text(c: str | Column) -> Column:
+def parse_number_text(name: str) -> Column:
     """Parse exported number text into a double; ``$1,234``, ``NA`` and the like become null."""
-    trimmed = F.regexp_replace(col_of(c), _EDGE_SPACE, "")
-    return F.when(trimmed.rlike(_NUMBER_TEXT), trimmed.try_cast("double"))
+    return F.expr(number_text_sql(name))
 
 
 def month_start(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from casametrics import presets
-from casametrics.functions.expressions import flag, parse_date_text, parse_number_text
+from casametrics.functions.expressions import date_text_sql, number_text_sql, parse_date_text
 
 
 def _q(name: str) -> Column:
@@ -47,61 +47,80 @@ def coerce_dates_and_numbers(
     number_columns=presets.NUMERIC_COLUMNS,
 ) -> DataFrame:
     """Parse date text into ``timestamp_ntz`` and number text into doubles; failures become null."""
-    parsed = {c: parse_date_text(_q(c)) for c in date_columns if c in df.columns}
-    parsed.update({c: parse_number_text(_q(c)) for c in number_columns if c in df.columns})
-    return df.withColumns(parsed)
+    return df.selectExpr(*[_parsed(c, date_columns, number_columns) for c in df.columns])
 
 
-def _maybe(df: DataFrame, name: str) -> Column:
-    """The column if present, else a typed null, so an absent measure flags nothing."""
-    return _q(name) if name in df.columns else F.lit(None).cast("double")
+def _parsed(name: str, date_columns=presets.DATE_COLUMNS, number_columns=presets.NUMERIC_COLUMNS) -> str:
+    if name in date_columns:
+        return f"{date_text_sql(name)} AS `{name}`"
+    if name in number_columns:
+        return f"{number_text_sql(name)} AS `{name}`"
+    return f"`{name}`"
+
+
+def _number_flags(columns) -> list[str]:
+    """The four number flags; an absent measure flags nothing."""
+    def v(name: str) -> str:
+        return f"`{name}`" if name in columns else "CAST(NULL AS DOUBLE)"
+
+    return [
+        f"coalesce({v('ClosePrice')} <= 0, false) AS invalid_price_flag",
+        f"coalesce({v('LivingArea')} <= 0, false) AS invalid_area_flag",
+        f"coalesce({v('DaysOnMarket')} < 0, false) AS invalid_dom_flag",
+        f"coalesce({v('BedroomsTotal')} < 0, false) OR coalesce({v('BathroomsTotalInteger')} < 0, false)"
+        " AS invalid_beds_baths_flag",
+    ]
+
+
+# Date-order flags; the three compared dates must exist. Equal timestamps pass.
+_DATE_ORDER_FLAGS = [
+    "coalesce(ListingContractDate > CloseDate, false) AS listing_after_close_flag",
+    "coalesce(PurchaseContractDate > CloseDate, false) AS purchase_after_close_flag",
+    "coalesce(ListingContractDate > PurchaseContractDate, false) AS negative_timeline_flag",
+]
+
+
+def _coordinate_flags(lat_range=presets.LAT_RANGE, lng_range=presets.LNG_RANGE) -> list[str]:
+    """Coordinate flags; a missing coordinate counts as out of bounds."""
+    return [
+        "Latitude IS NULL OR Longitude IS NULL AS missing_coord_flag",
+        "coalesce(Latitude = 0, false) OR coalesce(Longitude = 0, false) AS zero_coord_flag",
+        "coalesce(Longitude > 0, false) AS positive_lng_flag",
+        f"NOT coalesce(Latitude BETWEEN {lat_range[0]!r} AND {lat_range[1]!r} "
+        f"AND Longitude BETWEEN {lng_range[0]!r} AND {lng_range[1]!r}, false) AS out_of_ca_bounds_flag",
+    ]
 
 
 def flag_invalid_numbers(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "invalid_price_flag": flag(_maybe(df, "ClosePrice") <= 0),
-        "invalid_area_flag": flag(_maybe(df, "LivingArea") <= 0),
-        "invalid_dom_flag": flag(_maybe(df, "DaysOnMarket") < 0),
-        "invalid_beds_baths_flag": flag(_maybe(df, "BedroomsTotal") < 0)
-        | flag(_maybe(df, "BathroomsTotalInteger") < 0),
-    })
+    return df.selectExpr("*", *_number_flags(set(df.columns)))
 
 
 def flag_date_order(df: DataFrame) -> DataFrame:
-    """Date-order flags; the three compared dates must exist. Equal timestamps pass."""
-    listed, contract, closed = (
-        _q("ListingContractDate"), _q("PurchaseContractDate"), _q("CloseDate"),
-    )
-    return df.withColumns({
-        "listing_after_close_flag": flag(listed > closed),
-        "purchase_after_close_flag": flag(contract > closed),
-        "negative_timeline_flag": flag(listed > contract),
-    })
+    return df.selectExpr("*", *_DATE_ORDER_FLAGS)
 
 
 def flag_coordinates(df: DataFrame, lat_range=presets.LAT_RANGE, lng_range=presets.LNG_RANGE) -> DataFrame:
-    """Coordinate flags; a missing coordinate counts as out of bounds."""
-    lat, lng = _q("Latitude"), _q("Longitude")
-    inside = flag(lat.between(*lat_range) & lng.between(*lng_range))
-    return df.withColumns({
-        "missing_coord_flag": lat.isNull() | lng.isNull(),
-        "zero_coord_flag": flag(lat == 0) | flag(lng == 0),
-        "positive_lng_flag": flag(lng > 0),
-        "out_of_ca_bounds_flag": ~inside,
-    })
+    return df.selectExpr("*", *_coordinate_flags(lat_range, lng_range))
 
 
 def clean_exports(combined: DataFrame) -> DataFrame:
-    """Drop repeated and unneeded columns, fill defaults, parse, and add the eleven flags."""
-    return (
-        combined.transform(drop_repeated_columns)
-        .transform(drop_unneeded_columns)
-        .transform(fill_missing_defaults)
-        .transform(coerce_dates_and_numbers)
-        .transform(flag_invalid_numbers)
-        .transform(flag_date_order)
-        .transform(flag_coordinates)
-    )
+    """Drop repeated and unneeded columns, fill defaults, parse, and add the eleven flags.
+
+    One projection does the drops, fills and parsing and a second adds the flags,
+    the same rules as the single-step operators above.
+    """
+    columns = combined.columns
+    kept = [c for c in columns if not c.endswith(presets.REPEATED_SUFFIX) and c not in presets.UNNEEDED_COLUMNS]
+    values = []
+    for c in kept:
+        if c in presets.FILL_DEFAULTS:
+            default = presets.FILL_DEFAULTS[c]
+            literal = f"'{default}'" if isinstance(default, str) else repr(float(default))
+            values.append(f"coalesce(`{c}`, {literal}) AS `{c}`")
+        else:
+            values.append(_parsed(c))
+    flags = [*_number_flags(set(kept)), *_DATE_ORDER_FLAGS, *_coordinate_flags()]
+    return combined.selectExpr(*values).selectExpr("*", *flags)
 
 
 # ---- audit reports -------------------------------------------------------------
@@ -154,7 +173,7 @@ def fill_counts(combined: DataFrame, defaults=None) -> DataFrame:
 def date_parse_failures(combined: DataFrame, date_columns=presets.DATE_COLUMNS) -> DataFrame:
     """Per dataset and date column: values present as text that do not parse."""
     counts = {
-        c: F.count_if(_q(c).isNotNull() & parse_date_text(_q(c)).isNull())
+        c: F.count_if(_q(c).isNotNull() & parse_date_text(c).isNull())
         for c in date_columns if c in combined.columns
     }
     return _per_dataset_counts(combined, counts, "column_name", "failed_count")

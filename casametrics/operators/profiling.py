@@ -67,7 +67,7 @@ def numeric_distribution(
     parsed = combined.select(
         "dataset",
         *[
-            (parse_number_text(F.col(f)) if f in presets.NUMERIC_COLUMNS else F.col(f)).cast("double").alias(f)
+            (parse_number_text(f) if f in presets.NUMERIC_COLUMNS else F.col(f)).cast("double").alias(f)
             for f in fields
         ],
     )

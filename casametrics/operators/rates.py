@@ -27,7 +27,7 @@ def monthly_average_rate(weekly: DataFrame, places: int = 4) -> DataFrame:
 def event_month(parse: bool = True) -> F.Column:
     """First day of the month of the record's event date (close for sales, listing for listings)."""
     def date_of(name: str) -> F.Column:
-        return parse_date_text(F.col(name)) if parse else F.col(name)
+        return parse_date_text(name) if parse else F.col(name)
 
     return month_start(
         F.when(F.col("dataset") == presets.SOLD, date_of(EVENT_DATE[presets.SOLD]))

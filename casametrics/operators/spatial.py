@@ -78,86 +78,65 @@ def stage_district_boundaries(school_districts: DataFrame) -> DataFrame:
     )
 
 
-def _ring_edges(ring: Column) -> Column:
-    """Edges between consecutive vertices, closing the ring from the last vertex to the first."""
-    n = F.size(ring)
-    return F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.struct(
-            ring[i][0].alias("x1"), ring[i][1].alias("y1"),
-            ring[(i + 1) % n][0].alias("x2"), ring[(i + 1) % n][1].alias("y2"),
-        ),
-    )
+# Edges between consecutive vertices of every ring of a part, closing each ring
+# from its last vertex to its first.
+_PART_EDGES = """flatten(transform(rings, ring -> transform(sequence(0, size(ring) - 1), i -> named_struct(
+  'x1', ring[i][0], 'y1', ring[i][1],
+  'x2', ring[(i + 1) % size(ring)][0], 'y2', ring[(i + 1) % size(ring)][1]))))"""
 
 
 def district_cells(districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """One row per grid cell ``(cx, cy)`` with the parts that may contain its points.
 
     ``candidates`` holds, per polygon part touching the cell, the district id and
-    name and the part's edges that matter for points inside the cell.
+    name and the part's edges that matter for points inside the cell: those that
+    reach the cell's latitude band and are not wholly west of it.
     """
-    c = F.lit(float(cell_size))
-    parts = districts.select(
-        "district_id", "SchoolDistrict", F.posexplode("coordinates").alias("part_id", "rings")
-    ).select(
-        "district_id", "SchoolDistrict", "part_id",
-        F.flatten(F.transform("rings", _ring_edges)).alias("edges"),
-    ).where(F.size("edges") > 0)
-    bounds = parts.select(
+    c = repr(float(cell_size))
+    parts = districts.selectExpr(
+        "district_id", "SchoolDistrict", "posexplode(coordinates) AS (part_id, rings)"
+    ).selectExpr("district_id", "SchoolDistrict", "part_id", f"{_PART_EDGES} AS edges").where("size(edges) > 0")
+    bounds = parts.selectExpr(
         "*",
-        F.array_min(F.transform("edges", lambda e: F.least(e.x1, e.x2))).alias("min_x"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e.x1, e.x2))).alias("max_x"),
-        F.array_min(F.transform("edges", lambda e: F.least(e.y1, e.y2))).alias("min_y"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e.y1, e.y2))).alias("max_y"),
+        "array_min(transform(edges, e -> least(e.x1, e.x2))) AS min_x",
+        "array_max(transform(edges, e -> greatest(e.x1, e.x2))) AS max_x",
+        "array_min(transform(edges, e -> least(e.y1, e.y2))) AS min_y",
+        "array_max(transform(edges, e -> greatest(e.y1, e.y2))) AS max_y",
     )
-    rows = bounds.select(
+    rows = bounds.selectExpr(
         "district_id", "SchoolDistrict", "part_id", "edges", "min_x", "max_x",
-        F.explode(F.sequence(F.floor(F.col("min_y") / c), F.floor(F.col("max_y") / c))).alias("cy"),
-    ).select(
+        f"explode(sequence(floor(min_y / {c}), floor(max_y / {c}))) AS cy",
+    ).selectExpr(
         "*",
-        F.filter(
-            "edges",
-            lambda e: (F.greatest(e.y1, e.y2) >= F.col("cy") * c)
-            & (F.least(e.y1, e.y2) <= (F.col("cy") + 1) * c),
-        ).alias("band_edges"),
+        f"filter(edges, e -> greatest(e.y1, e.y2) >= cy * {c} AND least(e.y1, e.y2) <= (cy + 1) * {c})"
+        " AS band_edges",
     )
-    cells = rows.select(
+    cells = rows.selectExpr(
         "district_id", "SchoolDistrict", "part_id", "cy", "band_edges",
-        F.explode(F.sequence(F.floor(F.col("min_x") / c), F.floor(F.col("max_x") / c))).alias("cx"),
-    ).select(
+        f"explode(sequence(floor(min_x / {c}), floor(max_x / {c}))) AS cx",
+    ).selectExpr(
         "cx", "cy",
-        F.struct(
-            "district_id", "SchoolDistrict", "part_id",
-            F.filter("band_edges", lambda e: F.greatest(e.x1, e.x2) >= F.col("cx") * c).alias("edges"),
-        ).alias("candidate"),
-    ).where(F.size("candidate.edges") > 0)
+        "named_struct('district_id', district_id, 'SchoolDistrict', SchoolDistrict, 'part_id', part_id, "
+        f"'edges', filter(band_edges, e -> greatest(e.x1, e.x2) >= cx * {c})) AS candidate",
+    ).where("size(candidate.edges) > 0")
     return cells.groupBy("cx", "cy").agg(F.collect_list("candidate").alias("candidates"))
 
 
-def _cross(e: Column, px: Column, py: Column) -> Column:
-    return (e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1)
-
-
-def _on_edge(e: Column, px: Column, py: Column) -> Column:
+def _containment_sql(px: str, py: str) -> str:
+    """Districts (id and name) whose part contains the point: an odd number of edges
+    crossed by a ray cast east and no edge through the point, both decided by the
+    sign of a cross product, without division."""
+    cross = f"((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1))"
+    on_edge = (f"{cross} = 0 AND {px} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+               f"AND {py} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)")
+    crosses = f"((e.y1 > {py}) <> (e.y2 > {py})) AND (({cross} > 0) = (e.y2 > e.y1))"
+    inside = f"NOT exists(k.edges, e -> {on_edge}) AND size(filter(k.edges, e -> {crosses})) % 2 = 1"
     return (
-        (_cross(e, px, py) == 0)
-        & px.between(F.least(e.x1, e.x2), F.greatest(e.x1, e.x2))
-        & py.between(F.least(e.y1, e.y2), F.greatest(e.y1, e.y2))
+        f"coalesce(array_distinct(transform(filter(candidates, k -> {inside}), "
+        "k -> named_struct('district_id', k.district_id, 'SchoolDistrict', k.SchoolDistrict))), array())"
     )
 
 
-def _crosses_east_ray(e: Column, px: Column, py: Column) -> Column:
-    """The ray from the point towards +x meets the edge strictly east of the point."""
-    straddles = (e.y1 > py) != (e.y2 > py)
-    return straddles & ((_cross(e, px, py) > 0) == (e.y2 > e.y1))
-
-
-def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
-    """Even-odd containment over all rings of a part; points on any edge are outside."""
-    crossings = F.size(F.filter(edges, lambda e: _crosses_east_ray(e, px, py)))
-    return ~F.exists(edges, lambda e: _on_edge(e, px, py)) & (crossings % 2 == 1)
-
-
 def _checked_cells(cells: DataFrame, max_edges: int) -> DataFrame:
     """Broadcast the cell table when its total edge count is within ``max_edges``.
 
@@ -182,20 +161,14 @@ def containing_districts(
     """``points`` plus ``__districts``: the (district_id, SchoolDistrict) structs of every
     district strictly containing the point; empty when none or a coordinate is missing.
     Row count and order of columns of ``points`` are preserved."""
-    c = F.lit(float(cell_size))
+    c = repr(float(cell_size))
     cells = _checked_cells(district_cells(districts, cell_size), max_broadcast_edges)
-    px, py = F.col(f"`{lng}`"), F.col(f"`{lat}`")
-    keyed = points.select("*", F.floor(px / c).alias("__cx"), F.floor(py / c).alias("__cy"))
+    keyed = points.selectExpr("*", f"floor(`{lng}` / {c}) AS __cx", f"floor(`{lat}` / {c}) AS __cy")
     joined = keyed.join(
         cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy"}), ["__cx", "__cy"], "left"
     )
-    matches = F.filter(
-        F.coalesce(F.col("candidates"), F.array()), lambda k: strictly_inside(k.edges, px, py)
-    )
-    found = F.array_distinct(
-        F.transform(matches, lambda k: F.struct(k.district_id.alias("district_id"), k.SchoolDistrict.alias("SchoolDistrict")))
-    )
-    return joined.select(*[F.col(f"`{n}`") for n in points.columns], found.alias("__districts"))
+    found = _containment_sql(f"`{lng}`", f"`{lat}`")
+    return joined.selectExpr(*[f"`{n}`" for n in points.columns], f"{found} AS __districts")
 
 
 def join_school_districts(sales: DataFrame, districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
@@ -214,21 +187,14 @@ def one_district_per_record(sales: DataFrame, districts: DataFrame, cell_size: f
     """One row per sale row: the containing district with the smallest name (nulls last,
     ties by smallest id) and the number of containing districts."""
     found = containing_districts(sales, districts, cell_size)
-    order_key = F.transform(
-        "__districts",
-        lambda d: F.struct(
-            d.SchoolDistrict.isNull().alias("k1"),
-            d.SchoolDistrict.alias("k2"),
-            d.district_id.alias("k3"),
-            d.alias("d"),
-        ),
-    )
-    best = F.array_min(order_key)
-    return found.select(
-        *[F.col(f"`{n}`") for n in sales.columns],
-        best["d"]["district_id"].alias("district_id"),
-        best["d"]["SchoolDistrict"].alias("SchoolDistrict"),
-        F.size("__districts").cast("long").alias("district_count"),
+    # Smallest name first, missing names last, then smallest id.
+    best = ("array_min(transform(__districts, d -> named_struct("
+            "'k1', d.SchoolDistrict IS NULL, 'k2', d.SchoolDistrict, 'k3', d.district_id, 'd', d)))")
+    return found.selectExpr("*", f"{best} AS __best").selectExpr(
+        *[f"`{n}`" for n in sales.columns],
+        "__best.d.district_id AS district_id",
+        "__best.d.SchoolDistrict AS SchoolDistrict",
+        "CAST(size(__districts) AS BIGINT) AS district_count",
     )
 
 

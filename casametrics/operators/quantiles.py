@@ -47,13 +47,15 @@ def exact_quantiles(
     output_names: Sequence[str] | None = None,
     count_name: str = "n",
     precounted: bool = False,
+    sum_name: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group holding at least one non-null value: the keys,
     ``count_name`` (number of non-null values, weighted when ``weight`` is a
-    count column) and one column per probability, interpolated linearly between
-    the order statistics around position ``p * (n - 1)``.
+    count column), the sum of the values as ``sum_name`` when one is given, and
+    one column per probability, interpolated linearly between the order
+    statistics around position ``p * (n - 1)``.
 
     With ``precounted`` the input already holds one row per ``(keys, value)``
     with its multiplicity in ``weight``, e.g. a pre-aggregation shared with
@@ -84,17 +86,19 @@ def exact_quantiles(
         "__pid", *keys, value, "__cnt",
         F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__before"),
         F.sum("__cnt").over(slice_spec).alias("__slice_n"),
+        F.sum(F.col(value) * F.col("__cnt")).over(slice_spec).alias("__slice_sum"),
     ))
-    slices = local.where(F.col("__before") == 0).select("__pid", *keys, "__slice_n")
+    slices = local.where(F.col("__before") == 0).select("__pid", *keys, "__slice_n", "__slice_sum")
     by_group = Window.partitionBy(*keys)
     earlier = by_group.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
         "__pid", *keys,
         F.coalesce(F.sum("__slice_n").over(earlier), F.lit(0)).alias("__offset"),
         F.sum("__slice_n").over(by_group).alias("__n"),
+        F.sum("__slice_sum").over(by_group).alias("__sum"),
     )
     ranked = local.join(offsets, ["__pid", *keys]).select(
-        *keys, value, "__n",
+        *keys, value, "__n", "__sum",
         (F.col("__offset") + F.col("__before")).alias("__first"),
         (F.col("__offset") + F.col("__before") + F.col("__cnt") - 1).alias("__last"),
     )
@@ -111,6 +115,7 @@ def exact_quantiles(
     wanted = ranked.where(F.exists(F.array(*lows, *highs), covers))
     picked = wanted.groupBy(*keys).agg(
         F.first("__n").alias("__n"),
+        F.first("__sum").alias("__sum"),
         *[F.max(F.when(covers(lo), F.col(value))).alias(f"__lo{i}") for i, lo in enumerate(lows)],
         *[F.max(F.when(covers(hi), F.col(value))).alias(f"__hi{i}") for i, hi in enumerate(highs)],
     )
@@ -120,7 +125,10 @@ def exact_quantiles(
         lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
         results.append((lo + (hi - lo) * frac).alias(out_names[i]))
     # A global quantile (no keys) aggregates to one row even without values.
-    return picked.where(F.col("__n").isNotNull()).select(*keys, F.col("__n").alias(count_name), *results)
+    extra = [F.col("__sum").alias(sum_name)] if sum_name else []
+    return picked.where(F.col("__n").isNotNull()).select(
+        *keys, F.col("__n").alias(count_name), *extra, *results
+    )
 
 
 def approx_quantiles(
@@ -156,9 +164,10 @@ def column_quantiles(
     probs: Sequence[float],
     output_names: Sequence[str] | None = None,
     approximate: bool = False,
+    sum_name: str | None = None,
 ) -> DataFrame:
     """Quantiles of several measure columns per group, in one pass: one row per group and field."""
     long = long_values(df, keys, columns)
     if approximate:
         return approx_quantiles(long, [*keys, FIELD], VALUE, probs, output_names)
-    return exact_quantiles(long, [*keys, FIELD], VALUE, probs, output_names=output_names)
+    return exact_quantiles(long, [*keys, FIELD], VALUE, probs, output_names=output_names, sum_name=sum_name)

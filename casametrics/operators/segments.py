@@ -16,6 +16,9 @@ from casametrics.operators.quantiles import FIELD, column_quantiles
 from casametrics.session import materialize
 
 
+PRESENCE = "__rows"
+
+
 def segment_summary(
     features: DataFrame,
     keys,
@@ -23,21 +26,39 @@ def segment_summary(
     approximate_median: bool = False,
 ) -> DataFrame:
     """One row per distinct non-null key combination with ``<metric>_count``,
-    ``<metric>_mean`` and ``<metric>_median``; absent metrics are skipped."""
+    ``<metric>_mean`` and ``<metric>_median``; absent metrics are skipped.
+
+    Exact medians, counts and sums of all metrics come from one pass of the
+    quantile operator over the metrics in long form; a constant presence field
+    keeps segments whose metrics are all missing.
+    """
     keys = list(keys)
     metrics = [m for m in metrics if m in features.columns]
-    # Counts, means and medians all read one stored copy of the projected rows.
-    rows = materialize(features.dropna(subset=keys).select(*keys, *metrics))
-    stats = rows.groupBy(*keys).agg(
-        *[agg for m in metrics for agg in (F.count(m).alias(f"{m}_count"), F.avg(m).alias(f"{m}_mean"))]
-    )
-    medians = column_quantiles(rows, keys, metrics, [0.5], ["median"], approximate=approximate_median)
-    wide = medians.groupBy(*keys).pivot(FIELD, metrics).agg(F.first("median"))
-    out = stats.join(wide, keys, "left")
+    rows = features.dropna(subset=keys).select(*keys, *metrics, F.lit(0.0).alias(PRESENCE))
+    fields = [*metrics, PRESENCE]
+    if approximate_median:
+        stats = materialize(rows)
+        counts = stats.groupBy(*keys).agg(
+            *[agg for m in metrics for agg in (F.count(m).alias(f"{m}_n"), F.sum(m).alias(f"{m}_total"))]
+        )
+        medians = column_quantiles(stats, keys, metrics, [0.5], ["median"], approximate=True)
+        wide = counts.join(
+            medians.groupBy(*keys).pivot(FIELD, metrics).agg(F.first("median").alias("median")), keys, "left"
+        )
+    else:
+        medians = column_quantiles(rows, keys, fields, [0.5], ["median"], sum_name="total")
+        wide = medians.groupBy(*keys).pivot(FIELD, fields).agg(
+            F.first("n").alias("n"), F.first("total").alias("total"), F.first("median").alias("median")
+        )
     ordered = []
     for m in metrics:
-        ordered += [F.col(f"{m}_count"), F.col(f"{m}_mean"), F.col(m).alias(f"{m}_median")]
-    return out.select(*keys, *ordered).orderBy(*keys)
+        n = F.coalesce(F.col(f"{m}_n"), F.lit(0)).cast("long")
+        ordered += [
+            n.alias(f"{m}_count"),
+            F.try_divide(F.col(f"{m}_total"), F.col(f"{m}_n")).alias(f"{m}_mean"),
+            F.col(f"{m}_median" if not approximate_median else m).alias(f"{m}_median"),
+        ]
+    return wide.select(*keys, *ordered).orderBy(*keys)
 
 
 # ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------

@@ -226,18 +226,20 @@ def market_summary_with_rates(
 
 def district_market_summary(filtered_features: DataFrame) -> DataFrame:
     """Per school district and close month, after outlier removal: sales with a price,
-    exact median price and exact median price per square foot (one quantile pass)."""
+    exact median price and exact median price per square foot, all from one quantile pass
+    (a constant presence field keeps months whose prices are all missing)."""
     keys = ["SchoolDistrict", MONTH]
-    rows = materialize(filtered_features.where(F.col("SchoolDistrict").isNotNull()).select(
-        *keys, "ClosePrice", "PricePerSqFt"
-    ))
-    groups = rows.groupBy(*keys).agg(F.count("ClosePrice").alias("ClosedSales"))
-    medians = column_quantiles(rows, keys, ["ClosePrice", "PricePerSqFt"], [0.5], ["median"])
-    wide = medians.groupBy(*keys).pivot(FIELD, ["ClosePrice", "PricePerSqFt"]).agg(F.first("median"))
-    return groups.join(wide, keys, "left").select(
-        *keys, "ClosedSales",
-        F.col("ClosePrice").alias("MedianClosePrice"),
-        F.col("PricePerSqFt").alias("MedianPricePerSqFt"),
+    fields = ["ClosePrice", "PricePerSqFt", "__rows"]
+    rows = filtered_features.where(F.col("SchoolDistrict").isNotNull()).select(
+        *keys, "ClosePrice", "PricePerSqFt", F.lit(0.0).alias("__rows")
+    )
+    medians = column_quantiles(rows, keys, fields, [0.5], ["median"])
+    wide = medians.groupBy(*keys).pivot(FIELD, fields).agg(F.first("n").alias("n"), F.first("median").alias("median"))
+    return wide.select(
+        *keys,
+        F.coalesce(F.col("ClosePrice_n"), F.lit(0)).cast("long").alias("ClosedSales"),
+        F.col("ClosePrice_median").alias("MedianClosePrice"),
+        F.col("PricePerSqFt_median").alias("MedianPricePerSqFt"),
     )
 
 

@@ -137,12 +137,26 @@ def _containment_sql(px: str, py: str) -> str:
     )
 
 
-def _checked_cells(cells: DataFrame, max_edges: int) -> DataFrame:
-    """Broadcast the cell table when its total edge count is within ``max_edges``.
+def stored_cells(districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """The cell table of ``districts``, kept in the shared folder under a version named
+    after the boundary input files and the cell size, so it is built once per input."""
+    from casametrics.plans.store import TableStore, input_fingerprint
+    from casametrics.session import shared_dir
+
+    spark = districts.sparkSession
+    if not districts.inputFiles():
+        # Boundaries built in memory have no files to name a version after.
+        return materialize(district_cells(districts, cell_size))
+    version = input_fingerprint(spark, districts, extra=("cells", cell_size))
+    store = TableStore(spark, f"{shared_dir(spark)}/casametrics-cache")
+    stored = store.read("district_cells", version)
+    if stored is not None:
+        return stored
+    return store.write("district_cells", version, district_cells(districts, cell_size))
 
-    The table is stored once, so the size check and the join read the same rows.
-    """
-    cells = materialize(cells)
+
+def _checked_cells(cells: DataFrame, max_edges: int) -> DataFrame:
+    """Broadcast the cell table when its total edge count is within ``max_edges``."""
     total = cells.select(
         F.aggregate(F.transform("candidates", lambda k: F.size(k.edges)), F.lit(0), lambda a, b: a + b)
         .alias("n")
@@ -162,7 +176,7 @@ def containing_districts(
     district strictly containing the point; empty when none or a coordinate is missing.
     Row count and order of columns of ``points`` are preserved."""
     c = repr(float(cell_size))
-    cells = _checked_cells(district_cells(districts, cell_size), max_broadcast_edges)
+    cells = _checked_cells(stored_cells(districts, cell_size), max_broadcast_edges)
     keyed = points.selectExpr("*", f"floor(`{lng}` / {c}) AS __cx", f"floor(`{lat}` / {c}) AS __cy")
     joined = keyed.join(
         cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy"}), ["__cx", "__cy"], "left"

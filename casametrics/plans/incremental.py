@@ -118,3 +118,16 @@ def incremental_month_merge(spark: SparkSession, data_dir: str, output_dir: str
                              output_dir or incremental_output_dir(spark, data_dir))
     merge.apply_pending(batch_files)
     return merge.current()
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+# After all files are applied the table equals the one-shot combined table.
+
+
+def _merge_sql() -> str:
+    from casametrics.operators.combine import COMBINE_MONTHLY_EXPORTS_SQL
+
+    return COMBINE_MONTHLY_EXPORTS_SQL
+
+
+INCREMENTAL_MONTH_MERGE_SQL = _merge_sql()

@@ -125,3 +125,16 @@ def refresh_output_dir(spark: SparkSession, data_dir: str) -> str:
 def monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every derived table of ``data_dir`` into ``output_dir``; return the market summary."""
     return MonthlyRefresh(spark, data_dir, output_dir or refresh_output_dir(spark, data_dir)).run()
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+# The refresh returns the stored market summary, which equals the one-shot summary.
+
+
+def _refresh_sql() -> str:
+    from casametrics.operators.summary import MARKET_SUMMARY_SQL
+
+    return MARKET_SUMMARY_SQL
+
+
+MONTHLY_REFRESH_SQL = _refresh_sql()

@@ -7,6 +7,8 @@ module only indexes them by job name.
 
 from __future__ import annotations
 
+from casametrics.plans import incremental, refresh
+from casametrics.streaming import market as streaming
 from casametrics.operators import (
     cleaning,
     combine,
@@ -82,4 +84,10 @@ def statements() -> dict[str, str]:
         "sold_above_below_list": summary.SOLD_ABOVE_BELOW_LIST_SQL,
         "market_summary_with_rates": summary.MARKET_SUMMARY_WITH_RATES_SQL,
         "district_market_summary": summary.DISTRICT_MARKET_SUMMARY_SQL,
+        "monthly_refresh_end_to_end": refresh.MONTHLY_REFRESH_SQL,
+        "incremental_month_merge": incremental.INCREMENTAL_MONTH_MERGE_SQL,
+        "streaming_market_summary": streaming.STREAMING_MARKET_SUMMARY_SQL,
+        "streaming_new_listings": streaming.STREAMING_NEW_LISTINGS_SQL,
+        "streaming_flag_counts": streaming.STREAMING_FLAG_COUNTS_SQL,
+        "streaming_rate_enrichment": streaming.STREAMING_RATE_ENRICHMENT_SQL,
     }

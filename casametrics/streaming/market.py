@@ -228,3 +228,27 @@ def run_to_completion(spark: SparkSession, data_dir: str, sources: dict[str, str
     query = market.start(sources, f"{root}/checkpoint", max_files_per_trigger)
     query.awaitTermination()
     return market
+
+
+# ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
+# Once every line has arrived, the streaming results equal their batch counterparts.
+
+
+def _streaming_sql() -> dict[str, str]:
+    from casametrics.operators import cleaning, rates
+    from casametrics.operators import summary as batch_summary
+
+    return {
+        "summary": batch_summary.MARKET_SUMMARY_SQL,
+        "new_listings": batch_summary.NEW_LISTINGS_BY_MONTH_SQL,
+        "flags": cleaning.FLAG_COUNTS_SQL,
+        "enrichment": f"""WITH {rates.ENRICHED_CTES}
+SELECT dataset, ListingKey, file_id, year_month, rate_30yr_fixed FROM enriched WHERE dataset = '{presets.SOLD}'""",
+    }
+
+
+_SQL = _streaming_sql()
+STREAMING_MARKET_SUMMARY_SQL = _SQL["summary"]
+STREAMING_NEW_LISTINGS_SQL = _SQL["new_listings"]
+STREAMING_FLAG_COUNTS_SQL = _SQL["flags"]
+STREAMING_RATE_ENRICHMENT_SQL = _SQL["enrichment"]

@@ -6,14 +6,15 @@ needs and Catalyst prunes everything else. Nothing here runs a Spark job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.operators import cleaning, combine, features, outliers, rates, spatial
-from casametrics.sources.tables import MarketTables, weekly_rate_series
+from casametrics.sources.tables import MarketTables, read_exports, weekly_rate_series
 
 
 @dataclass
@@ -24,7 +25,6 @@ class MarketData:
     data_dir: str
     first_period: str = presets.FIRST_PERIOD
     last_period: str = presets.LAST_PERIOD
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def tables(self) -> MarketTables:
@@ -42,15 +42,24 @@ class MarketData:
 
     @cached_property
     def combined(self) -> DataFrame:
-        return combine.filter_residential(self.chosen_lines)
+        """Residential lines of the chosen files.
+
+        The raw property type equal to ``Residential`` is necessary for the
+        cleaned, header-aligned one to be, so that comparison is also applied to
+        the raw scans, where Parquet can skip row groups; the exact filter follows.
+        """
+        t = self.tables
+        raw = read_exports(
+            combine.filter_residential(t.listing_lines()), combine.filter_residential(t.sold_lines())
+        )
+        chosen = combine.lines_of_chosen_files(raw, t.export_files(), self.first_period, self.last_period)
+        return combine.filter_residential(chosen)
 
     @cached_property
     def cleaned(self) -> DataFrame:
         return cleaning.clean_exports(self.combined)
 
     def cleaned_dataset(self, dataset: str) -> DataFrame:
-        from pyspark.sql import functions as F
-
         return self.cleaned.where(F.col("dataset") == dataset)
 
     @cached_property

@@ -164,6 +164,19 @@ def _checked_cells(cells: DataFrame, max_edges: int) -> DataFrame:
     return F.broadcast(cells) if total <= max_edges else cells
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Points over at least as many partitions as the cluster runs tasks at once.
+
+    The containment test is CPU work per point; an input read as a few large
+    splits would leave most cores idle. Inputs that already have enough
+    partitions (any large input) are left as they are, with no shuffle.
+    """
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() >= parallelism:
+        return points
+    return points.repartition(parallelism)
+
+
 def containing_districts(
     points: DataFrame,
     districts: DataFrame,
@@ -177,7 +190,7 @@ def containing_districts(
     Row count and order of columns of ``points`` are preserved."""
     c = repr(float(cell_size))
     cells = _checked_cells(stored_cells(districts, cell_size), max_broadcast_edges)
-    keyed = points.selectExpr("*", f"floor(`{lng}` / {c}) AS __cx", f"floor(`{lat}` / {c}) AS __cy")
+    keyed = _spread(points).selectExpr("*", f"floor(`{lng}` / {c}) AS __cx", f"floor(`{lat}` / {c}) AS __cy")
     joined = keyed.join(
         cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy"}), ["__cx", "__cy"], "left"
     )

@@ -34,13 +34,6 @@ def _valid(name: str) -> Column:
     return valid_for(name)
 
 
-def split_datasets(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        cleaned.where(F.col("dataset") == presets.LISTING),
-        cleaned.where(F.col("dataset") == presets.SOLD),
-    )
-
-
 def _drop_null_keys(df: DataFrame, keys) -> DataFrame:
     return df.dropna(subset=list(keys))
 

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "table string, version string, path string, row_count bigint, committed_at timestamp"
 
@@ -96,8 +95,3 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: object = (
     files = sorted(f for df in frames for f in df.inputFiles())
     return fingerprint(files, extra)
 
-
-def stage_counts_frame(spark: SparkSession, counts: list[tuple[str, str, int]]) -> DataFrame:
-    return spark.createDataFrame(counts, "stage string, dataset string, row_count bigint").select(
-        "stage", "dataset", F.col("row_count")
-    )

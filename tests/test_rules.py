@@ -198,3 +198,29 @@ def test_quality_flags_never_null(spark):
         "invalid_price_flag", "invalid_area_flag", "invalid_dom_flag", "invalid_beds_baths_flag",
         "listing_after_close_flag", "purchase_after_close_flag", "negative_timeline_flag",
         "missing_coord_flag", "zero_coord_flag", "positive_lng_flag", "out_of_ca_bounds_flag"))
+
+
+def test_header_drift_report(spark):
+    stamp = dt.datetime(2024, 3, 1)
+    rows = [
+        (1, "R1", "Listing", "202401", "plain", "a", "K,A,B", stamp),
+        (2, "R1", "Listing", "202402", "plain", "b", "K,B,A,C", stamp),
+        (3, "R1", "Listing", "202403", "plain", "c", "K,A,C", stamp),
+        (4, "R2", "Listing", "202401", "plain", "d", "K,Z", stamp),
+    ]
+    manifest = spark.createDataFrame(
+        rows, "file_id long, board string, dataset string, period string, variant string, "
+              "file_name string, header string, staged_at timestamp_ntz")
+    got = {r.file_id: (r.column_count, r.missing_columns, r.reordered)
+           for r in files.header_drift_report(manifest).collect()}
+    assert got == {1: (3, ["C"], False), 2: (4, [], True), 3: (3, ["B"], False), 4: (2, [], False)}
+
+
+def test_property_type_share_keeps_null_group(spark):
+    from casametrics.operators.combine import property_type_share
+
+    lines = spark.createDataFrame(
+        [("Listing", "Residential"), ("Listing", None), ("Listing", "Land"), ("Listing", "Residential")],
+        "dataset string, PropertyType string")
+    got = {r.PropertyType: (r.row_count, r.share) for r in property_type_share(lines).collect()}
+    assert got == {"Residential": (2, 0.5), None: (1, 0.25), "Land": (1, 0.25)}

@@ -57,6 +57,9 @@ def exact_quantiles(
     one column per probability, interpolated linearly between the order
     statistics around position ``p * (n - 1)``.
 
+    Rows with a null key belong to no group and are ignored, as in every
+    grouped report here.
+
     With ``precounted`` the input already holds one row per ``(keys, value)``
     with its multiplicity in ``weight``, e.g. a pre-aggregation shared with
     other metrics, and is used as is.
@@ -64,6 +67,8 @@ def exact_quantiles(
     keys = list(keys)
     out_names = list(output_names) if output_names else _names("q", probs)
     present = df.where(F.col(value).isNotNull())
+    for key in keys:
+        present = present.where(F.col(key).isNotNull())
     if precounted:
         counted = present.select(*keys, value, F.col(weight).cast("long").alias("__cnt"))
     else:

@@ -69,3 +69,9 @@ def test_approx_quantiles_within_rank_tolerance(spark):
     out = approx_quantiles(df, [], "v", [0.25, 0.5, 0.75]).first()
     for value, p in zip(out, (0.25, 0.5, 0.75)):
         assert _brute(values, p - 0.01) <= value <= _brute(values, p + 0.01)
+
+
+def test_rows_with_a_null_key_are_ignored(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    got = {r.g: (r.n, r.q0) for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
+    assert got == {"a": (1, 5.0)}

@@ -24,6 +24,12 @@ def repeated_columns(df: DataFrame, suffix: str = presets.REPEATED_SUFFIX) -> li
     return [c for c in df.columns if c.endswith(suffix)]
 
 
+def select_present_columns(df: DataFrame, columns) -> DataFrame:
+    """Project the wanted columns that exist, in the given order; absent ones are skipped."""
+    present = set(df.columns)
+    return df.select(*[_q(c) for c in columns if c in present])
+
+
 def drop_repeated_columns(df: DataFrame, suffix: str = presets.REPEATED_SUFFIX) -> DataFrame:
     """Drop every column whose name ends in ``suffix``; the original keeps its values."""
     return df.drop(*repeated_columns(df, suffix))

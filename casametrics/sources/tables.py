@@ -144,3 +144,16 @@ def weekly_rate_series(mortgage_rates: DataFrame) -> DataFrame:
         F.col("observation_date").alias("date"),
         rate.alias("rate_30yr_fixed"),
     ).where(F.col("rate_30yr_fixed").isNotNull())
+
+
+def read_rate_series_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly rates from a staged two-column CSV (date, rate), columns taken by position.
+
+    The date must be ``yyyy-MM-dd`` and the rate a number; anything else becomes
+    null, and weeks without a rate are dropped.
+    """
+    text = spark.read.options(header="true").schema("c0 string, c1 string").csv(path)
+    return text.select(
+        F.expr("try_to_date(c0, 'yyyy-MM-dd')").alias("date"),
+        F.expr("try_cast(trim(c1) AS DOUBLE)").alias("rate_30yr_fixed"),
+    ).where(F.col("rate_30yr_fixed").isNotNull() & ~F.isnan("rate_30yr_fixed"))

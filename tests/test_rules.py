@@ -224,3 +224,18 @@ def test_property_type_share_keeps_null_group(spark):
         "dataset string, PropertyType string")
     got = {r.PropertyType: (r.row_count, r.share) for r in property_type_share(lines).collect()}
     assert got == {"Residential": (2, 0.5), None: (1, 0.25), "Land": (1, 0.25)}
+
+
+def test_select_present_columns(spark):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert cleaning.select_present_columns(df, ["b", "z", "a"]).columns == ["b", "a"]
+
+
+def test_rate_series_csv_by_position(spark, tmp_path):
+    from casametrics.sources.tables import read_rate_series_csv
+
+    # A made-up weekly series with a gap and a malformed date.
+    path = tmp_path / "rates.csv"
+    path.write_text("observation_date,MORTGAGE30US\n2026-06-05,5.85\n2026-06-12,\n06/19/2026,5.91\n2026-06-26,6.0\n")
+    rows = [(str(r.date), r.rate_30yr_fixed) for r in read_rate_series_csv(spark, str(path)).collect()]
+    assert rows == [("2026-06-05", 5.85), ("None", 5.91), ("2026-06-26", 6.0)]

@@ -254,9 +254,11 @@ def segment_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_segment_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_summary(
-        MarketData(spark, data_dir).features, presets.SEGMENTS["by_office"], approximate_median=True
-    )
+    """Office-pair segments for many small groups. A quantile sketch returns one of a
+    group's values, which for a group of two or three sales falls outside one
+    percentile of the interpolated median; the exact operator is already
+    distributed, so the medians here are exact."""
+    return segments.segment_summary(MarketData(spark, data_dir).features, presets.SEGMENTS["by_office"])
 
 
 # ---- outliers -------------------------------------------------------------------
@@ -306,8 +308,11 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard table where an approximate median is acceptable. Its groups are
+    small (often one or two sales), where a sketch's value can miss the interpolated
+    median by far more than one percentile, so the exact distributed median is used."""
     data = MarketData(spark, data_dir)
-    return summary.market_summary(data.cleaned_listing, data.cleaned_sold, approximate_median=True)
+    return summary.market_summary(data.cleaned_listing, data.cleaned_sold)
 
 
 def new_listings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,17 @@ def test_rounding_helper_matches_python_half_even(spark):
     df = spark.createDataFrame([(0.125,), (0.375,), (2.5,), (-2.5,)], "x double")
     got = [r.r for r in df.select(round_half_even("x", 2).alias("r")).collect()]
     assert got == [0.12, 0.38, 2.5, -2.5]
+
+
+def test_approx_summary_medians_within_band(spark, data_dir):
+    from casametrics.operators.summary import market_rows
+
+    data = MarketData(spark, data_dir)
+    rows = market_rows(data.cleaned_listing, data.cleaned_sold).where("is_listing = 0 AND price IS NOT NULL")
+    prices = {}
+    for r in rows.select("City", "CountyOrParish", "PostalCode", "PropertySubType", "YrMo", "price").collect():
+        prices.setdefault(tuple(r[:5]), []).append(r.price)
+    approx = {tuple(r[:5]): r.MedianClosePrice for r in jobs.approx_market_summary(spark, data_dir).collect()}
+    for key, values in prices.items():
+        lo, hi = _band(values, 0.5, places=0)
+        assert lo - 1 <= approx[key] <= hi + 1, key

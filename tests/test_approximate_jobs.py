@@ -91,3 +91,22 @@ def test_approx_summary_medians_within_band(spark, data_dir):
     for key, values in prices.items():
         lo, hi = _band(values, 0.5, places=0)
         assert lo - 1 <= approx[key] <= hi + 1, key
+
+
+def test_approx_distribution_percentiles_within_band(spark, data_dir):
+    from casametrics import presets
+    from casametrics.functions.expressions import parse_number_text
+
+    combined = MarketData(spark, data_dir).combined
+    approx = {(r.dataset, r.field): r for r in jobs.approx_numeric_distribution(spark, data_dir).collect()}
+    for field in presets.DISTRIBUTION_FIELDS:
+        column = parse_number_text(field) if field in presets.NUMERIC_COLUMNS else combined[field]
+        for dataset in presets.DATASETS:
+            values = [r[0] for r in combined.where(combined.dataset == dataset).select(column).collect()
+                      if r[0] is not None]
+            if not values:
+                continue
+            row = approx[(dataset, field)]
+            for name, p in zip(("p25", "p50", "p75", "p90", "p95"), presets.DISTRIBUTION_PERCENTILES):
+                lo, hi = _band(values, p, places=2)
+                assert lo - 0.01 <= row[name] <= hi + 0.01, (dataset, field, name)

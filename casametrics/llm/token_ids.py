@@ -2,7 +2,8 @@
 
 A byte-level tokenizer never merges across the start of a run of white space, so
 a text's ids are the ids of its pieces (white space and the word after it) in a
-row. Texts repeat their pieces far more often than they bring new ones.
+row; neither does it merge letters with a mark after them. Texts repeat their
+pieces far more often than they bring new ones.
 """
 
 from __future__ import annotations
@@ -14,14 +15,25 @@ from itertools import chain
 
 import numpy as np
 
-#: Leading white space and a word, or trailing white space. The tokenizer's own
-#: white space leaves out the four separators that Python counts as such.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
+#: Leading white space and the word after it, or trailing white space. Marks after a
+#: word are a piece of their own, so that words with and without them share one. The
+#: tokenizer's own white space leaves out the four separators that Python counts as such.
+_SPACE = r"[^\S\x1c-\x1f]"
+PIECE = re.compile(rf"{_SPACE}*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\w)|{_SPACE}*+[\S\x1c-\x1f]+|{_SPACE}+")
 
 CACHED_PIECES = 1 << 20
 ENCODED_AT_ONCE = 1 << 14
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
+
+
 class PieceEncoder:
     """Encodes texts with the byte-level tokenizer file at ``path``."""
 
@@ -34,15 +46,17 @@ class PieceEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
+        self.known.new = []
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(CACHED_PIECES * 2, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self) -> None:
+        pieces, self.known.new = self.known.new, []
+        at = len(self.known) - len(pieces)
         for k in range(0, len(pieces), ENCODED_AT_ONCE):
             part = pieces[k : k + ENCODED_AT_ONCE]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            at = len(self.known)
             if at + len(part) >= len(self.ends):
                 self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
             before = self.ends[at]
@@ -51,16 +65,16 @@ class PieceEncoder:
             while total > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[before:total] = np.fromiter(chain.from_iterable(found), np.uint32, total - before)
-            self.known.update(zip(part, range(at, at + len(part)), strict=True))
+            at += len(part)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each, and where each text starts."""
         pieces = [PIECE.findall(x) for x in texts]
         if len(self.known) > CACHED_PIECES:
             self._clear()
-        self._learn(list(dict.fromkeys(x for found in pieces for x in found if x not in self.known)))
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
+        self._learn()
         lengths = self.ends[numbers + 1] - self.ends[numbers]
         before = np.concatenate([[0], np.cumsum(lengths)])
         text_ends = before[np.cumsum(counts)]

@@ -23,6 +23,7 @@ PIECE = re.compile(rf"{_SPACE}*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\w)|{_SPACE}*+[\S\x1
 
 CACHED_PIECES = 1 << 20
 ENCODED_AT_ONCE = 1 << 14
+JOINED_PIECES = 256
 
 
 class _Numbers(dict):
@@ -43,6 +44,10 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # A byte-level vocabulary writes each byte as one character.
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(names.values()) + 1, np.int64)
+        self.sizes[list(names.values())] = [len(x) for x in names]
         self._clear()
 
     def _clear(self) -> None:
@@ -52,19 +57,29 @@ class PieceEncoder:
         self.ends = np.zeros(CACHED_PIECES * 2, np.int64)
 
     def _learn(self) -> None:
+        """Encode the new pieces, many to a text: the tokens' sizes tell where each piece ends."""
         pieces, self.known.new = self.known.new, []
         at = len(self.known) - len(pieces)
+        while len(self.known) >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         for k in range(0, len(pieces), ENCODED_AT_ONCE):
             part = pieces[k : k + ENCODED_AT_ONCE]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            if at + len(part) >= len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+            # A piece can follow another one if a single space parts them.
+            alone = [
+                n % JOINED_PIECES == 0 or x[0] != " " or x[1:2].isspace() or before[-1].isspace()
+                for n, (before, x) in enumerate(zip([" ", *part], part, strict=False))
+            ]
+            cuts = [*(n for n, x in enumerate(alone) if x), len(part)]
+            texts = ["".join(part[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            found = chain.from_iterable(x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+            ids = np.fromiter(found, np.uint32)
+            size = np.cumsum(np.fromiter((len(x.encode()) for x in part), np.int64, len(part)))
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), size) + 1
             before = self.ends[at]
-            self.ends[at + 1 : at + 1 + len(part)] = before + np.cumsum([len(x) for x in found])
-            total = self.ends[at + len(part)]
-            while total > len(self.ids):
+            while before + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[before:total] = np.fromiter(chain.from_iterable(found), np.uint32, total - before)
+            self.ids[before : before + len(ids)] = ids
+            self.ends[at + 1 : at + 1 + len(part)] = before + ends
             at += len(part)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from casametrics.llm import (
     token_files,
     toxicity,
 )
-from casametrics.session import shared_dir
+from casametrics.session import materialize, shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -81,7 +81,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_free_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, without the lines that many pages of its host share."""
     pages = _table(spark, data_dir, "pages").select("page_id", lines.host_of("url").alias("host"), lines.visible_text("html").alias("text"))
-    return lines.drop_boilerplate_lines(pages, key="page_id", host="host")
+    # Stored, as the operator reads the texts three times and markup is slow to remove.
+    return lines.drop_boilerplate_lines(materialize(pages), key="page_id", host="host")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,5 +129,5 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no passage with ``benchmark``; all columns stay."""
-    leaked = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    leaked = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("__leaked_id")).distinct()
+    return docs.join(leaked, F.col("doc_id") == F.col("__leaked_id"), "left_anti")

@@ -251,8 +251,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
                 text = np.repeat(np.arange(len(n)), n)
                 hashes = word_hashes(words)
                 at, known = _find(frequent, hashes)
-                score = np.bincount(text[known], inner[at[known]], len(n)) if len(inner) else np.zeros(len(n))
-                base_score = np.bincount(text[known], base[at[known]], len(n)) if len(base) else np.zeros(len(n))
+                score, base_score = (np.zeros(len(n)) + np.bincount(text[known], x[at[known]], len(n)) for x in (inner, base))
 
                 rare = np.flatnonzero(~known)
                 _, some, place = np.unique(hashes[rare], return_index=True, return_inverse=True)

@@ -53,11 +53,11 @@ def drop_boilerplate_lines(
     lines = rows.select("page", "site", F.explode(F.array_distinct(F.expr(_line_keys("body")))).alias("line")).where("line is not null")
     held = lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") >= least_pages)
     common = held.join(total, "site").where(F.col("holding") > F.lit(ratio) * F.col("pages")).select("site", "line")
-    dropped = lines.where("page is not null").join(common, ["site", "line"]).groupBy("page").agg(F.collect_set("line").alias("dropped_lines"))
-    joined = pages.join(dropped, F.col(key) == F.col("page"), "left")
+    dropped = lines.where("page is not null").join(common, ["site", "line"]).groupBy(F.col("page").alias("__page")).agg(F.collect_set("line").alias("__dropped"))
+    joined = pages.join(dropped, F.col(key) == F.col("__page"), "left")
     zipped = f"arrays_zip(split(`{text}`, '\n', -1), {_line_keys(f'`{text}`')})"
-    joined = joined.withColumn("kept_lines", F.when(F.col("dropped_lines").isNotNull(), F.expr(
-        f"filter({zipped}, x -> x['1'] is null or not array_contains(dropped_lines, x['1']))"
+    joined = joined.withColumn("__kept", F.when(F.col("__dropped").isNotNull(), F.expr(
+        f"filter({zipped}, x -> x['1'] is null or not array_contains(__dropped, x['1']))"
     )))
-    clean = F.expr(f"if(exists(kept_lines, x -> x['1'] is not null), array_join(transform(kept_lines, x -> x['0']), '\n'), `{text}`)")
-    return joined.select(*(clean.alias(c) if c == text else pages[c] for c in pages.columns))
+    clean = F.expr(f"if(exists(__kept, x -> x['1'] is not null), array_join(transform(__kept, x -> x['0']), '\n'), `{text}`)")
+    return joined.select(*(clean.alias(c) if c == text else F.col(f"`{c}`") for c in pages.columns))

@@ -127,5 +127,5 @@ def keep_first_of_component(docs: DataFrame, shingle_words: int = SHINGLE_WORDS)
 
     All columns stay. Rows with a null doc_id stay.
     """
-    later = near_duplicates(docs, shingle_words).where("doc_id <> component_id").select(F.col("doc_id").alias("later_id"))
-    return docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
+    later = near_duplicates(docs, shingle_words).where("doc_id <> component_id").select(F.col("doc_id").alias("__later_id"))
+    return docs.join(later, F.col("doc_id") == F.col("__later_id"), "left_anti")

@@ -116,5 +116,5 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``; all columns stay, as do rows with a null doc_id."""
     scores = score_toxicity(docs, train_toxicity(docs, labels))
-    rejected = scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    rejected = scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias("__rejected_id"))
+    return docs.join(rejected, F.col("doc_id") == F.col("__rejected_id"), "left_anti")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 
-# yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss. The text ends there:
+# unlike $, \z doesn't accept a line break after it.
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\\z"
 # Optional sign, digits and an optional fraction, after trimming white space.
 # Written as Spark SQL string literals, whose backslashes are escapes themselves.
-_NUMBER_TEXT_SQL = r"'^[+-]?[0-9]+(\\.[0-9]+)?$'"
+_NUMBER_TEXT_SQL = r"'^[+-]?[0-9]+(\\.[0-9]+)?\\z'"
 _EDGE_SPACE_SQL = r"'^\\s+|\\s+$'"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from casametrics import presets
 from casametrics.functions.expressions import date_text_sql, number_text_sql, parse_date_text
+from casametrics.operators.combine import for_every_dataset
 
 
 def _q(name: str) -> Column:
@@ -138,7 +139,7 @@ def _per_dataset_counts(df: DataFrame, counts: dict[str, Column], name_col: str,
         return df.sparkSession.createDataFrame([], f"dataset string, {name_col} string, {value_col} bigint")
     aliases = {f"c{i}": name for i, name in enumerate(counts)}
     wide = df.groupBy("dataset").agg(*[c.alias(a) for a, c in zip(aliases, counts.values())])
-    long = wide.unpivot("dataset", list(aliases), "__slot", value_col)
+    long = for_every_dataset(wide, *aliases).unpivot("dataset", list(aliases), "__slot", value_col)
     mapping = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
     return long.select("dataset", mapping[F.col("__slot")].alias(name_col), value_col)
 

@@ -72,6 +72,13 @@ def combine_monthly_exports(
     )
 
 
+def for_every_dataset(per_dataset: DataFrame, *counts: str) -> DataFrame:
+    """One row for each dataset, those without any line included; their ``counts`` are 0, all else null."""
+    names = F.explode(F.array(F.lit(presets.LISTING), F.lit(presets.SOLD))).alias("dataset")
+    every = per_dataset.sparkSession.range(1).select(names).join(per_dataset, "dataset", "left")
+    return every.fillna(0, subset=list(counts)).select(per_dataset.columns)
+
+
 def property_type_share(chosen_lines: DataFrame) -> DataFrame:
     """Share of each PropertyType (null forms its own row) among all chosen lines of a dataset."""
     counts = chosen_lines.groupBy("dataset", "PropertyType").agg(F.count("*").alias("row_count"))
@@ -83,7 +90,8 @@ def property_type_share(chosen_lines: DataFrame) -> DataFrame:
 
 def row_counts_by_dataset(df: DataFrame, stage: str) -> DataFrame:
     """``(stage, dataset, row_count)`` for one stage of the refresh."""
-    return df.groupBy("dataset").agg(F.count("*").alias("row_count")).select(
+    counts = df.groupBy("dataset").agg(F.count("*").alias("row_count"))
+    return for_every_dataset(counts, "row_count").select(
         F.lit(stage).alias("stage"), "dataset", "row_count"
     )
 
@@ -94,6 +102,7 @@ def union_and_residential_counts(chosen_lines: DataFrame) -> DataFrame:
         F.count("*").alias("union"),
         F.count_if(F.col("PropertyType") == F.lit(presets.RESIDENTIAL)).alias("residential"),
     )
+    per_dataset = for_every_dataset(per_dataset, "union", "residential")
     return per_dataset.unpivot("dataset", ["union", "residential"], "stage", "row_count").select(
         "stage", "dataset", "row_count"
     )

@@ -85,7 +85,10 @@ def numeric_distribution(
         quantiles = approx_quantiles(long, keys, VALUE, percentiles, names)
     else:
         quantiles = exact_quantiles(long, keys, VALUE, percentiles, output_names=names).drop("n")
-    out = stats.join(quantiles, keys, "left")
+    datasets, names_of = ([F.lit(x) for x in group] for group in ((presets.LISTING, presets.SOLD), fields))
+    every = combined.sparkSession.range(1).select(F.explode(F.array(*datasets)).alias("dataset"))
+    every = every.select("dataset", F.explode(F.array(*names_of)).alias(FIELD))
+    out = every.join(stats, keys, "left").join(quantiles, keys, "left").fillna(0, subset=["value_count"])
 
     def r(c: str):
         return round_half_even(F.col(c), places).alias(c)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.functions.expressions import month_start, parse_date_text, round_half_even
+from casametrics.operators.combine import for_every_dataset
 
 # Which date gives a record its month, per dataset.
 EVENT_DATE = {presets.SOLD: "CloseDate", presets.LISTING: "ListingContractDate"}
@@ -52,15 +53,16 @@ def rate_join_validation(enriched: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_if(F.col("rate_30yr_fixed").isNull()).alias("rows_without_rate"),
     )
+    counts = for_every_dataset(counts, "row_count", "rows_without_rate")
     passed = F.bool_and(F.col("rows_without_rate") == 0).over(Window.partitionBy())
     return counts.select("dataset", "row_count", "rows_without_rate", passed.alias("passed"))
 
 
 def export_month_range(enriched: DataFrame) -> DataFrame:
     """First and last non-null month key of each dataset."""
-    return enriched.groupBy("dataset").agg(
+    return for_every_dataset(enriched.groupBy("dataset").agg(
         F.min("year_month").alias("first_month"), F.max("year_month").alias("last_month")
-    )
+    ))
 
 
 def latest_monthly_rates(monthly: DataFrame, months: int = 10) -> DataFrame:

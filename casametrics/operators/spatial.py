@@ -12,11 +12,11 @@ nested loop over every (sale, district) pair. Instead:
   row equi-joins at most one cell row (a many-to-one left join that keeps each
   sale once and needs no row id);
 * inside the join output, higher-order functions count ray crossings (even-odd
-  over all rings, so holes drop out) and reject points on an edge, both decided
+  per ring, so holes drop out) and reject points on an edge, both decided
   by the sign of a cross product without division.
 
-The cell table depends only on the polygons. It is broadcast after its edge
-count is checked; beyond the limit the join shuffles on the cell key instead.
+The cell table depends only on the polygons and is stored, so Spark knows its size
+and decides by it whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -29,12 +29,12 @@ from casametrics.session import materialize
 
 # Name columns used by different boundary exports, in order of preference.
 NAME_CANDIDATES = ("DistrictName", "DISTRICTNA", "District", "NAME")
-GEOGRAPHIC_CRS = ("EPSG:4326", "OGC:CRS84")
+GEOGRAPHIC_CRS = ("EPSG:4326",)
 MERCATOR_CRS = ("EPSG:3857",)
 
 DEFAULT_CELL_SIZE = 0.125
-# Largest number of cell edges shipped to every executor.
-MAX_BROADCAST_EDGES = 2_000_000
+# Part of every stored version's name; raise it when the stored cells change.
+CELLS_FORMAT = 2
 
 
 def resolve_name_column(columns) -> str:
@@ -80,8 +80,8 @@ def stage_district_boundaries(school_districts: DataFrame) -> DataFrame:
 
 # Edges between consecutive vertices of every ring of a part, closing each ring
 # from its last vertex to its first.
-_PART_EDGES = """flatten(transform(rings, ring -> transform(sequence(0, size(ring) - 1), i -> named_struct(
-  'x1', ring[i][0], 'y1', ring[i][1],
+_PART_EDGES = """flatten(transform(rings, (ring, r) -> transform(sequence(0, size(ring) - 1), i -> named_struct(
+  'ring', r, 'x1', ring[i][0], 'y1', ring[i][1],
   'x2', ring[(i + 1) % size(ring)][0], 'y2', ring[(i + 1) % size(ring)][1]))))"""
 
 
@@ -123,14 +123,17 @@ def district_cells(districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -
 
 
 def _containment_sql(px: str, py: str) -> str:
-    """Districts (id and name) whose part contains the point: an odd number of edges
-    crossed by a ray cast east and no edge through the point, both decided by the
-    sign of a cross product, without division."""
+    """Districts (id and name) whose part contains the point. A ray cast east crosses the
+    outer ring an odd number of times and every hole an even number, and no edge goes
+    through the point; a cross product's sign decides each, without division."""
     cross = f"((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1))"
     on_edge = (f"{cross} = 0 AND {px} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
                f"AND {py} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)")
     crosses = f"((e.y1 > {py}) <> (e.y2 > {py})) AND (({cross} > 0) = (e.y2 > e.y1))"
-    inside = f"NOT exists(k.edges, e -> {on_edge}) AND size(filter(k.edges, e -> {crosses})) % 2 = 1"
+    crossed = f"transform(filter(k.edges, e -> {crosses}), e -> e.ring)"
+    inside = (f"NOT exists(k.edges, e -> {on_edge}) AND exists(array({crossed}), rings -> "
+              "size(filter(rings, r -> r = 0)) % 2 = 1 AND "
+              "forall(array_distinct(rings), h -> h = 0 OR size(filter(rings, r -> r = h)) % 2 = 0))")
     return (
         f"coalesce(array_distinct(transform(filter(candidates, k -> {inside}), "
         "k -> named_struct('district_id', k.district_id, 'SchoolDistrict', k.SchoolDistrict))), array())"
@@ -147,7 +150,7 @@ def stored_cells(districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) ->
     if not districts.inputFiles():
         # Boundaries built in memory have no files to name a version after.
         return materialize(district_cells(districts, cell_size))
-    version = input_fingerprint(spark, districts, extra=("cells", cell_size))
+    version = input_fingerprint(spark, districts, extra=("cells", CELLS_FORMAT, cell_size))
     store = TableStore(spark, f"{shared_dir(spark)}/casametrics-cache")
     stored = store.read("district_cells", version)
     if stored is not None:
@@ -155,15 +158,6 @@ def stored_cells(districts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) ->
     return store.write("district_cells", version, district_cells(districts, cell_size))
 
 
-def _checked_cells(cells: DataFrame, max_edges: int) -> DataFrame:
-    """Broadcast the cell table when its total edge count is within ``max_edges``."""
-    total = cells.select(
-        F.aggregate(F.transform("candidates", lambda k: F.size(k.edges)), F.lit(0), lambda a, b: a + b)
-        .alias("n")
-    ).agg(F.sum("n")).first()[0] or 0
-    return F.broadcast(cells) if total <= max_edges else cells
-
-
 def _spread(points: DataFrame) -> DataFrame:
     """Points over at least as many partitions as the cluster runs tasks at once.
 
@@ -181,7 +175,6 @@ def containing_districts(
     points: DataFrame,
     districts: DataFrame,
     cell_size: float = DEFAULT_CELL_SIZE,
-    max_broadcast_edges: int = MAX_BROADCAST_EDGES,
     lng: str = "Longitude",
     lat: str = "Latitude",
 ) -> DataFrame:
@@ -189,7 +182,7 @@ def containing_districts(
     district strictly containing the point; empty when none or a coordinate is missing.
     Row count and order of columns of ``points`` are preserved."""
     c = repr(float(cell_size))
-    cells = _checked_cells(stored_cells(districts, cell_size), max_broadcast_edges)
+    cells = stored_cells(districts, cell_size)
     keyed = _spread(points).selectExpr("*", f"floor(`{lng}` / {c}) AS __cx", f"floor(`{lat}` / {c}) AS __cy")
     joined = keyed.join(
         cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy"}), ["__cx", "__cy"], "left"

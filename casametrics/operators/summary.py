@@ -34,6 +34,12 @@ def _valid(name: str) -> Column:
     return valid_for(name)
 
 
+def _with_flags(cleaned_sold: DataFrame) -> DataFrame:
+    """``cleaned_sold`` with the validity flags that it lacks; sales count as valid then."""
+    absent = [x for x in ("invalid_price_flag", "invalid_dom_flag") if x not in cleaned_sold.columns]
+    return cleaned_sold.withColumns({x: F.lit(False) for x in absent}) if absent else cleaned_sold
+
+
 def _drop_null_keys(df: DataFrame, keys) -> DataFrame:
     return df.dropna(subset=list(keys))
 
@@ -54,7 +60,7 @@ def market_rows(cleaned_listing: DataFrame, cleaned_sold: DataFrame, carry=()) -
         F.lit(None).cast("double").alias("ratio"),
     )
     price_ok, days_ok = _valid("invalid_price_flag"), _valid("invalid_dom_flag")
-    sales = cleaned_sold.where(price_ok | days_ok).select(
+    sales = _with_flags(cleaned_sold).where(price_ok | days_ok).select(
         *carry,
         *KEYS,
         month_label("CloseDate").alias(MONTH),
@@ -149,7 +155,7 @@ def new_listings_by_month(cleaned_listing: DataFrame) -> DataFrame:
 
 
 def _sales_by_close_month(cleaned_sold: DataFrame, valid_flag: str, *measures: Column) -> DataFrame:
-    rows = cleaned_sold.where(_valid(valid_flag)).select(
+    rows = _with_flags(cleaned_sold).where(_valid(valid_flag)).select(
         *KEYS, month_label("CloseDate").alias(MONTH), *measures
     )
     return _drop_null_keys(rows, KEYS)

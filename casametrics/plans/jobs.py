@@ -282,23 +282,30 @@ def detect_sold_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = [outliers.FLAG_INVALID_PRICE, *[outliers.outlier_flag(f) for f in presets.OUTLIER_FIELDS],
              outliers.FLAG_ANY]
-    return MarketData(spark, data_dir).flagged.select("ListingKey", "file_id", "SchoolDistrict", *flags)
+    keys = ["ListingKey", "file_id", "SchoolDistrict"]
+    narrow = MarketData(spark, data_dir).features.select(*keys, *presets.OUTLIER_FIELDS)
+    return outliers.detect_outliers(narrow).select(*keys, *flags)
 
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return MarketData(spark, data_dir).filtered
 
 
+def _flagged_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlier flags and the measures behind them: the counts need no other column stored."""
+    return outliers.detect_outliers(MarketData(spark, data_dir).features.select(*presets.OUTLIER_FIELDS))
+
+
 def outlier_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.outlier_flag_counts(MarketData(spark, data_dir).flagged)
+    return outliers.outlier_flag_counts(_flagged_measures(spark, data_dir))
 
 
 def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.outlier_removal_counts(MarketData(spark, data_dir).flagged)
+    return outliers.outlier_removal_counts(_flagged_measures(spark, data_dir))
 
 
 def median_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.median_before_after(MarketData(spark, data_dir).flagged)
+    return outliers.median_before_after(_flagged_measures(spark, data_dir))
 
 
 # ---- market summaries -----------------------------------------------------------

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "table string, version string, path string, row_count bigint, committed_at timestamp"
 
@@ -91,7 +92,9 @@ class TableStore:
 
 
 def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: object = ()) -> str:
-    """Version name for outputs derived from ``frames``: their file lists plus ``extra``."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return fingerprint(files, extra)
+    """Version name for outputs derived from ``frames``: path, length and modification time
+    of every input file, plus ``extra``. A file rewritten in place gives a new version."""
+    files = spark.read.format("binaryFile").load([f for df in frames for f in df.inputFiles()])
+    marks = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return fingerprint(tuple(files.agg(F.count(F.lit(1)), F.sum(marks)).first()), extra)
 

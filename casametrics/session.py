@@ -36,7 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``. A local-mode session without one gets a
-    fresh temporary folder, set on the session; a cluster session must name one.
+    fresh temporary folder for its Spark context; a cluster session must name one.
     """
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
@@ -44,9 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="casametrics-")
-    spark.conf.set(CHECKPOINT_DIR, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:

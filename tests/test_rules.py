@@ -165,7 +165,8 @@ def test_repeated_column_mismatch_counts_text(spark):
         [("Listing", "x", "x"), ("Listing", "x", "y"), ("Listing", None, "z"), ("Listing", "2775", "2775.0")],
         "dataset string, A string, A_1 string")
     report = cleaning.repeated_column_mismatches(df).collect()
-    assert [(r.column_name, r.original_column, r.mismatch_count) for r in report] == [("A_1", "A", 2)]
+    assert {(r.dataset, r.column_name, r.original_column, r.mismatch_count) for r in report} == {
+        ("Listing", "A_1", "A", 2), ("Sold", "A_1", "A", 0)}
     assert cleaning.drop_repeated_columns(df).columns == ["dataset", "A"]
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from casametrics import presets
 from casametrics.functions.expressions import flag
 from casametrics.operators.quantiles import FIELD, VALUE, column_quantiles, exact_quantiles, long_values
-from casametrics.session import materialize
 
 FLAG_INVALID_PRICE = "Flag_InvalidClosePrice"
 FLAG_ANY = "Flag_AnyOutlier"
@@ -76,10 +75,10 @@ def flag_outliers(df: DataFrame, field_fences: dict, price: str = "ClosePrice")
 def detect_outliers(features: DataFrame, fields=presets.OUTLIER_FIELDS, approximate: bool = False) -> DataFrame:
     """Features with the outlier flags, fences taken over all rows (fan-out rows included).
 
-    The features are stored once: the fences and the flagging both read them.
+    Nothing is stored: the fences read only the screened fields, and the flags
+    are a projection, so a consumer still reads only the columns that it needs.
     """
-    stored = materialize(features)
-    return flag_outliers(stored, fences(iqr_bounds(stored, fields, approximate=approximate)))
+    return flag_outliers(features, fences(iqr_bounds(features, fields, approximate=approximate)))
 
 
 def filter_outliers(flagged: DataFrame) -> DataFrame:

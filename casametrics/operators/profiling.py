@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from casametrics import presets
 from casametrics.functions.expressions import parse_number_text, round_half_even
 from casametrics.operators.quantiles import FIELD, VALUE, approx_quantiles, exact_quantiles, long_values
-from casametrics.session import materialize
 
 
 def property_type_counts(combined: DataFrame, columns=("PropertyType", "PropertySubType")) -> DataFrame:
@@ -71,15 +70,17 @@ def numeric_distribution(
             for f in fields
         ],
     )
-    long = materialize(long_values(parsed, ["dataset"], fields))
     keys = ["dataset", FIELD]
-    stats = long.groupBy(*keys).agg(
-        F.count(VALUE).alias("value_count"),
-        F.avg(VALUE).alias("mean"),
-        F.stddev_samp(VALUE).alias("std"),
-        F.min(VALUE).alias("min"),
-        F.max(VALUE).alias("max"),
-    )
+    # One row per dataset holds every field's statistics; only the percentiles need single values.
+    wide = parsed.groupBy("dataset").agg(*[
+        F.struct(
+            F.count(f).alias("value_count"), F.avg(f).alias("mean"), F.stddev_samp(f).alias("std"),
+            F.min(f).alias("min"), F.max(f).alias("max"),
+        ).alias(f)
+        for f in fields
+    ])
+    stats = wide.unpivot("dataset", fields, FIELD, "stats").select(*keys, "stats.*")
+    long = long_values(parsed, ["dataset"], fields)
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     if approximate:
         quantiles = approx_quantiles(long, keys, VALUE, percentiles, names)

@@ -155,6 +155,16 @@ def approx_quantiles(
     return agg.select(*keys, *[F.col("__q")[i].alias(n) for i, n in enumerate(out_names)])
 
 
+def approx_median(value: str, accuracy: int = 10000) -> Column:
+    """Approximate median as an aggregate: the mean of the sketch's values at and just above one half.
+
+    In a group of an even size these are the two middle values, so small groups
+    (up to about ``accuracy`` values) get their exact interpolated median.
+    """
+    middle = F.percentile_approx(F.col(value).cast("double"), [0.5, 0.5 + 1e-9], accuracy)
+    return (middle[0] + middle[1]) / 2
+
+
 def long_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Unpivot measure columns into ``(keys..., field, value)`` rows of doubles."""
     return df.select(*keys, *[F.col(f"`{c}`").cast("double").alias(c) for c in columns]).unpivot(

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casametrics import presets
-from casametrics.operators.quantiles import FIELD, column_quantiles
-from casametrics.session import materialize
+from casametrics.operators.quantiles import FIELD, approx_median, column_quantiles
 
 
 PRESENCE = "__rows"
@@ -30,21 +29,18 @@ def segment_summary(
 
     Exact medians, counts and sums of all metrics come from one pass of the
     quantile operator over the metrics in long form; a constant presence field
-    keeps segments whose metrics are all missing.
+    keeps segments whose metrics are all missing. Approximate medians need a single
+    aggregation instead.
     """
     keys = list(keys)
     metrics = [m for m in metrics if m in features.columns]
     rows = features.dropna(subset=keys).select(*keys, *metrics, F.lit(0.0).alias(PRESENCE))
     fields = [*metrics, PRESENCE]
     if approximate_median:
-        stats = materialize(rows)
-        counts = stats.groupBy(*keys).agg(
-            *[agg for m in metrics for agg in (F.count(m).alias(f"{m}_n"), F.sum(m).alias(f"{m}_total"))]
-        )
-        medians = column_quantiles(stats, keys, metrics, [0.5], ["median"], approximate=True)
-        wide = counts.join(
-            medians.groupBy(*keys).pivot(FIELD, metrics).agg(F.first("median").alias("median")), keys, "left"
-        )
+        wide = rows.groupBy(*keys).agg(*[
+            agg for m in metrics
+            for agg in (F.count(m).alias(f"{m}_n"), F.sum(m).alias(f"{m}_total"), approx_median(m).alias(f"{m}_median"))
+        ])
     else:
         medians = column_quantiles(rows, keys, fields, [0.5], ["median"], sum_name="total")
         wide = medians.groupBy(*keys).pivot(FIELD, fields).agg(
@@ -56,7 +52,7 @@ def segment_summary(
         ordered += [
             n.alias(f"{m}_count"),
             F.try_divide(F.col(f"{m}_total"), F.col(f"{m}_n")).alias(f"{m}_mean"),
-            F.col(f"{m}_median" if not approximate_median else m).alias(f"{m}_median"),
+            F.col(f"{m}_median"),
         ]
     return wide.select(*keys, *ordered).orderBy(*keys)
 

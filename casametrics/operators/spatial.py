@@ -34,7 +34,7 @@ MERCATOR_CRS = ("EPSG:3857",)
 
 DEFAULT_CELL_SIZE = 0.125
 # Part of every stored version's name; raise it when the stored cells change.
-CELLS_FORMAT = 2
+CELLS_FORMAT = 3
 
 
 def resolve_name_column(columns) -> str:

@@ -23,7 +23,7 @@ from casametrics.functions.expressions import (
     safe_divide,
     valid_for,
 )
-from casametrics.operators.quantiles import FIELD, approx_quantiles, column_quantiles, exact_quantiles
+from casametrics.operators.quantiles import FIELD, approx_median, column_quantiles, exact_quantiles
 from casametrics.session import materialize
 
 KEYS = list(presets.SUMMARY_KEYS)
@@ -81,7 +81,8 @@ def market_summary(
     """One row per city, county, postal code, subtype and month: listings, sales,
     median price, mean days on market and mean close-to-original-list ratio.
 
-    The rows are read once: a pre-aggregation by (keys, price) carries every
+    With ``approximate_median`` it is a single aggregation. Otherwise the rows are
+    read once: a pre-aggregation by (keys, price) carries every
     metric's partial sums, and both the per-group metrics and the exact median
     (weighted by the price multiplicities) are derived from it.
     """
@@ -93,11 +94,11 @@ def market_summary(
             F.count("price").alias("ClosedSales"),
             F.avg("days").alias("AvgDaysOnMarket"),
             F.avg("ratio").alias("AvgCloseToOriginalListRatio"),
+            approx_median("price").alias("MedianClosePrice"),
         )
-        medians = approx_quantiles(rows, keys, "price", [0.5], ["MedianClosePrice"])
-    else:
-        partial = materialize(market_partials(rows))
-        metrics, medians = summary_parts(partial)
+        return _summary_columns(metrics, rounded)
+    partial = materialize(market_partials(rows))
+    metrics, medians = summary_parts(partial)
     return summary_from_parts(metrics, medians, rounded)
 
 
@@ -133,8 +134,11 @@ def summary_parts(partial: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def summary_from_parts(metrics: DataFrame, medians: DataFrame, rounded: bool = True) -> DataFrame:
+    return _summary_columns(metrics.join(medians, [*KEYS, MONTH], "left"), rounded)
+
+
+def _summary_columns(out: DataFrame, rounded: bool) -> DataFrame:
     keys = [*KEYS, MONTH]
-    out = metrics.join(medians, keys, "left")
     median, days, ratio = F.col("MedianClosePrice"), F.col("AvgDaysOnMarket"), F.col("AvgCloseToOriginalListRatio")
     if rounded:
         median, days, ratio = round_half_even(median, 0), round_half_even(days, 1), round_half_even(ratio, 4)
@@ -163,10 +167,12 @@ def _sales_by_close_month(cleaned_sold: DataFrame, valid_flag: str, *measures: C
 
 def monthly_price_metrics(cleaned_sold: DataFrame) -> DataFrame:
     """Exact median close price and closed-sale count of price-valid sales per key and close month."""
-    rows = materialize(_sales_by_close_month(cleaned_sold, "invalid_price_flag", F.col("ClosePrice")))
+    rows = _sales_by_close_month(cleaned_sold, "invalid_price_flag", F.col("ClosePrice"))
     keys = [*KEYS, MONTH]
-    groups = rows.groupBy(*keys).agg(F.count("ClosePrice").alias("ClosedSales"))
-    medians = exact_quantiles(rows, keys, "ClosePrice", [0.5], output_names=["MedianClosePrice"]).drop("n")
+    by_price = materialize(rows.groupBy(*keys, "ClosePrice").agg(F.count("ClosePrice").alias("sales")))
+    groups = by_price.groupBy(*keys).agg(F.sum("sales").alias("ClosedSales"))
+    medians = exact_quantiles(by_price, keys, "ClosePrice", [0.5], weight="sales", precounted=True,
+                              output_names=["MedianClosePrice"]).drop("n")
     return groups.join(medians, keys, "left").select(*keys, "MedianClosePrice", "ClosedSales")
 
 
@@ -210,12 +216,15 @@ def market_summary_with_rates(
         "CountyOrParish", month_start("CloseDate").alias("year_month"),
         F.lit(0).alias("is_listing"), F.col("ClosePrice").alias("price"),
     )
-    rows = materialize(listings.unionByName(sales).dropna(subset=keys))
-    metrics = rows.groupBy(*keys).agg(
-        F.sum("is_listing").cast("long").alias("NewListings"),
-        F.count("price").alias("ClosedSales"),
+    rows = listings.unionByName(sales).dropna(subset=keys)
+    by_price = materialize(rows.groupBy(*keys, "price").agg(
+        F.sum("is_listing").alias("listings"), F.count("price").alias("sales")
+    ))
+    metrics = by_price.groupBy(*keys).agg(
+        F.sum("listings").alias("NewListings"), F.sum("sales").alias("ClosedSales")
     )
-    medians = exact_quantiles(rows, keys, "price", [0.5], output_names=["MedianClosePrice"]).drop("n")
+    medians = exact_quantiles(by_price, keys, "price", [0.5], weight="sales", precounted=True,
+                              output_names=["MedianClosePrice"]).drop("n")
     return (
         metrics.join(medians, keys, "left")
         .join(monthly_rates, "year_month", "left")

@@ -1,14 +1,15 @@
 """Incremental maintenance of the combined residential table as export files arrive.
 
-Files are applied in ``staged_at`` order (ties by ``file_id``), a batch at a
-time. Applying a batch writes the residential lines of each of its files into
-a stored folder and then commits one log record per file. The table is the
-union of the stored lines of the file that currently serves each board,
-dataset and month among the applied files: a filled re-export replaces the
-plain file's lines, a later plain file never replaces a filled one, and months
-outside the wanted range are ignored. Because the log decides which files
-count, re-applying a file, or restarting after a stop between the write and
-the log record, changes nothing, and nothing is ever overwritten or deleted.
+Files count in ``staged_at`` order (ties by ``file_id``). Applying files writes
+the residential lines of each into its own stored folder and then commits one
+log row per file. The table is the stored lines of the file that serves each
+board, dataset and month among the applied files: a filled re-export replaces
+the plain file's lines, a later plain file never replaces a filled one, and
+months outside the wanted range are ignored. Because the log alone decides
+which files count, the table can be read as it stood after any single file,
+however many were written together; re-applying a file, or restarting after a
+stop between the write and the log, changes nothing, and nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from casametrics import presets
 from casametrics.operators.combine import filter_residential, lines_of_files
@@ -28,12 +30,12 @@ from casametrics.sources.tables import MarketTables
 LINES = "lines"
 LOG = "applied_files"
 LOG_SCHEMA = ("file_id bigint, board string, dataset string, period string, variant string, "
-              "staged_at timestamp_ntz, path string")
+              "staged_at timestamp_ntz, attempt string")
 
 
 @dataclass
 class IncrementalMerge:
-    """The combined residential table kept current one batch of export files at a time."""
+    """The combined residential table kept current as export files arrive."""
 
     spark: SparkSession
     tables: MarketTables
@@ -71,52 +73,46 @@ class IncrementalMerge:
         files = manifest.select("file_id", "dataset", header_names("header").alias("header_names"))
         lines = filter_residential(lines_of_files(self.tables.export_lines(), files))
         self.store.write(LINES, batch, lines, partition_by=("file_id",))
-        base = self.store.committed(LINES, batch).path
-        log = manifest.select(
-            "file_id", "board", "dataset", "period", "variant", "staged_at", F.lit(base).alias("path")
-        )
-        self.store.write(LOG, batch, log)
-
-    def apply_pending(self, batch_files: int = 16) -> int:
-        """Apply every pending file in arrival order, ``batch_files`` at a time; returns files applied."""
-        order = self.pending().select("file_id", "staged_at").orderBy("staged_at", "file_id")
-        ids = [r.file_id for r in order.collect()]
-        for start in range(0, len(ids), batch_files):
-            self.apply(ids[start:start + batch_files])
+        attempt = self.store.committed(LINES, batch).path.rsplit("attempt=", 1)[1]
+        self.store.write(LOG, batch, manifest.select(
+            "file_id", "board", "dataset", "period", "variant", "staged_at", F.lit(attempt).alias("attempt")
+        ))
+
+    def apply_pending(self) -> int:
+        """Apply every pending file, all in one pass over the lines; returns the files applied."""
+        ids = [r.file_id for r in self.pending().select("file_id").collect()]
+        self.apply(ids)
         return len(ids)
 
-    def current(self) -> DataFrame:
-        """The table now: the stored lines of the file serving each board, dataset and month."""
+    def current(self, last_file: int | None = None) -> DataFrame:
+        """The lines of the file serving each board, dataset and month: now, or as the
+        table stood once the applied file ``last_file`` and all staged before it had arrived."""
+        log = self.applied()
+        if last_file is not None:
+            staged_at = log.where(F.col("file_id") == last_file).first().staged_at
+            log = log.where((F.col("staged_at") < F.lit(staged_at))
+                            | ((F.col("staged_at") == F.lit(staged_at)) & (F.col("file_id") <= last_file)))
         rank = Window.partitionBy("board", "dataset", "period").orderBy(
             (F.col("variant") == presets.FILLED).desc(), F.col("staged_at").desc(), F.col("file_id").desc()
         )
-        serving = self.applied().select("*", F.row_number().over(rank).alias("pos")).where("pos = 1")
-        by_base: dict[str, list[int]] = {}
-        for r in serving.select("path", "file_id").collect():
-            by_base.setdefault(r.path, []).append(r.file_id)
+        serving = log.select("attempt", "file_id", F.row_number().over(rank).alias("pos")).where("pos = 1")
         schema = self.tables.export_lines().schema
-        frames = [
-            self.spark.read.schema(schema).parquet(base).where(F.col("file_id").isin(*ids))
-            for base, ids in sorted(by_base.items())
-        ]
-        if not frames:
+        if self.store.commits(LINES).isEmpty():
             return self.spark.createDataFrame([], schema)
-        table = frames[0]
-        for frame in frames[1:]:
-            table = table.unionByName(frame)
-        return table.select(*schema.fieldNames())
+        # Attempt and file are folders, so the join prunes the scan to the serving files.
+        lines = self.store.all_attempts(LINES, StructType([*schema.fields, StructField("attempt", StringType())]))
+        return lines.join(serving, ["attempt", "file_id"], "left_semi").select(*schema.fieldNames())
 
 
 def incremental_output_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{shared_dir(spark)}/casametrics-incremental/{fingerprint(data_dir)}"
+    return f"{shared_dir(spark)}/casametrics-combined/{fingerprint(data_dir)}"
 
 
-def incremental_month_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                            batch_files: int = 16) -> DataFrame:
+def incremental_month_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all pending export files of ``data_dir`` incrementally and return the table."""
     merge = IncrementalMerge(spark, MarketTables(spark, data_dir),
                              output_dir or incremental_output_dir(spark, data_dir))
-    merge.apply_pending(batch_files)
+    merge.apply_pending()
     return merge.current()
 
 

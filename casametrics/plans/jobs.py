@@ -23,6 +23,8 @@ from casametrics.operators import (
     summary,
 )
 from casametrics.plans.derived import MarketData
+from casametrics.plans.refresh import stages
+from casametrics.session import materialize
 
 # ---- files and combining --------------------------------------------------------
 
@@ -48,8 +50,9 @@ def filter_residential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_monthly_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined residential lines of the chosen monthly files of both datasets."""
-    return MarketData(spark, data_dir).combined
+    """The combined residential lines of the chosen monthly files of both datasets, as stored;
+    the choice of files and the row counts before and after the filter are stored beside them."""
+    return stages(spark, data_dir).combine()
 
 
 def property_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +86,9 @@ def high_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_residential_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing-value report with the high-missing marker; the other profiles are separate jobs."""
-    return profiling.missing_value_report(MarketData(spark, data_dir).combined)
+    """Missing-value report with the high-missing marker; category counts and distributions are stored too."""
+    run = stages(spark, data_dir)
+    return run.profile(run.combine())
 
 
 def numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +124,9 @@ def join_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_with_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MarketData(spark, data_dir).enriched
+    """The combined lines with their month's rate, as stored beside the join's validation."""
+    run = stages(spark, data_dir)
+    return run.enrich(run.data.combined)
 
 
 def rate_join_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +171,9 @@ def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MarketData(spark, data_dir).cleaned
+    """The cleaned and flagged lines, as stored beside their four audit reports."""
+    run = stages(spark, data_dir)
+    return run.clean(run.data.combined)
 
 
 def _cleaned_with(spark, data_dir, flags) -> DataFrame:
@@ -210,7 +218,7 @@ def flag_negative_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_district_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MarketData(spark, data_dir).districts
+    return stages(spark, data_dir).districts()
 
 
 def drop_rows_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +241,9 @@ def one_district_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_sold_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MarketData(spark, data_dir).features
+    """Sold features with districts, as stored beside the match rate and the segment summaries."""
+    run = stages(spark, data_dir)
+    return run.engineer(run.data.cleaned_sold)
 
 
 def district_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,24 +254,27 @@ def negative_duration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.negative_duration_counts(MarketData(spark, data_dir).features)
 
 
+def _segment(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    run = stages(spark, data_dir)
+    return run.segment(label, lambda: run.data.features)
+
+
 def segment_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_summary(MarketData(spark, data_dir).features, presets.SEGMENTS["by_property_type"])
+    return _segment(spark, data_dir, "by_property_type")
 
 
 def segment_by_county_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_summary(MarketData(spark, data_dir).features, presets.SEGMENTS["by_county_area"])
+    return _segment(spark, data_dir, "by_county_area")
 
 
 def segment_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_summary(MarketData(spark, data_dir).features, presets.SEGMENTS["by_office"])
+    return _segment(spark, data_dir, "by_office")
 
 
 def approx_segment_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Office-pair segments for many small groups. A quantile sketch returns one of a
-    group's values, which for a group of two or three sales falls outside one
-    percentile of the interpolated median; the exact operator is already
-    distributed, so the medians here are exact."""
-    return segments.segment_summary(MarketData(spark, data_dir).features, presets.SEGMENTS["by_office"])
+    """Office-pair segments for many small groups, in one aggregation of bounded memory."""
+    feature_rows = MarketData(spark, data_dir).features
+    return segments.segment_summary(feature_rows, presets.SEGMENTS["by_office"], approximate_median=True)
 
 
 # ---- outliers -------------------------------------------------------------------
@@ -276,7 +289,9 @@ def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_sold_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MarketData(spark, data_dir).flagged
+    """Flagged features, as stored beside the filtered table, the removal counts and the medians."""
+    run = stages(spark, data_dir)
+    return run.detect(lambda: run.data.features)
 
 
 def flag_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +299,7 @@ def flag_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
              outliers.FLAG_ANY]
     keys = ["ListingKey", "file_id", "SchoolDistrict"]
     narrow = MarketData(spark, data_dir).features.select(*keys, *presets.OUTLIER_FIELDS)
-    return outliers.detect_outliers(narrow).select(*keys, *flags)
+    return outliers.detect_outliers(materialize(narrow)).select(*keys, *flags)
 
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +308,7 @@ def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flagged_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier flags and the measures behind them: the counts need no other column stored."""
-    return outliers.detect_outliers(MarketData(spark, data_dir).features.select(*presets.OUTLIER_FIELDS))
+    return outliers.detect_outliers(materialize(MarketData(spark, data_dir).features.select(*presets.OUTLIER_FIELDS)))
 
 
 def outlier_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,17 +327,15 @@ def median_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly dashboard table, sorted by its five keys."""
-    data = MarketData(spark, data_dir)
-    return summary.market_summary(data.cleaned_listing, data.cleaned_sold)
+    """The monthly dashboard table, stored and sorted by its five keys."""
+    run = stages(spark, data_dir)
+    return run.summarise(run.data.cleaned)
 
 
 def approx_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard table where an approximate median is acceptable. Its groups are
-    small (often one or two sales), where a sketch's value can miss the interpolated
-    median by far more than one percentile, so the exact distributed median is used."""
+    """The dashboard table with approximate medians, in one aggregation of bounded memory."""
     data = MarketData(spark, data_dir)
-    return summary.market_summary(data.cleaned_listing, data.cleaned_sold)
+    return summary.market_summary(data.cleaned_listing, data.cleaned_sold, approximate_median=True)
 
 
 def new_listings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,9 +372,7 @@ def district_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every derived table into the shared folder (resuming committed stages); the summary."""
-    from casametrics.plans.refresh import monthly_refresh
-
-    return monthly_refresh(spark, data_dir)
+    return stages(spark, data_dir).run()
 
 
 def incremental_month_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,8 +386,9 @@ def streaming_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both line tables through the market state; the current market summary."""
     from casametrics.streaming import market
 
-    state = market.run_to_completion(spark, data_dir, market.table_sources(data_dir), (market.MARKET_PARTIALS,))
-    return state.market_summary()
+    state = market.run_to_completion(
+        spark, data_dir, market.table_sources(data_dir), (market.MARKET_PARTIALS, market.SUMMARY))
+    return state.final_summary()
 
 
 def streaming_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:

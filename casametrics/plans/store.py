@@ -10,7 +10,7 @@ streaming sinks restartable without partial or repeated output.
 
 Layout under ``root``::
 
-    <table>/data/<version>-<id>/           parquet files of one attempt
+    <table>/data/attempt=<version>-<id>/    parquet files of one attempt
     <table>/commits/version=<version>/<id>/ one JSON record per committed attempt
 """
 
@@ -18,14 +18,17 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = "table string, version string, path string, row_count bigint, committed_at timestamp"
+COMMIT_SCHEMA = ("table string, version string, path string, row_count bigint, committed_at timestamp, "
+                 "columns string")
 
 
 def fingerprint(*parts: object) -> str:
@@ -62,31 +65,42 @@ class TableStore:
         rows = records.orderBy("committed_at", "path").limit(1).collect()
         return rows[0] if rows else None
 
-    def read(self, table: str, version: str, schema=None) -> DataFrame | None:
+    def read(self, table: str, version: str) -> DataFrame | None:
         record = self.committed(table, version)
         if record is None:
             return None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(record.path)
+        return self._scan(record.path, StructType.fromJson(json.loads(record.columns)))
 
-    def write(self, table: str, version: str, df: DataFrame, partition_by=()) -> DataFrame:
-        """Store ``df`` as ``version`` of ``table`` unless already committed; return the stored rows."""
-        stored = self.read(table, version, df.schema)
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        # Partition columns come last in a scan; the table keeps its own order.
+        return self.spark.read.schema(schema).parquet(path).select(*[f"`{c}`" for c in schema.fieldNames()])
+
+    def all_attempts(self, table: str, schema: StructType) -> DataFrame:
+        """Rows of every attempt of ``table``, with the partition column ``attempt`` among
+        ``schema``; the caller keeps those of committed attempts."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/data")
+
+    def write(self, table: str, version: str, rows, partition_by=()) -> DataFrame:
+        """Store ``rows`` (a DataFrame, or a function that builds it) as ``version`` of ``table``
+        unless already committed; return the stored rows."""
+        stored = self.read(table, version)
         if stored is not None:
             return stored
+        df = rows() if callable(rows) else rows
         attempt = uuid.uuid4().hex
-        path = f"{self.root}/{table}/data/{version}-{attempt}"
+        path = f"{self.root}/{table}/data/attempt={version}-{attempt}"
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        stored = self.spark.read.schema(df.schema).parquet(path)
-        self._commit(table, version, path, stored.count(), attempt)
+        stored = self._scan(path, df.schema)
+        self._commit(table, version, stored, path, attempt)
         return stored
 
-    def _commit(self, table: str, version: str, path: str, row_count: int, attempt: str) -> None:
+    def _commit(self, table: str, version: str, stored: DataFrame, path: str, attempt: str) -> None:
         record = self.spark.createDataFrame(
-            [(table, version, path, row_count, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(table, version, path, stored.count(), dt.datetime.now(dt.timezone.utc), stored.schema.json())],
+            COMMIT_SCHEMA,
         )
         record.coalesce(1).write.json(f"{self._commits_path(table, version)}/{attempt}")
 

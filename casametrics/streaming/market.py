@@ -31,7 +31,7 @@ from casametrics import presets
 from casametrics.operators import cleaning, rates, summary
 from casametrics.operators.combine import filter_residential, lines_of_files
 from casametrics.operators.files import header_names
-from casametrics.plans.store import TableStore, fingerprint
+from casametrics.plans.store import TableStore, fingerprint, input_fingerprint
 from casametrics.session import shared_dir
 from casametrics.sources.tables import EXPORT_SCHEMA, MarketTables, null_missing_values, weekly_rate_series
 
@@ -65,7 +65,8 @@ class StreamingMarket:
     spark: SparkSession
     tables: MarketTables
     output_dir: str
-    keep: tuple = (MARKET_PARTIALS, FLAG_PARTIALS, ENRICHED_LINES)
+    keep: tuple = (MARKET_PARTIALS, FLAG_PARTIALS, ENRICHED_LINES, SUMMARY)
+    all_arrived: bool = False  # every line of every listed file has been processed
     first_period: str = presets.FIRST_PERIOD
     last_period: str = presets.LAST_PERIOD
 
@@ -86,8 +87,13 @@ class StreamingMarket:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store this batch's partial results; skipped for a batch already committed."""
         version = f"b{batch_id:012d}"
-        if self.store.committed(ARRIVALS, version) is not None:
-            return
+        if self.store.committed(ARRIVALS, version) is None:
+            self._store_batch(batch, version)
+        # Also reached when a stop came between the batch's commit and its summary.
+        if SUMMARY in self.keep:
+            self.store.write(SUMMARY, version, self.market_summary)
+
+    def _store_batch(self, batch: DataFrame, version: str) -> None:
         files = self.wanted_files().select("file_id", "dataset", header_names("header").alias("header_names"))
         # The batch feeds several outputs; keep it for their duration (a lost
         # block is re-read from the same source files).
@@ -119,8 +125,6 @@ class StreamingMarket:
             )
         # Arrival is recorded last: it is the batch's commit.
         self.store.write(ARRIVALS, version, lines.select("file_id").distinct())
-        if MARKET_PARTIALS in self.keep:
-            self.store.write(SUMMARY, version, self.market_summary())
 
     # ---- current results ---------------------------------------------------------
 
@@ -138,15 +142,15 @@ class StreamingMarket:
 
         Lines arrive in the files' staging order, so every file staged no later
         than the latest arrived file counts as arrived, even one without lines.
+        Once ``all_arrived`` is set, so does every file of the manifest.
         """
-        arrived = self._committed(ARRIVALS, ARRIVALS_SCHEMA)
-        files = self.wanted_files()
-        if arrived is None:
-            return files.select("file_id").limit(0)
-        latest = arrived.join(files, "file_id").agg(F.max("staged_at")).first()[0]
-        if latest is None:
-            return files.select("file_id").limit(0)
-        present = files.where(F.col("staged_at") <= F.lit(latest))
+        present = self.wanted_files()
+        if not self.all_arrived:
+            arrived = self._committed(ARRIVALS, ARRIVALS_SCHEMA)
+            if arrived is None:
+                return present.select("file_id").limit(0)
+            latest = arrived.join(present, "file_id").agg(F.max("staged_at")).first()[0]
+            present = present.where(F.col("staged_at") <= F.lit(latest))
         rank = Window.partitionBy("board", "dataset", "period").orderBy(
             (F.col("variant") == presets.FILLED).desc(), F.col("staged_at").desc(), F.col("file_id").desc()
         )
@@ -156,7 +160,7 @@ class StreamingMarket:
         stored = self._committed(table)
         if stored is None:
             return None
-        return stored.join(F.broadcast(self.serving_files()), "file_id", "left_semi")
+        return stored.join(self.serving_files(), "file_id", "left_semi")
 
     def market_summary(self) -> DataFrame:
         partials = self._serving(MARKET_PARTIALS)
@@ -190,6 +194,13 @@ class StreamingMarket:
                 [], "dataset string, ListingKey bigint, file_id bigint, year_month date, rate_30yr_fixed double")
         return lines.select("dataset", "ListingKey", "file_id", "year_month", "rate_30yr_fixed")
 
+    def final_summary(self) -> DataFrame:
+        """The market summary after the last line, written for the present set of batches and files."""
+        batches = sorted(r.version for r in self.store.commits(ARRIVALS).select("version").distinct().collect())
+        version = fingerprint("final", batches[-1:], input_fingerprint(self.spark, self.tables.export_files()))
+        stored = self.store.write(SUMMARY, version, self.market_summary)
+        return stored.orderBy(*summary.KEYS, summary.MONTH)
+
     # ---- running -----------------------------------------------------------------
 
     def start(self, sources: dict[str, str], checkpoint: str, max_files_per_trigger: int | None = None,
@@ -227,6 +238,7 @@ def run_to_completion(spark: SparkSession, data_dir: str, sources: dict[str, str
     market = StreamingMarket(spark, MarketTables(spark, data_dir), f"{root}/state", keep)
     query = market.start(sources, f"{root}/checkpoint", max_files_per_trigger)
     query.awaitTermination()
+    market.all_arrived = True
     return market
 
 

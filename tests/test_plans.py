@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from casametrics.operators import summary
 from casametrics.plans import jobs
+from casametrics.plans.derived import MarketData
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct")
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
@@ -26,8 +28,8 @@ def test_plan_stays_in_the_jvm(spark, data_root, capsys, name):
 
 
 def test_summary_scans_read_only_needed_columns(spark, data_root, capsys):
-    plan = _plan(jobs.market_summary(spark, os.path.join(data_root, "sf0.001")), capsys)
-    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "ListingKey" not in line
-               and "PublicRemarks" not in line]
-    assert schemas, "expected pruned export scans"
-    assert all("PublicRemarks" not in line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    data = MarketData(spark, os.path.join(data_root, "sf0.001"))
+    rows = summary.market_partials(summary.market_rows(data.cleaned_listing, data.cleaned_sold))
+    schemas = [line for line in _plan(rows, capsys).splitlines() if line.startswith("ReadSchema")]
+    assert any("OriginalListPrice" in line for line in schemas), "expected the export scans"
+    assert all("PublicRemarks" not in line and "ListingKey" not in line for line in schemas)

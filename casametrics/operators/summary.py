@@ -335,6 +335,10 @@ SELECT g.*, m.rate_30yr_fixed FROM grouped g LEFT JOIN monthly m USING (year_mon
 SELECT SchoolDistrict, YrMo, count(ClosePrice) AS ClosedSales, median(ClosePrice) AS MedianClosePrice,
        median(PricePerSqFt) AS MedianPricePerSqFt
 FROM filtered WHERE SchoolDistrict IS NOT NULL GROUP BY ALL""",
+        "district_segment": f"""WITH {FLAGGED_CTES}
+SELECT SchoolDistrict, PropertySubType, count(PricePerSqFt) AS PricePerSqFt_count, avg(PricePerSqFt) AS PricePerSqFt_mean,
+       median(PricePerSqFt) AS PricePerSqFt_median
+FROM filtered WHERE SchoolDistrict IS NOT NULL AND PropertySubType IS NOT NULL GROUP BY ALL""",
     }
 
 
@@ -346,3 +350,4 @@ MONTHLY_LIST_RATIO_SQL = _SQL["ratio"]
 SOLD_ABOVE_BELOW_LIST_SQL = _SQL["above_below"]
 MARKET_SUMMARY_WITH_RATES_SQL = _SQL["with_rates"]
 DISTRICT_MARKET_SUMMARY_SQL = _SQL["district"]
+DISTRICT_SEGMENT_SUMMARY_SQL = _SQL["district_segment"]

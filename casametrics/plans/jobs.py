@@ -15,12 +15,15 @@ from casametrics.operators import (
     combine,
     features,
     files,
+    listings,
     outliers,
     profiling,
     rates,
     segments,
     spatial,
+    staging_checks,
     summary,
+    valuation,
 )
 from casametrics.plans.derived import MarketData
 from casametrics.plans.refresh import stages
@@ -367,6 +370,64 @@ def district_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.district_market_summary(MarketData(spark, data_dir).filtered)
 
 
+def district_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per square foot per school district and property subtype, after outlier removal."""
+    return segments.segment_summary(
+        MarketData(spark, data_dir).filtered, ["SchoolDistrict", "PropertySubType"], ["PricePerSqFt"])
+
+
+# ---- listings, offices and values ------------------------------------------------
+
+
+def current_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per listing over all chosen exports, stored for the reports below."""
+    return stages(spark, data_dir).current_listings()
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.comparable_sales(stages(spark, data_dir).current_listings())
+
+
+def months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.months_of_supply(stages(spark, data_dir).current_listings())
+
+
+def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.office_market_share(stages(spark, data_dir).current_listings())
+
+
+def mortgage_payment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = MarketData(spark, data_dir)
+    return listings.mortgage_payment_trend(data.cleaned_sold, data.monthly_rates)
+
+
+def listing_to_sale_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = MarketData(spark, data_dir)
+    sold_lines = data.chosen_lines.where(data.chosen_lines.dataset == presets.SOLD)
+    return listings.listing_to_sale_conversion(data.cleaned_listing, sold_lines)
+
+
+def list_price_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.list_price_reductions(MarketData(spark, data_dir).cleaned_listing)
+
+
+# ---- staging quality -------------------------------------------------------------
+
+
+def board_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = MarketData(spark, data_dir)
+    return staging_checks.board_file_health(data.tables.export_files(), data.export_lines)
+
+
+def filled_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = MarketData(spark, data_dir)
+    return staging_checks.filled_export_changes(data.tables.export_files(), data.export_lines)
+
+
+def standard_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_checks.standard_city_names(MarketData(spark, data_dir).combined)
+
+
 # ---- restartable refresh, incremental merge and streaming -----------------------
 
 

@@ -25,6 +25,7 @@ from casametrics.operators import (
     combine,
     features,
     files,
+    listings,
     outliers,
     profiling,
     rates,
@@ -145,6 +146,10 @@ class MonthlyRefresh:
         self._write("median_before_after", lambda: outliers.median_before_after(flagged))
         return flagged
 
+    def current_listings(self) -> DataFrame:
+        """The current record of every listing."""
+        return self._write("current_listing_records", lambda: listings.current_listing_records(self.data.cleaned))
+
     def summarise(self, cleaned: DataFrame) -> DataFrame:
         """The market summary, sorted by its keys."""
         listing, sold = (cleaned.where(F.col("dataset") == d) for d in presets.DATASETS)

@@ -14,12 +14,14 @@ from casametrics.operators import (
     combine,
     features,
     files,
+    listings,
     outliers,
     profiling,
     rates,
     segments,
     spatial,
     summary,
+    valuation,
 )
 
 
@@ -84,6 +86,14 @@ def statements() -> dict[str, str]:
         "sold_above_below_list": summary.SOLD_ABOVE_BELOW_LIST_SQL,
         "market_summary_with_rates": summary.MARKET_SUMMARY_WITH_RATES_SQL,
         "district_market_summary": summary.DISTRICT_MARKET_SUMMARY_SQL,
+        "district_segment_summary": summary.DISTRICT_SEGMENT_SUMMARY_SQL,
+        "current_listing_records": listings.CURRENT_LISTING_RECORDS_SQL,
+        "months_of_supply": listings.MONTHS_OF_SUPPLY_SQL,
+        "office_market_share": listings.OFFICE_MARKET_SHARE_SQL,
+        "list_price_reductions": listings.LIST_PRICE_REDUCTIONS_SQL,
+        "listing_to_sale_conversion": listings.LISTING_TO_SALE_CONVERSION_SQL,
+        "mortgage_payment_trend": listings.MORTGAGE_PAYMENT_TREND_SQL,
+        "comparable_sales": valuation.COMPARABLE_SALES_SQL,
         "monthly_refresh_end_to_end": refresh.MONTHLY_REFRESH_SQL,
         "incremental_month_merge": incremental.INCREMENTAL_MONTH_MERGE_SQL,
         "streaming_market_summary": streaming.STREAMING_MARKET_SUMMARY_SQL,

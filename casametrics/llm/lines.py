@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A line on a larger share of its host's pages is boilerplate ...
-BOILERPLATE_RATIO = 0.1
+#: A line on a larger share of its host's pages is boilerplate. Banners and licence lines
+#: mostly stand on 1 to 5 % of them, for sites vary them; lines of the content stay below 1 % ...
+BOILERPLATE_RATIO = 0.01
 #: ... unless fewer pages than this hold it: in a small host any line has a high share.
 LEAST_PAGES = 4
 

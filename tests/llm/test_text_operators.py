@@ -165,6 +165,13 @@ def test_lines_above_the_ratio_go(spark):
     assert found == {**{k: f"\ntext {k}" for k in range(20)}, 20: "menu", 21: None, 22: "menu\nx"}
 
 
+def test_lines_on_a_few_percent_of_a_host_go_and_clean_ones_stay(spark):
+    kept = {k: f"text {k}" + ("\nquoted" if k < 4 else "") for k in range(400)}
+    rows = [(k, "h", f"{t}\nbanner" if k % 33 == 0 else t) for k, t in kept.items()]
+    pages = spark.createDataFrame(rows, "page long, site string, text string")
+    assert {r.page: r.text for r in lines.drop_boilerplate_lines(pages, key="page", host="site").collect()} == kept
+
+
 def test_nearest_vectors_match_brute_force(spark):
     source = np.random.default_rng(3)
     vectors = source.integers(-99, 99, (300, 8))

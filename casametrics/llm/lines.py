@@ -42,17 +42,18 @@ def drop_boilerplate_lines(
     """``pages`` with every line removed from ``text`` that exceeds ``ratio`` in its ``host``.
 
     The ratio of a line is the number of the host's pages that hold it (each
-    counted once) by the number of the host's pages. All columns and rows stay. A
-    page of nothing but such lines is a copy of other pages and not made of
-    boilerplate, so it keeps its text. Null texts stay null but count as
-    pages; pages with a null host form a host of their own; lines of a page with
-    a null ``key`` count, yet stay. Rows that share a ``key`` lose the same lines.
-    Empty lines stay.
+    counted once) by the number of the host's pages. Pages of a host with the same
+    text count as one, so copies don't make their own lines boilerplate, while a
+    page of nothing but menu and footer loses both. All columns and rows stay.
+    Null texts stay null but count as a page; pages with a null host form a host of
+    their own; lines of a page with a null ``key`` count, yet stay. Rows that share
+    a ``key`` lose the same lines. Empty lines stay.
     """
     rows = pages.select(F.col(key).alias("page"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("site"), F.col(text).alias("body"))
-    total = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    lines = rows.select("page", "site", F.explode(F.array_distinct(F.expr(_line_keys("body")))).alias("line")).where("line is not null")
-    held = lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") >= least_pages)
+    rows = rows.withColumn("whole", F.xxhash64("body"))
+    total = rows.groupBy("site").agg(F.count_distinct("whole").alias("pages"))
+    lines = rows.select("page", "site", "whole", F.explode(F.array_distinct(F.expr(_line_keys("body")))).alias("line")).where("line is not null")
+    held = lines.groupBy("site", "line").agg(F.count_distinct("whole").alias("holding")).where(F.col("holding") >= least_pages)
     common = held.join(total, "site").where(F.col("holding") > F.lit(ratio) * F.col("pages")).select("site", "line")
     dropped = lines.where("page is not null").join(common, ["site", "line"]).groupBy(F.col("page").alias("__page")).agg(F.collect_set("line").alias("__dropped"))
     joined = pages.join(dropped, F.col(key) == F.col("__page"), "left")
@@ -60,5 +61,5 @@ def drop_boilerplate_lines(
     joined = joined.withColumn("__kept", F.when(F.col("__dropped").isNotNull(), F.expr(
         f"filter({zipped}, x -> x['1'] is null or not array_contains(__dropped, x['1']))"
     )))
-    clean = F.expr(f"if(exists(__kept, x -> x['1'] is not null), array_join(transform(__kept, x -> x['0']), '\n'), `{text}`)")
+    clean = F.expr(f"if(__kept is not null, array_join(transform(__kept, x -> x['0']), '\n'), `{text}`)")
     return joined.select(*(clean.alias(c) if c == text else F.col(f"`{c}`") for c in pages.columns))

@@ -162,7 +162,15 @@ def test_lines_above_the_ratio_go(spark):
     rows = [(k, "h", f"menu\n\ntext {k}\n menu ", "c") for k in range(20)] + [(20, "h", "menu", "c"), (21, None, None, "c"), (22, "g", "menu\nx", "c")]
     pages = spark.createDataFrame(rows, "page long, site string, text string, line string")
     found = {r.page: r.text for r in lines.drop_boilerplate_lines(pages, key="page", host="site").collect()}
-    assert found == {**{k: f"\ntext {k}" for k in range(20)}, 20: "menu", 21: None, 22: "menu\nx"}
+    assert found == {**{k: f"\ntext {k}" for k in range(20)}, 20: "", 21: None, 22: "menu\nx"}
+
+
+def test_copies_keep_their_lines_and_pages_of_boilerplate_do_not(spark):
+    copy = "first line\nsecond line"
+    texts = [f"menu\ntext {k}\nfooter" for k in range(20)] + [copy] * 30 + ["menu\nfooter"] * 5
+    pages = spark.createDataFrame([(k, "h", t) for k, t in enumerate(texts)], "page long, site string, text string")
+    found = {r.page: r.text for r in lines.drop_boilerplate_lines(pages, key="page", host="site").collect()}
+    assert found == {k: f"text {k}" if k < 20 else copy if k < 50 else "" for k in range(55)}
 
 
 def test_lines_on_a_few_percent_of_a_host_go_and_clean_ones_stay(spark):

@@ -137,6 +137,15 @@ def test_language_model_counts_and_probabilities(docs):
         assert rows[key].score < 0 and rows[key].train_tokens == len(seen)
 
 
+@pytest.mark.parametrize("entries", [0, 40])
+def test_a_model_too_large_for_the_tasks_gives_the_same_scores(docs, monkeypatch, entries):
+    whole = {r.doc_id: r for r in language_model.score_documents(docs, "doc_id % 5 = 0").collect()}
+    monkeypatch.setattr(language_model, "TRIE_ENTRIES", entries)
+    for row in language_model.score_documents(docs, "doc_id % 5 = 0").collect():
+        assert row[:4] == whole[row.doc_id][:4]
+        assert row[4:] == pytest.approx(whole[row.doc_id][4:])
+
+
 def test_symbols_of_a_context_share_at_most_one():
     order, key = np.array([1, 1, 1, 0]), np.array([97 << 8 | 98, 97 << 8 | 99, 98 << 8 | 97, 97], np.uint64)
     trie = language_model.build_trie(order, key, np.array([5, 1, 2, 3]))

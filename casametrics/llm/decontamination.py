@@ -1,10 +1,10 @@
 """Finds benchmark passages in training texts by spaced-seed hashing.
 
-A spaced seed is a window of words with one position masked out, so a passage
+A spaced seed is a window of words with some positions masked out, so a passage
 with single words replaced still shares seeds with its benchmark item. The seeds
-of all benchmark items meet those of the texts in an equality join. A seed that
-matches proves which words are equal on one alignment of text and item; an
-alignment counts as an overlap when enough of the words in a stretch are.
+of all benchmark items meet those of the texts in an equality join. A shared seed
+only proposes an alignment of text and item; there, all their words are compared.
+An alignment counts as an overlap when enough of the words in a stretch are equal.
 
 Before the join, texts drop the seeds that no item has, by a bit table of fixed
 size. It only saves work: a larger benchmark fills the table and lets more seeds
@@ -24,31 +24,34 @@ from pyspark.sql import functions as F
 from casametrics.llm.words import PUNCTUATION, mix, split_words, text_slices, word_hashes
 from casametrics.session import materialize
 
-#: Which words of a window count. Replacing every fifth word leaves seeds intact.
-MASKS = ((1, 1, 0, 1, 1, 1, 1), (1, 1, 1, 0, 1, 1, 1), (1, 1, 1, 1, 0, 1, 1))
-SPAN = 7
+#: Which words of a window count. Wherever a fifth of the words of a stretch of ``LEAST_WORDS``
+#: to ``OVERLAP_WORDS`` words is replaced, one of these seeds stays intact.
+MASKS = ((1, 1, 1, 1, 1), (1, 1, 1, 0, 1, 1), (1, 1, 0, 1, 0, 1, 1), (1, 1, 1, 1, 0, 0, 1))
+LEAST_WORDS = 7
 OVERLAP_WORDS = 13
 EQUAL_SHARE = 0.8
 TABLE_BITS = 24
 
-SEEDS = "id long, mask int, position int, words int, seed long"
+SEEDS = "id long, position int, seed long"
+WORDS = "id long, position int, words int, word long"
 
 
-def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Per window of ``texts``: its text, its position there, the text's words; and the seeds by mask."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word of ``texts``: its text, its position there, the text's words and its hash."""
     words = split_words(pc.utf8_lower(texts.fill_null("")), PUNCTUATION)
-    hashes = word_hashes(words)
     counts = np.diff(words.first)
     text = np.repeat(np.arange(len(counts)), counts)
-    position = np.arange(len(hashes)) - words.first[text]
-    whole = np.flatnonzero(position + SPAN <= counts[text])
-    found = []
-    for n, mask in enumerate(MASKS):
-        seed = np.full(len(whole), n + 1, np.uint64)
-        for k in np.flatnonzero(mask):
-            seed = mix(seed * np.uint64(0x9E3779B97F4A7C15) + hashes[whole + k])
-        found.append(seed)
-    return text[whole], position[whole], counts[text[whole]], found
+    return text, np.arange(len(text)) - words.first[text], counts[text], word_hashes(words)
+
+
+def _seeds(hashes: np.ndarray, room: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the seed of every window of a mask; ``room`` has the words from each one to its text's end."""
+    mask = MASKS[number]
+    whole = np.flatnonzero(room >= len(mask))
+    seed = np.full(len(whole), number + 1, np.uint64)
+    for k in np.flatnonzero(mask):
+        seed = mix(seed * np.uint64(0x9E3779B97F4A7C15) + hashes[whole + k])
+    return whole, seed
 
 
 def _seed_rows(table: DataFrame, id_column: str, bits: np.ndarray | None = None) -> DataFrame:
@@ -58,8 +61,9 @@ def _seed_rows(table: DataFrame, id_column: str, bits: np.ndarray | None = None)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text"):
-                text, position, words, found = _seeds(rows.column("text"))
-                for n, seed in enumerate(found):
+                text, position, words, hashes = _words(rows.column("text"))
+                for n in range(len(MASKS)):
+                    at_word, seed = _seeds(hashes, words - position, n)
                     keep = np.arange(len(seed))
                     if held is not None:
                         for shift in (0, 32):
@@ -67,18 +71,30 @@ def _seed_rows(table: DataFrame, id_column: str, bits: np.ndarray | None = None)
                             keep = keep[(held.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            rows.column("id").take(pa.array(text[keep])),
-                            pa.array(np.full(len(keep), n, np.int32)),
-                            pa.array(position[keep].astype(np.int32)),
-                            pa.array(words[keep].astype(np.int32)),
+                            rows.column("id").take(pa.array(text[at_word[keep]])),
+                            pa.array(position[at_word[keep]].astype(np.int32)),
                             pa.array(seed[keep].view(np.int64)),
                         ],
-                        ["id", "mask", "position", "words", "seed"],
+                        ["id", "position", "seed"],
                     )
 
     return table.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(run, SEEDS)
 
 
+def _word_rows(table: DataFrame, id_column: str) -> DataFrame:
+    """The words of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                text, position, words, hashes = _words(rows.column("text"))
+                columns = [pa.array(x.astype(np.int32)) for x in (position, words)]
+                columns = [rows.column("id").take(pa.array(text)), *columns, pa.array(hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "position", "words", "word"])
+
+    return table.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(run, WORDS)
+
+
 def _bit_table(seeds: DataFrame) -> np.ndarray:
     """A table of 2^TABLE_BITS bits with two bits set per seed; its size doesn't depend on ``seeds``."""
     places = F.explode(F.array(*(F.expr(f"shiftrightunsigned(seed, {k}) & {(1 << TABLE_BITS) - 1}") for k in (0, 32))))
@@ -97,31 +113,32 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passage counts if, in some stretch of ``OVERLAP_WORDS`` words (or the whole
     item, if it is shorter), at least 80 % of the words are equal, in order and at
     the same distances. Words are runs of letters and digits; case is ignored.
-    Items of fewer than ``SPAN`` words say too little to tell a leak from chance
+    Items of fewer than ``LEAST_WORDS`` words say too little to tell a leak from chance
     and never match. Null texts have no words; rows with a null doc_id or item_id
     take no part; rows that share an id count as one; other columns are ignored;
     an empty table gives no rows.
     """
-    items = materialize(_seed_rows(benchmark.where("item_id is not null"), "item_id"))
-    hits = _seed_rows(docs.where("doc_id is not null"), "doc_id", _bit_table(items))
-    hits = hits.select(F.col("id").alias("doc_id"), F.col("position").alias("doc_at"), "seed")
-    items = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_at"), "mask", "words", "seed").distinct()
-    met = hits.join(items, "seed")
-    # Equal words as bits of a window, united over the three masks, then listed as positions.
-    proof = F.element_at(F.array(*(F.lit(sum(b << k for k, b in enumerate(m))) for m in MASKS)), F.col("mask") + 1)
-    windows = met.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), "item_at").agg(
-        F.max("words").alias("words"), F.bit_or(proof).alias("equal")
-    )
-    places = f"filter(transform(sequence(0, {SPAN - 1}), k -> if(getbit(equal, k) = 1, item_at + k, null)), x -> x is not null)"
-    aligned = windows.groupBy("doc_id", "item_id", "shift").agg(
-        F.max("words").alias("words"), F.expr(f"array_sort(array_distinct(flatten(collect_list({places}))))").alias("at")
-    )
+    benchmark = benchmark.where("item_id is not null")
+    item_words = _word_rows(benchmark, "item_id").where(F.col("words") >= LEAST_WORDS)
+    item_words = materialize(item_words.select(F.col("id").alias("item_id"), F.col("position").alias("item_at"), "words", "word").distinct())
+    items = materialize(_seed_rows(benchmark, "item_id").distinct())
+    docs = docs.where("doc_id is not null")
+    hits = _seed_rows(docs, "doc_id", _bit_table(items)).select(F.col("id").alias("doc_id"), F.col("position").alias("doc_at"), "seed")
+    met = hits.join(items.select(F.col("id").alias("item_id"), F.col("position").alias("item_at"), "seed"), "seed")
+    proposed = materialize(met.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
+
+    wanted = proposed.join(item_words, "item_id").withColumn("doc_at", F.col("shift") + F.col("item_at"))
+    near = docs.join(proposed.select(F.col("doc_id").alias("__near_id")).distinct(), F.col("doc_id") == F.col("__near_id"), "left_semi")
+    doc_words = _word_rows(near, "doc_id").select(F.col("id").alias("doc_id"), F.col("position").alias("doc_at"), "word")
+    equal = wanted.join(doc_words, ["doc_id", "doc_at", "word"])
+    aligned = equal.groupBy("doc_id", "item_id", "shift").agg(F.max("words").alias("words"), F.array_sort(F.collect_set("item_at")).alias("at"))
     aligned = aligned.withColumn("stretch", F.least("words", F.lit(OVERLAP_WORDS)))
-    aligned = aligned.withColumn("needed", F.ceil(F.col("stretch") * EQUAL_SHARE).cast("int"))
-    dense = "size(at) >= needed and exists(sequence(0, size(at) - needed), i -> at[i + needed - 1] - at[i] < stretch)"
+    aligned = aligned.withColumn("needed", F.ceil(F.col("stretch") * EQUAL_SHARE).cast("int")).where("size(at) >= needed")
+    # Words that are equal by chance, far from any dense stretch, are no part of the passage.
+    dense = "exists(sequence(greatest(k - needed + 1, 0), least(k, size(at) - needed)), i -> at[i + needed - 1] - at[i] < stretch)"
+    passages = aligned.withColumn("at", F.expr(f"filter(at, (x, k) -> {dense})")).where("size(at) > 0")
     return (
-        aligned.where(dense)
-        .groupBy("doc_id", "item_id")
+        passages.groupBy("doc_id", "item_id")
         .agg(F.max_by(F.struct((F.col("shift") + F.col("at")[0]).alias("doc_start"), F.size("at").alias("equal_words")), F.size("at")).alias("best"))
         .select("doc_id", "item_id", "best.doc_start", "best.equal_words")
     )

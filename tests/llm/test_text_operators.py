@@ -4,6 +4,7 @@ import os
 import random
 import re
 import tempfile
+from itertools import combinations
 from math import log10
 
 import numpy as np
@@ -124,6 +125,19 @@ def test_leaks_survive_single_substitutions(spark):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_survive_substitutions_wherever_they_stand(spark):
+    texts, leaked = [], set()
+    for size in (7, 10, 13, 15):
+        for places in combinations(range(size), 2 if size > 9 else 1):
+            leaked.add((len(texts), size))
+            texts.append("before " + " ".join("other" if k in places else f"word{size}x{k}" for k in range(size)) + " after")
+    texts.append(" ".join("other" if k in (2, 6, 10) else f"word13x{k}" for k in range(13)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(size, " ".join(f"word{size}x{k}" for k in range(size))) for size in (7, 10, 13, 15)]
+    found = decontamination.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == leaked
+
+
 def test_language_model_counts_and_probabilities(docs):
     rows = {r.doc_id: r for r in language_model.score_documents(docs, "doc_id % 3 <> 0").collect()}
     texts = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in docs.collect()}

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casametrics import presets
 from casametrics.operators import cleaning, rates, summary
-from casametrics.operators.combine import filter_residential, lines_of_files
+from casametrics.operators.combine import filter_residential, for_every_dataset, lines_of_files
 from casametrics.operators.files import header_names
 from casametrics.plans.store import TableStore, fingerprint, input_fingerprint
 from casametrics.session import shared_dir
@@ -184,8 +184,12 @@ class StreamingMarket:
     def flag_counts(self) -> DataFrame:
         partials = self._serving(FLAG_PARTIALS)
         if partials is None:
-            return self.spark.createDataFrame([], "dataset string, flag string, flagged_count bigint")
-        return partials.groupBy("dataset", "flag").agg(F.sum("flagged_count").cast("long").alias("flagged_count"))
+            partials = self.spark.createDataFrame([], "dataset string, flag string, flagged_count bigint")
+        totals = partials.groupBy("dataset").agg(
+            *[F.sum(F.when(F.col("flag") == f, F.col("flagged_count"))).cast("long").alias(f) for f in presets.QUALITY_FLAGS]
+        )
+        every = for_every_dataset(totals, *presets.QUALITY_FLAGS)
+        return every.unpivot("dataset", list(presets.QUALITY_FLAGS), "flag", "flagged_count")
 
     def enriched_lines(self) -> DataFrame:
         lines = self._serving(ENRICHED_LINES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casametrics import presets
 from casametrics.functions.expressions import parse_date_text
 from casametrics.operators import cleaning, combine, rates, spatial, summary
+from casametrics.plans import jobs
 
 
 def _square(x0, y0, x1, y1):
@@ -63,6 +64,17 @@ def test_reports_have_a_row_for_a_dataset_without_lines(spark):
     assert {(r.dataset, r.flagged_count) for r in flags} == {(presets.LISTING, 1), (presets.SOLD, 0)}
 
 
+def test_streamed_flag_totals_have_rows_for_a_dataset_without_homes(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("export_files", "listing_export", "sold_export"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table = table.where("PropertyType <> 'Residential'") if name == "sold_export" else table
+        table.write.parquet(f"{folder}/{name}.parquet")
+    streamed, counted = (sorted(map(tuple, job(spark, folder).collect())) for job in (jobs.streaming_flag_counts, jobs.flag_counts))
+    assert streamed == counted
+    assert [n for dataset, _, n in streamed if dataset == presets.SOLD] == [0] * len(presets.QUALITY_FLAGS)
+
+
 def test_sales_without_validity_flags_count_as_valid(spark):
     keys = {k: F.lit("x") for k in presets.SUMMARY_KEYS}
     sales = spark.createDataFrame([("2024-03-05", 100.0, 7.0)], "CloseDate string, ClosePrice double, DaysOnMarket double")

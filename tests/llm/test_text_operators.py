@@ -72,6 +72,13 @@ def test_packing_holds_every_id_once_without_overlap(docs):
     assert max(sequences.values()) <= 64
 
 
+def test_rows_without_an_id_are_dealt_over_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    docs = spark.createDataFrame([(None, "one" if k % 2 else f"text {k}") for k in range(2000)], "doc_id long, text string")
+    rows = packing.pack_documents(docs, TOKENIZER, end_id=1, capacity=64).collect()
+    assert len(rows) == 2000 and np.bincount([r.sequence_id >> 32 for r in rows]).max() < 200
+
+
 def test_best_fit_takes_the_tightest_window():
     lengths = np.random.default_rng(2).integers(1, 101, 500)
     window, _ = packing.best_fit_decreasing(lengths, 100)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casametrics.llm import (
     decontamination,
+    fill_in_middle,
     language_model,
     lines,
     packing,
@@ -17,20 +18,23 @@ from casametrics.llm import (
     quality,
     search,
     simhash,
+    token_alignment,
     token_files,
     toxicity,
+    web_archives,
 )
 from casametrics.session import materialize, shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> F.Column:
@@ -110,3 +114,35 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.expr(listed.format("pattern_spans")), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into web archives, read these back and tell each record's payload size, digest and type."""
+    path = f"{shared_dir(spark)}/casametrics-archives/{uuid.uuid4().hex}"
+    web_archives.write_archives(_table(spark, data_dir, "pages"), path)
+    page = "try_cast(substring_index({}, ':', -1) as long)"
+    return web_archives.read_archives(spark, path).where("last").select(
+        F.expr(page.format("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.expr(page.format("refers_to")).alias("refers_to"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers align in every document, and how usual its links are in all documents."""
+    docs = _table(spark, data_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, _tokenizer_file(), _tokenizer_file(PIECE_TOKENIZER))
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    # Stored, as the links are first counted and then scored.
+    stored = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), groups, "links"))
+    scored = token_alignment.score_links(stored, token_alignment.count_links(stored))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle texts of all documents, with digests of each output and of the text restored from it."""
+    restored = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents")))
+    digests = [F.sha2(x, 256).alias(name) for x, name in (("output", "output_sha256"), ("text", "restored_sha256"))]
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

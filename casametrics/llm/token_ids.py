@@ -26,24 +26,33 @@ ENCODED_AT_ONCE = 1 << 14
 JOINED_PIECES = 256
 
 
-class _Numbers(dict):
-    """Numbers pieces in the order in which they are first looked up."""
+class Numbers(dict):
+    """Numbers keys in the order in which they are first looked up; ``new`` lists those not yet taken from it."""
 
-    def __missing__(self, piece: str) -> int:
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, piece: str | bytes) -> int:
         self[piece] = number = len(self)
         self.new.append(piece)
         return number
 
 
 class PieceEncoder:
-    """Encodes texts with the byte-level tokenizer file at ``path``."""
+    """Encodes texts with the byte-level tokenizer file at ``path``.
+
+    The string of a special token in a text becomes that token, as the tokenizers
+    library has it, unless ``special_as_text``.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [] if special_as_text else [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         # A byte-level vocabulary writes each byte as one character.
         names = self.tokenizer.get_vocab(with_added_tokens=True)
         self.sizes = np.zeros(max(names.values()) + 1, np.int64)
@@ -51,8 +60,7 @@ class PieceEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known = _Numbers()
-        self.known.new = []
+        self.known = Numbers()
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(CACHED_PIECES * 2, np.int64)
 
@@ -82,9 +90,17 @@ class PieceEncoder:
             self.ends[at + 1 : at + 1 + len(part)] = before + ends
             at += len(part)
 
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of ``text``; a special token is one of its own."""
+        found, at = [], 0
+        for match in self.special.finditer(text) if self.special else ():
+            found += [*PIECE.findall(text, at, match.start()), match[0]]
+            at = match.end()
+        return found + PIECE.findall(text, at) if found else PIECE.findall(text)
+
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each, and where each text starts."""
-        pieces = [PIECE.findall(x) for x in texts]
+        pieces = [self._pieces(x) for x in texts]
         if len(self.known) > CACHED_PIECES:
             self._clear()
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -103,6 +119,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, special_as_text: bool = False) -> PieceEncoder:
     """The worker's encoder, kept from task to task."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, special_as_text)

@@ -18,7 +18,7 @@ SCHEMA = "doc_id long, text string, id int, words string, label string"
 WORDS = "river stone cloud amber field north candle paper window garden silver bridge meadow harbor lantern".split()
 
 #: Null, empty, blank and repeated texts, white space of many kinds, and a null key.
-ODD = ["", None, " \n\t ", "one", "a  b\n\n c\x0bd  e", "É è ß 漢字 'tis it's <|endoftext|>", "one", "x" * 30_000]
+ODD = ["", None, " \n\t ", "one", "a  b\n\n c\x0bd  e", "É è ß 漢字 'tis it's <|endoftext|>", "a <|endoftext|> b<|endoftext|>c ", "one", "x" * 30_000]
 
 
 def _text(seed, n=60):
@@ -36,7 +36,6 @@ def _ids(text, end):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 

@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from casametrics.llm.token_ids import Numbers, encoder
+from casametrics.llm.token_ids import Numbers, PieceEncoder
 from casametrics.llm.words import text_bytes, text_slices
 
 #: A worker forgets its windows beyond so many, or so many links in them.
-CACHED_WINDOWS = 1 << 19
-CACHED_LINKS = 1 << 23
+CACHED_WINDOWS = 1 << 17
+CACHED_LINKS = 1 << 22
+#: The same for the pieces of texts whose ids it knows.
+CACHED_PIECES = 1 << 18
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
@@ -56,7 +58,7 @@ class Aligner:
     def __init__(self, byte_level_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.a = encoder(byte_level_file, special_as_text=True)
+        self.a = PieceEncoder(byte_level_file, special_as_text=True, cached=CACHED_PIECES)
         self.b = SentencePieceProcessor(model_file=piece_file)
         self.tokens = byte_level_tokens(self.a.tokenizer.get_vocab(with_added_tokens=True)), piece_tokens(self.b)
         self.sizes = [np.array([len(x) for x in tokens]) for tokens in self.tokens]
@@ -197,7 +199,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, "text", limit=2 << 20):
+            for rows in text_slices(batch, "text", limit=1 << 20):
                 found = zip(*_aligner(byte_level_file, piece_file).align(rows.column("text").fill_null("").to_pylist()), strict=True)
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
                 columns = [pa.array(x, kind) for x, kind in zip(found, kinds, strict=True)]

@@ -42,13 +42,14 @@ class PieceEncoder:
     """Encodes texts with the byte-level tokenizer file at ``path``.
 
     The string of a special token in a text becomes that token, as the tokenizers
-    library has it, unless ``special_as_text``.
+    library has it, unless ``special_as_text``. Pieces are forgotten beyond ``cached``.
     """
 
-    def __init__(self, path: str, special_as_text: bool = False):
+    def __init__(self, path: str, special_as_text: bool = False, cached: int = CACHED_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.cached = cached
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         special = [] if special_as_text else [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
@@ -62,7 +63,7 @@ class PieceEncoder:
     def _clear(self) -> None:
         self.known = Numbers()
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(CACHED_PIECES * 2, np.int64)
+        self.ends = np.zeros(self.cached * 2, np.int64)
 
     def _learn(self) -> None:
         """Encode the new pieces, many to a text: the tokens' sizes tell where each piece ends."""
@@ -101,7 +102,7 @@ class PieceEncoder:
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each, and where each text starts."""
         pieces = [self._pieces(x) for x in texts]
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > self.cached:
             self._clear()
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
@@ -119,6 +120,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str, special_as_text: bool = False) -> PieceEncoder:
+def encoder(path: str) -> PieceEncoder:
     """The worker's encoder, kept from task to task."""
-    return PieceEncoder(path, special_as_text)
+    return PieceEncoder(path)

@@ -7,7 +7,7 @@ parsing and division never raise, they return null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casametrics import presets
@@ -107,6 +107,12 @@ def valid_for(flag_column: str) -> Column:
     return ~flag(F.col(flag_column))
 
 
+def with_validity_flags(sales: DataFrame) -> DataFrame:
+    """``sales`` with the validity flags that they lack: without a flag, every sale counts as valid."""
+    absent = [x for x in ("invalid_price_flag", "invalid_dom_flag") if x not in sales.columns]
+    return sales.withColumns({x: F.lit(False) for x in absent}) if absent else sales
+
+
 def positive_list_ratio() -> Column:
     """Close over original list price, only for price-valid sales with a positive original price."""
     ok = valid_for("invalid_price_flag") & flag(F.col("OriginalListPrice") > 0)

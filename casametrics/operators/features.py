@@ -1,11 +1,17 @@
 """Price and timing metrics of cleaned sales, month keys and duration flags.
 
 All per-row projections; they fuse into the scan's code-generated stage.
+
+``SOLD_PARTS`` states which columns every metric, group column and join needs. An
+extract that lacks some still gets all the others, and ``skipped_parts`` lists
+what it can't have.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casametrics import presets
@@ -16,6 +22,7 @@ from casametrics.functions.expressions import (
     positive_list_ratio,
     safe_divide,
     whole_days_between,
+    with_validity_flags,
 )
 from casametrics.operators.rates import EVENT_DATE
 
@@ -26,7 +33,7 @@ def price_metrics(cleaned_sold: DataFrame) -> DataFrame:
     """Price ratio (also named close-to-original-list ratio), price per square foot and
     the dashboard's ratio restricted to price-valid sales with a positive original price."""
     ratio = safe_divide("ClosePrice", "OriginalListPrice")
-    return cleaned_sold.select(
+    return with_validity_flags(cleaned_sold).select(
         "ListingKey", "file_id",
         ratio.alias("PriceRatio"),
         ratio.alias("CloseToOriginalListRatio"),
@@ -56,20 +63,50 @@ def flag_negative_durations(df: DataFrame) -> DataFrame:
     return df.withColumns({f"{c}_Invalid": flag(F.col(c) < 0) for c in DURATIONS if c in df.columns})
 
 
+@dataclass(frozen=True)
+class Part:
+    """A metric, group column or join of the sold features, and the columns that it needs."""
+
+    kind: str
+    name: str
+    needs: tuple[str, ...]
+
+
+METRIC, GROUP, JOIN = "metric", "group column", "join"
+
+_METRICS = {
+    "PriceRatio": (("ClosePrice", "OriginalListPrice"), lambda: safe_divide("ClosePrice", "OriginalListPrice")),
+    "PricePerSqFt": (("ClosePrice", "LivingArea"), lambda: safe_divide("ClosePrice", "LivingArea")),
+    presets.MONTH_LABEL: (("CloseDate",), lambda: month_label("CloseDate")),
+    "CloseToOriginalListRatio": (("ClosePrice", "OriginalListPrice"), lambda: safe_divide("ClosePrice", "OriginalListPrice")),
+    "ListingToContractDays": (("ListingContractDate", "PurchaseContractDate"), listing_to_contract_days),
+    "ContractToCloseDays": (("PurchaseContractDate", "CloseDate"), contract_to_close_days),
+}
+
+SOLD_PARTS = (
+    *[Part(METRIC, name, needs) for name, (needs, _) in _METRICS.items()],
+    *[Part(METRIC, f"{c}_Invalid", _METRICS[c][0]) for c in DURATIONS],
+    *[Part(GROUP, key, (key,)) for keys in presets.SEGMENTS.values() for key in keys],
+    Part(JOIN, "SchoolDistrict", ("Latitude", "Longitude")),
+)
+
+
+def can_derive(name: str, columns) -> bool:
+    """Whether ``columns`` hold all that the part ``name`` needs."""
+    return all(set(p.needs) <= set(columns) for p in SOLD_PARTS if p.name == name)
+
+
+def skipped_parts(spark: SparkSession, columns) -> DataFrame:
+    """What sold features with only ``columns`` must leave out, and the columns that each part misses."""
+    absent = [(p.kind, p.name, [c for c in p.needs if c not in columns]) for p in SOLD_PARTS]
+    return spark.createDataFrame([x for x in absent if x[2]], "kind string, name string, missing_columns array<string>")
+
+
 def sold_metrics(cleaned_sold: DataFrame) -> DataFrame:
-    """Cleaned sales (without the dataset column) plus price, month and timing metrics."""
-    ratio = safe_divide("ClosePrice", "OriginalListPrice")
+    """Cleaned sales (without the dataset column) plus the price, month and timing metrics that they allow."""
     base = cleaned_sold.drop("dataset")
-    with_metrics = base.select(
-        "*",
-        ratio.alias("PriceRatio"),
-        safe_divide("ClosePrice", "LivingArea").alias("PricePerSqFt"),
-        month_label("CloseDate").alias(presets.MONTH_LABEL),
-        ratio.alias("CloseToOriginalListRatio"),
-        listing_to_contract_days().alias("ListingToContractDays"),
-        contract_to_close_days().alias("ContractToCloseDays"),
-    )
-    return flag_negative_durations(with_metrics)
+    metrics = [build().alias(name) for name, (_, build) in _METRICS.items() if can_derive(name, base.columns)]
+    return flag_negative_durations(base.select("*", *metrics))
 
 
 def month_keys(cleaned: DataFrame) -> DataFrame:

@@ -25,14 +25,17 @@ def segment_summary(
     approximate_median: bool = False,
 ) -> DataFrame:
     """One row per distinct non-null key combination with ``<metric>_count``,
-    ``<metric>_mean`` and ``<metric>_median``; absent metrics are skipped.
+    ``<metric>_mean`` and ``<metric>_median``; absent metrics and keys are skipped
+    (at least one key must be there).
 
     Exact medians, counts and sums of all metrics come from one pass of the
     quantile operator over the metrics in long form; a constant presence field
     keeps segments whose metrics are all missing. Approximate medians need a single
     aggregation instead.
     """
-    keys = list(keys)
+    keys = [k for k in keys if k in features.columns]
+    if not keys:
+        raise ValueError("none of the segment's group columns is there")
     metrics = [m for m in metrics if m in features.columns]
     rows = features.dropna(subset=keys).select(*keys, *metrics, F.lit(0.0).alias(PRESENCE))
     fields = [*metrics, PRESENCE]

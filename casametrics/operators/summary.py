@@ -22,6 +22,7 @@ from casametrics.functions.expressions import (
     round_half_even,
     safe_divide,
     valid_for,
+    with_validity_flags,
 )
 from casametrics.operators.quantiles import FIELD, approx_median, column_quantiles, exact_quantiles
 from casametrics.session import materialize
@@ -34,12 +35,6 @@ def _valid(name: str) -> Column:
     return valid_for(name)
 
 
-def _with_flags(cleaned_sold: DataFrame) -> DataFrame:
-    """``cleaned_sold`` with the validity flags that it lacks; sales count as valid then."""
-    absent = [x for x in ("invalid_price_flag", "invalid_dom_flag") if x not in cleaned_sold.columns]
-    return cleaned_sold.withColumns({x: F.lit(False) for x in absent}) if absent else cleaned_sold
-
-
 def _drop_null_keys(df: DataFrame, keys) -> DataFrame:
     return df.dropna(subset=list(keys))
 
@@ -60,7 +55,7 @@ def market_rows(cleaned_listing: DataFrame, cleaned_sold: DataFrame, carry=()) -
         F.lit(None).cast("double").alias("ratio"),
     )
     price_ok, days_ok = _valid("invalid_price_flag"), _valid("invalid_dom_flag")
-    sales = _with_flags(cleaned_sold).where(price_ok | days_ok).select(
+    sales = with_validity_flags(cleaned_sold).where(price_ok | days_ok).select(
         *carry,
         *KEYS,
         month_label("CloseDate").alias(MONTH),
@@ -159,7 +154,7 @@ def new_listings_by_month(cleaned_listing: DataFrame) -> DataFrame:
 
 
 def _sales_by_close_month(cleaned_sold: DataFrame, valid_flag: str, *measures: Column) -> DataFrame:
-    rows = _with_flags(cleaned_sold).where(_valid(valid_flag)).select(
+    rows = with_validity_flags(cleaned_sold).where(_valid(valid_flag)).select(
         *KEYS, month_label("CloseDate").alias(MONTH), *measures
     )
     return _drop_null_keys(rows, KEYS)
@@ -191,7 +186,7 @@ def monthly_list_ratio(cleaned_sold: DataFrame) -> DataFrame:
 def sold_above_below_list(cleaned_sold: DataFrame) -> DataFrame:
     """Per close month: price-valid sales closing above, at or below a positive list price."""
     price, listed = F.col("ClosePrice"), F.col("ListPrice")
-    rows = cleaned_sold.where(
+    rows = with_validity_flags(cleaned_sold).where(
         _valid("invalid_price_flag") & price.isNotNull() & flag(listed > 0)
     ).select(month_label("CloseDate").alias(MONTH), price, listed)
     counts = rows.groupBy(MONTH).agg(
@@ -212,7 +207,7 @@ def market_summary_with_rates(
         "CountyOrParish", month_start("ListingContractDate").alias("year_month"),
         F.lit(1).alias("is_listing"), F.lit(None).cast("double").alias("price"),
     )
-    sales = cleaned_sold.where(_valid("invalid_price_flag")).select(
+    sales = with_validity_flags(cleaned_sold).where(_valid("invalid_price_flag")).select(
         "CountyOrParish", month_start("CloseDate").alias("year_month"),
         F.lit(0).alias("is_listing"), F.col("ClosePrice").alias("price"),
     )

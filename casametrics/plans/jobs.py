@@ -25,6 +25,7 @@ from casametrics.operators import (
     summary,
     valuation,
 )
+from casametrics.plans import publish
 from casametrics.plans.derived import MarketData
 from casametrics.plans.refresh import stages
 from casametrics.session import materialize
@@ -436,6 +437,12 @@ def monthly_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages(spark, data_dir).run()
 
 
+def publish_csv_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every derived table of the refresh as CSV files; what each of them holds, as read back."""
+    run = stages(spark, data_dir)
+    return publish.publish_csv_outputs(run, f"{run.output_dir}/published")
+
+
 def incremental_month_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply pending export files in arrival order to the stored combined table; the table."""
     from casametrics.plans.incremental import incremental_month_merge as merge

@@ -23,10 +23,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casametrics.sources.sinks import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+
 COMMIT_SCHEMA = ("table string, version string, path string, row_count bigint, committed_at timestamp, "
                  "columns string")
 
@@ -71,6 +73,14 @@ class TableStore:
             return None
         return self._scan(record.path, StructType.fromJson(json.loads(record.columns)))
 
+    def latest(self, table: str) -> DataFrame | None:
+        """The rows of the version of ``table`` committed last, or None."""
+        rows = self.commits(table).orderBy(F.desc("committed_at"), "path").limit(1).collect()
+        return self._scan(rows[0].path, StructType.fromJson(json.loads(rows[0].columns))) if rows else None
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path)
+
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         # Partition columns come last in a scan; the table keeps its own order.
         return self.spark.read.schema(schema).parquet(path).select(*[f"`{c}`" for c in schema.fieldNames()])
@@ -92,7 +102,7 @@ class TableStore:
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        self._save(writer, path)
         stored = self._scan(path, df.schema)
         self._commit(table, version, stored, path, attempt)
         return stored
@@ -105,6 +115,16 @@ class TableStore:
         record.coalesce(1).write.json(f"{self._commits_path(table, version)}/{attempt}")
 
 
+class CsvStore(TableStore):
+    """The same store with its tables as CSV files, for tools that read nothing else."""
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+
+
 def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: object = ()) -> str:
     """Version name for outputs derived from ``frames``: path, length and modification time
     of every input file, plus ``extra``. A file rewritten in place gives a new version."""

@@ -45,6 +45,20 @@ def lines_of_files(export_lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def line_digests(lines: DataFrame) -> DataFrame:
+    """file_id, line_count and line_hash of every export file among ``lines``.
+
+    The hash is a sum over the lines, so neither their order nor the partitions
+    matter, and digests of parts of a file add up to that of the whole. Lines that
+    were rewritten, added or removed change it.
+    """
+    values = [F.col(f"`{c}`") for c in lines.columns]
+    # A column's place counts: equal values in two columns must not cancel when they are swapped.
+    hashed = F.xxhash64(*[x for k, c in enumerate(values) for x in (F.lit(k), c)])
+    return lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"), F.sum(hashed.cast("decimal(28,0)")).cast("decimal(38,0)").alias("line_hash"))
+
+
 def lines_of_chosen_files(
     export_lines: DataFrame,
     export_files: DataFrame,

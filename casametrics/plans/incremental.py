@@ -10,6 +10,10 @@ which files count, the table can be read as it stood after any single file,
 however many were written together; re-applying a file, or restarting after a
 stop between the write and the log, changes nothing, and nothing is ever
 overwritten or deleted.
+
+The log also holds a digest of each file's lines. A file whose lines (or whose
+entry in the manifest) were rewritten is pending again, and only such files are
+written anew; a file that has left the manifest no longer counts.
 """
 
 from __future__ import annotations
@@ -21,16 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casametrics import presets
-from casametrics.operators.combine import filter_residential, lines_of_files
+from casametrics.operators.combine import filter_residential, line_digests, lines_of_files
 from casametrics.operators.files import header_names
-from casametrics.plans.store import TableStore, fingerprint
-from casametrics.session import shared_dir
+from casametrics.plans.store import TableStore, fingerprint, input_fingerprint
+from casametrics.session import materialize, shared_dir
 from casametrics.sources.tables import MarketTables
 
 LINES = "lines"
 LOG = "applied_files"
 LOG_SCHEMA = ("file_id bigint, board string, dataset string, period string, variant string, "
-              "staged_at timestamp_ntz, attempt string")
+              "staged_at timestamp_ntz, digest string, attempt string, position bigint")
+# Versions of the input files for which nothing is pending.
+FOLLOWED = "followed_inputs"
 
 
 @dataclass
@@ -47,11 +53,13 @@ class IncrementalMerge:
         self.store = TableStore(self.spark, self.output_dir)
 
     def applied(self) -> DataFrame:
-        """The log of applied files, one row per file, read from the committed log records."""
+        """The last log entry of every applied file, read from the committed log records."""
         paths = [r.path for r in self.store.commits(LOG).select("path").distinct().collect()]
         if not paths:
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(*paths).dropDuplicates(["file_id"])
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(*paths)
+        last = log.groupBy("file_id").agg(F.max_by(F.struct(log.columns), "position").alias("entry"))
+        return last.select("entry.*")
 
     def wanted_files(self) -> DataFrame:
         return self.tables.export_files().where(
@@ -60,34 +68,54 @@ class IncrementalMerge:
             & F.col("dataset").isin(*presets.DATASETS)
         )
 
+    def _lines(self, files: DataFrame) -> DataFrame:
+        """The residential lines of ``files``."""
+        named = files.select("file_id", "dataset", header_names("header").alias("header_names"))
+        return filter_residential(lines_of_files(self.tables.export_lines(), named))
+
     def pending(self) -> DataFrame:
-        """Wanted-month export files not yet applied."""
-        return self.wanted_files().join(self.applied().select("file_id"), "file_id", "left_anti")
-
-    def apply(self, file_ids: list[int]) -> None:
-        """Apply the given export files: store their residential lines, then log them."""
-        if not file_ids:
-            return
-        batch = fingerprint(sorted(file_ids))
-        manifest = self.wanted_files().where(F.col("file_id").isin(*file_ids))
-        files = manifest.select("file_id", "dataset", header_names("header").alias("header_names"))
-        lines = filter_residential(lines_of_files(self.tables.export_lines(), files))
-        self.store.write(LINES, batch, lines, partition_by=("file_id",))
+        """Wanted-month export files that aren't applied as they are now, with the digest of entry and lines."""
+        files = self.wanted_files()
+        entry = F.xxhash64(*[c for c in files.columns if c != "file_name"])
+        digest = F.concat_ws(":", entry, F.coalesce("line_count", F.lit(0)), "line_hash")
+        present = files.join(line_digests(self._lines(files)), "file_id", "left").select(files.columns + [digest.alias("digest")])
+        return present.join(self.applied().select("file_id", "digest"), ["file_id", "digest"], "left_anti").select(present.columns)
+
+    def apply(self, file_ids: list[int] | None = None) -> int:
+        """Apply the pending export files (only those of ``file_ids``, if given): store their
+        residential lines, all in one pass, then log them. Returns how many there were."""
+        pending = self.pending()
+        files = materialize(pending if file_ids is None else pending.where(F.col("file_id").isin(*file_ids)))
+        count, marks = files.agg(F.count("*"), F.sum(F.xxhash64("file_id", "digest").cast("decimal(28,0)"))).first()
+        if not count:
+            return 0
+        position = self.store.commits(LOG).count()
+        batch = fingerprint(position, count, marks)
+        self.store.write(LINES, batch, lambda: self._lines(files), partition_by=("file_id",))
         attempt = self.store.committed(LINES, batch).path.rsplit("attempt=", 1)[1]
-        self.store.write(LOG, batch, manifest.select(
-            "file_id", "board", "dataset", "period", "variant", "staged_at", F.lit(attempt).alias("attempt")
+        self.store.write(LOG, batch, files.select(
+            "file_id", "board", "dataset", "period", "variant", "staged_at", "digest", F.lit(attempt).alias("attempt"),
+            F.lit(position).cast("long").alias("position"),
         ))
+        return count
 
     def apply_pending(self) -> int:
-        """Apply every pending file, all in one pass over the lines; returns the files applied."""
-        ids = [r.file_id for r in self.pending().select("file_id").collect()]
-        self.apply(ids)
-        return len(ids)
+        """Apply every pending file; returns the files applied. The lines are only looked at if
+        the input files have changed since the last time."""
+        tables = self.tables
+        version = input_fingerprint(self.spark, tables.export_files(), tables.listing_lines(), tables.sold_lines())
+        followed = self.store.latest(FOLLOWED)
+        if followed is not None and followed.first().version == version:
+            return 0
+        count = self.apply()
+        mark = fingerprint(version, self.store.commits(FOLLOWED).count())
+        self.store.write(FOLLOWED, mark, self.spark.createDataFrame([(version,)], "version string"))
+        return count
 
     def current(self, last_file: int | None = None) -> DataFrame:
         """The lines of the file serving each board, dataset and month: now, or as the
         table stood once the applied file ``last_file`` and all staged before it had arrived."""
-        log = self.applied()
+        log = self.applied().join(self.wanted_files().select("file_id"), "file_id", "left_semi")
         if last_file is not None:
             staged_at = log.where(F.col("file_id") == last_file).first().staged_at
             log = log.where((F.col("staged_at") < F.lit(staged_at))

@@ -17,11 +17,18 @@ dataset and month among the arrived files: a filled re-export that arrives
 replaces (retracts) its plain twin's contribution, and late lines simply add to
 their own month. The stream's checkpoint holds the source offsets, so a restart
 neither loses nor repeats a line.
+
+A stream never looks again at source files that it has read. Each batch therefore
+records a digest of every export file's lines. Once the stream has caught up, the
+sums of these digests are compared with the lines that the sources hold now; export
+files that were rewritten are processed again, and their earlier partials no longer
+count.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,10 +36,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casametrics import presets
 from casametrics.operators import cleaning, rates, summary
-from casametrics.operators.combine import filter_residential, for_every_dataset, lines_of_files
+from casametrics.operators.combine import filter_residential, for_every_dataset, line_digests, lines_of_files
 from casametrics.operators.files import header_names
 from casametrics.plans.store import TableStore, fingerprint, input_fingerprint
-from casametrics.session import shared_dir
+from casametrics.session import materialize, shared_dir
 from casametrics.sources.tables import EXPORT_SCHEMA, MarketTables, null_missing_values, weekly_rate_series
 
 ARRIVALS = "arrivals"
@@ -41,7 +48,9 @@ FLAG_PARTIALS = "flag_partials"
 ENRICHED_LINES = "enriched_lines"
 SUMMARY = "market_summary"
 
-ARRIVALS_SCHEMA = "file_id bigint"
+ARRIVALS_SCHEMA = "file_id bigint, line_count bigint, line_hash decimal(38,0), version string, replaces boolean"
+# Versions of the source files whose lines are known to be those that were processed.
+FOLLOWED = "followed_inputs"
 
 
 def export_line_stream(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,6 +67,13 @@ def export_line_stream(spark: SparkSession, sources: dict[str, str], max_files_p
     return null_missing_values(lines)
 
 
+def export_lines(spark: SparkSession, sources: dict[str, str]) -> DataFrame:
+    """The lines that the sources of ``export_line_stream`` hold now."""
+    frames = [spark.read.schema(EXPORT_SCHEMA).parquet(path).select(F.lit(dataset).alias("dataset"), "*")
+              for dataset, path in sources.items()]
+    return null_missing_values(reduce(DataFrame.unionByName, frames))
+
+
 @dataclass
 class StreamingMarket:
     """Streaming state of one set of export-line sources, kept in ``output_dir``."""
@@ -93,38 +109,75 @@ class StreamingMarket:
         if SUMMARY in self.keep:
             self.store.write(SUMMARY, version, self.market_summary)
 
-    def _store_batch(self, batch: DataFrame, version: str) -> None:
+    def _store_batch(self, batch: DataFrame, version: str, rewritten: DataFrame | None = None) -> None:
+        """Store the partials of ``batch``; for ``rewritten`` files they replace all earlier ones."""
         files = self.wanted_files().select("file_id", "dataset", header_names("header").alias("header_names"))
         # The batch feeds several outputs; keep it for their duration (a lost
         # block is re-read from the same source files).
         lines = batch.persist()
         try:
-            self._store_outputs(lines, files, version)
+            self._store_outputs(lines_of_files(lines, files), version, rewritten)
         finally:
             lines.unpersist()
 
-    def _store_outputs(self, lines: DataFrame, files: DataFrame, version: str) -> None:
-        cleaned = cleaning.clean_exports(filter_residential(lines_of_files(lines, files)))
+    def _store_outputs(self, lines: DataFrame, version: str, rewritten: DataFrame | None) -> None:
+        def write(table: str, rows: DataFrame) -> None:
+            self.store.write(table, version, rows.withColumn("version", F.lit(version)))
+
+        homes = filter_residential(lines)
+        cleaned = cleaning.clean_exports(homes)
         listing = cleaned.where(F.col("dataset") == presets.LISTING)
         sold = cleaned.where(F.col("dataset") == presets.SOLD)
         if MARKET_PARTIALS in self.keep:
             rows = summary.market_rows(listing, sold, carry=("file_id",))
-            self.store.write(MARKET_PARTIALS, version, summary.market_partials(rows, carry=("file_id",)))
+            write(MARKET_PARTIALS, summary.market_partials(rows, carry=("file_id",)))
         if FLAG_PARTIALS in self.keep:
             wide = cleaned.groupBy("file_id", "dataset").agg(
                 *[F.count_if(F.col(f)).alias(f) for f in presets.QUALITY_FLAGS]
             )
-            long = wide.unpivot(["file_id", "dataset"], list(presets.QUALITY_FLAGS), "flag", "flagged_count")
-            self.store.write(FLAG_PARTIALS, version, long)
+            write(FLAG_PARTIALS, wide.unpivot(["file_id", "dataset"], list(presets.QUALITY_FLAGS), "flag", "flagged_count"))
         if ENRICHED_LINES in self.keep:
             monthly = rates.monthly_average_rate(weekly_rate_series(self.tables.mortgage_rates()))
-            enriched = rates.join_monthly_rates(filter_residential(lines_of_files(lines, files)), monthly)
-            self.store.write(
-                ENRICHED_LINES, version,
-                enriched.select("dataset", "ListingKey", "file_id", "year_month", "rate_30yr_fixed"),
-            )
+            enriched = rates.join_monthly_rates(homes, monthly)
+            write(ENRICHED_LINES, enriched.select("dataset", "ListingKey", "file_id", "year_month", "rate_30yr_fixed"))
         # Arrival is recorded last: it is the batch's commit.
-        self.store.write(ARRIVALS, version, lines.select("file_id").distinct())
+        arrived = line_digests(lines)
+        if rewritten is not None:
+            arrived = rewritten.select("file_id").join(arrived, "file_id", "left").fillna({"line_count": 0, "line_hash": 0})
+        arrived = arrived.select("file_id", "line_count", "line_hash", F.lit(version).alias("version"), F.lit(rewritten is not None).alias("replaces"))
+        self.store.write(ARRIVALS, version, arrived)
+
+    # ---- rewritten sources -------------------------------------------------------
+
+    def follow_rewritten_files(self, sources: dict[str, str]) -> None:
+        """Process again every export file whose lines in ``sources`` aren't those that have arrived."""
+        lines = export_lines(self.spark, sources)
+        inputs = input_fingerprint(self.spark, lines, self.tables.export_files())
+        followed = self.store.latest(FOLLOWED)
+        if followed is not None and followed.first().inputs == inputs:
+            return
+        files = self.wanted_files().select("file_id", "dataset", header_names("header").alias("header_names"))
+        now = line_digests(lines_of_files(lines, files))
+        arrived = self._since_rewritten(self._committed(ARRIVALS, ARRIVALS_SCHEMA))
+        if arrived is not None:
+            seen = arrived.groupBy("file_id").agg(F.sum("line_count").alias("seen_count"), F.sum("line_hash").alias("seen_hash"))
+            same = ("coalesce(line_count, 0) = coalesce(seen_count, 0) "
+                    "AND coalesce(line_hash, 0) = coalesce(seen_hash, 0)")
+            rewritten = materialize(now.join(seen, "file_id", "full").where(f"NOT ({same})").select("file_id"))
+            if not rewritten.isEmpty():
+                # Later than every batch so far, and earlier than the stream's next one.
+                latest = max(r.version for r in self.store.commits(ARRIVALS).select("version").distinct().collect())
+                self._store_batch(lines.join(rewritten, "file_id", "left_semi"), f"{latest}r{inputs}", rewritten)
+        mark = fingerprint(inputs, self.store.commits(FOLLOWED).count())
+        self.store.write(FOLLOWED, mark, self.spark.createDataFrame([(inputs,)], "inputs string"))
+
+    def _since_rewritten(self, stored: DataFrame | None) -> DataFrame | None:
+        """Rows stored for each export file since its lines were last replaced."""
+        if stored is None:
+            return None
+        arrivals = self._committed(ARRIVALS, ARRIVALS_SCHEMA)
+        since = arrivals.where("replaces").groupBy("file_id").agg(F.max("version").alias("since"))
+        return stored.join(since, "file_id", "left").where("since IS NULL OR version >= since").drop("since")
 
     # ---- current results ---------------------------------------------------------
 
@@ -157,7 +210,7 @@ class StreamingMarket:
         return present.select("file_id", F.row_number().over(rank).alias("pos")).where("pos = 1").select("file_id")
 
     def _serving(self, table: str) -> DataFrame | None:
-        stored = self._committed(table)
+        stored = self._since_rewritten(self._committed(table))
         if stored is None:
             return None
         return stored.join(self.serving_files(), "file_id", "left_semi")
@@ -238,10 +291,15 @@ def table_sources(data_dir: str, datasets=presets.DATASETS) -> dict[str, str]:
 def run_to_completion(spark: SparkSession, data_dir: str, sources: dict[str, str], keep: tuple,
                       output_dir: str | None = None, max_files_per_trigger: int | None = None) -> StreamingMarket:
     """Process every line available in ``sources`` (resuming from the checkpoint) and return the state."""
-    root = output_dir or f"{shared_dir(spark)}/casametrics-streaming/{fingerprint(data_dir, sorted(sources.items()), keep)}"
-    market = StreamingMarket(spark, MarketTables(spark, data_dir), f"{root}/state", keep)
+    tables = MarketTables(spark, data_dir)
+    # The rates are static for a stream: other rates need a state of their own.
+    static = input_fingerprint(spark, tables.mortgage_rates()) if ENRICHED_LINES in keep else None
+    root = output_dir or (f"{shared_dir(spark)}/casametrics-streaming/"
+                          f"{fingerprint(data_dir, sorted(sources.items()), keep, static)}")
+    market = StreamingMarket(spark, tables, f"{root}/state", keep)
     query = market.start(sources, f"{root}/checkpoint", max_files_per_trigger)
     query.awaitTermination()
+    market.follow_rewritten_files(sources)
     market.all_arrived = True
     return market
 

@@ -8,7 +8,7 @@ partial aggregates combine map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -133,63 +133,112 @@ def clean_exports(combined: DataFrame) -> DataFrame:
 # ---- audit reports -------------------------------------------------------------
 
 
-def _per_dataset_counts(df: DataFrame, counts: dict[str, Column], name_col: str, value_col: str) -> DataFrame:
-    """One aggregation by dataset of several counts, returned long: one row per count."""
-    if not counts:
+# Names of the four reports.
+MISMATCHES, FILLS, PARSE_FAILURES, FLAGS = "repeated_column_mismatches", "fill_counts", "date_parse_failures", "flag_counts"
+_REPORT_COLUMNS = {
+    MISMATCHES: ("column_name", "mismatch_count"),
+    FILLS: ("column_name", "filled_count"),
+    PARSE_FAILURES: ("column_name", "failed_count"),
+    FLAGS: ("flag", "flagged_count"),
+}
+
+
+def _mismatches(combined: DataFrame, suffix: str = presets.REPEATED_SUFFIX) -> dict[str, Column]:
+    types = {f.name: f.dataType for f in combined.schema.fields}
+
+    def differs(copy: str, original: str) -> Column:
+        a, b = _q(original), _q(copy)
+        if types[copy] != types[original]:
+            a, b = a.cast(StringType()), b.cast(StringType())
+        return a.isNotNull() & b.isNotNull() & (a != b)
+
+    pairs = [(c, c[: -len(suffix)]) for c in repeated_columns(combined, suffix)]
+    return {c: differs(c, o) for c, o in pairs if o in combined.columns}
+
+
+def _fills(combined: DataFrame, defaults=None) -> dict[str, Column]:
+    defaults = presets.FILL_DEFAULTS if defaults is None else defaults
+    return {c: _q(c).isNull() for c in defaults if c in combined.columns}
+
+
+def _parse_failures(combined: DataFrame, date_columns=presets.DATE_COLUMNS) -> dict[str, Column]:
+    return {c: _q(c).isNotNull() & parse_date_text(c).isNull() for c in date_columns if c in combined.columns}
+
+
+def _flags(cleaned: DataFrame, flags=presets.QUALITY_FLAGS) -> dict[str, Column]:
+    return {f: _q(f) for f in flags if f in cleaned.columns}
+
+
+def _report(name: str, df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """One aggregation by dataset that counts each condition, returned long: one row per count."""
+    name_col, value_col = _REPORT_COLUMNS[name]
+    if not conditions:
         return df.sparkSession.createDataFrame([], f"dataset string, {name_col} string, {value_col} bigint")
-    aliases = {f"c{i}": name for i, name in enumerate(counts)}
-    wide = df.groupBy("dataset").agg(*[c.alias(a) for a, c in zip(aliases, counts.values())])
+    aliases = {f"c{i}": key for i, key in enumerate(conditions)}
+    wide = df.groupBy("dataset").agg(*[F.count_if(c).alias(a) for a, c in zip(aliases, conditions.values())])
     long = for_every_dataset(wide, *aliases).unpivot("dataset", list(aliases), "__slot", value_col)
     mapping = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
     return long.select("dataset", mapping[F.col("__slot")].alias(name_col), value_col)
 
 
+def _with_originals(mismatches: DataFrame, suffix: str = presets.REPEATED_SUFFIX) -> DataFrame:
+    original = F.expr(f"left(column_name, length(column_name) - {len(suffix)})")
+    return mismatches.select("dataset", "column_name", original.alias("original_column"), "mismatch_count")
+
+
 def repeated_column_mismatches(combined: DataFrame, suffix: str = presets.REPEATED_SUFFIX) -> DataFrame:
     """Per dataset and repeated column: rows where both copies are filled and differ.
 
     Text compares exactly (``2775`` and ``2775.0`` differ); numbers by value.
     """
-    pairs = [(c, c[: -len(suffix)]) for c in repeated_columns(combined, suffix)]
-    pairs = [(c, o) for c, o in pairs if o in combined.columns]
-    types = {f.name: f.dataType for f in combined.schema.fields}
-
-    def differs(copy: str, original: str) -> Column:
-        a, b = _q(original), _q(copy)
-        if types[copy] != types[original]:
-            a, b = a.cast(StringType()), b.cast(StringType())
-        return F.count_if(a.isNotNull() & b.isNotNull() & (a != b))
-
-    counts = _per_dataset_counts(
-        combined, {c: differs(c, o) for c, o in pairs}, "column_name", "mismatch_count"
-    )
-    originals = F.create_map(*[F.lit(x) for pair in pairs for x in pair]) if pairs else F.lit(None)
-    return counts.select(
-        "dataset", "column_name",
-        (originals[F.col("column_name")] if pairs else F.lit(None).cast("string")).alias("original_column"),
-        "mismatch_count",
-    )
+    return _with_originals(_report(MISMATCHES, combined, _mismatches(combined, suffix)), suffix)
 
 
 def fill_counts(combined: DataFrame, defaults=None) -> DataFrame:
     """Per dataset and default column: the nulls that filling replaces."""
-    defaults = presets.FILL_DEFAULTS if defaults is None else defaults
-    counts = {c: F.count_if(_q(c).isNull()) for c in defaults if c in combined.columns}
-    return _per_dataset_counts(combined, counts, "column_name", "filled_count")
+    return _report(FILLS, combined, _fills(combined, defaults))
 
 
 def date_parse_failures(combined: DataFrame, date_columns=presets.DATE_COLUMNS) -> DataFrame:
     """Per dataset and date column: values present as text that do not parse."""
-    counts = {
-        c: F.count_if(_q(c).isNotNull() & parse_date_text(c).isNull())
-        for c in date_columns if c in combined.columns
-    }
-    return _per_dataset_counts(combined, counts, "column_name", "failed_count")
+    return _report(PARSE_FAILURES, combined, _parse_failures(combined, date_columns))
 
 
 def flag_counts(cleaned: DataFrame, flags=presets.QUALITY_FLAGS) -> DataFrame:
     """Per dataset and quality flag: rows where it is true."""
-    counts = {f: F.count_if(_q(f)) for f in flags if f in cleaned.columns}
-    return _per_dataset_counts(cleaned, counts, "flag", "flagged_count")
+    return _report(FLAGS, cleaned, _flags(cleaned, flags))
+
+
+class AuditedCleaning:
+    """``clean_exports`` whose four audit reports are counted while the cleaned rows are written.
+
+    Write ``rows`` once; ``report`` then gives the counts of that write, without
+    reading the input again. Cleaning and writing are one stage without a shuffle,
+    so a task that runs again after a lost executor counts once.
+    """
+
+    def __init__(self, combined: DataFrame):
+        self.before, self.after = Observation(), Observation()
+        cleaned = clean_exports(combined)
+        self.counts = {MISMATCHES: _mismatches(combined), FILLS: _fills(combined), PARSE_FAILURES: _parse_failures(combined)}
+        watched = combined.observe(self.before, F.count("*").alias("rows"), *self._aggregates())
+        self.counts[FLAGS] = _flags(cleaned)
+        self.rows = clean_exports(watched).observe(self.after, F.count("*").alias("rows"), *self._aggregates(FLAGS))
+        self.spark = combined.sparkSession
+
+    def _aggregates(self, *reports: str) -> list[Column]:
+        return [
+            F.count_if(condition & (F.col("dataset") == dataset)).alias(f"{report}/{dataset}/{name}")
+            for report in reports or self.counts for name, condition in self.counts[report].items() for dataset in presets.DATASETS
+        ]
+
+    def report(self, name: str) -> DataFrame:
+        """The audit report ``name`` of the rows written."""
+        found = (self.after if name == FLAGS else self.before).get
+        name_col, value_col = _REPORT_COLUMNS[name]
+        rows = [(dataset, key, found[f"{name}/{dataset}/{key}"]) for key in self.counts[name] for dataset in presets.DATASETS]
+        report = self.spark.createDataFrame(rows, f"dataset string, {name_col} string, {value_col} bigint")
+        return _with_originals(report) if name == MISMATCHES else report
 
 
 # ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------

@@ -111,12 +111,18 @@ class MonthlyRefresh:
         return enriched
 
     def clean(self, combined: DataFrame) -> DataFrame:
-        """The cleaned table and its four audit reports."""
-        self._write("repeated_column_mismatches", lambda: cleaning.repeated_column_mismatches(combined))
-        self._write("fill_counts", lambda: cleaning.fill_counts(combined))
-        self._write("date_parse_failures", lambda: cleaning.date_parse_failures(combined))
-        cleaned = self._write("cleaned", lambda: cleaning.clean_exports(combined), ("dataset",))
-        self._write("flag_counts", lambda: cleaning.flag_counts(cleaned))
+        """The cleaned table and its four audit reports, which are counted while it is written."""
+        audited = cleaning.AuditedCleaning(combined) if self.stored("cleaned") is None else None
+        cleaned = self._write("cleaned", lambda: audited.rows, ("dataset",))
+        reports = {
+            cleaning.MISMATCHES: lambda: cleaning.repeated_column_mismatches(combined),
+            cleaning.FILLS: lambda: cleaning.fill_counts(combined),
+            cleaning.PARSE_FAILURES: lambda: cleaning.date_parse_failures(combined),
+            cleaning.FLAGS: lambda: cleaning.flag_counts(cleaned),
+        }
+        for name, count in reports.items():
+            # A run that stopped before a report was stored left only the cleaned table.
+            self._write(name, count if audited is None else lambda name=name: audited.report(name))
         return cleaned
 
     def districts(self) -> DataFrame:

@@ -11,7 +11,7 @@ one-polygon list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casametrics.operators.spatial import NAME_CANDIDATES
@@ -36,35 +36,44 @@ def _crs_name(name: F.Column) -> F.Column:
     )
 
 
+def _name_key(features: str) -> F.Column:
+    """The property of a collection's ``features`` that names the districts: the first of the usual
+    keys that any of them has, otherwise the first key in sorted order."""
+    keys = F.array_distinct(F.flatten(F.transform(F.expr(features), lambda f: F.coalesce(F.map_keys(f.properties), F.array().cast("array<string>")))))
+    known = F.filter(F.array(*[F.lit(x) for x in NAME_CANDIDATES]), lambda x: F.array_contains(keys, x))
+    return F.coalesce(F.get(known, F.lit(0)), F.array_min(keys))
+
+
 def read_geojson_districts(spark: SparkSession, paths, name_property: str | None = None) -> DataFrame:
     """District rows from GeoJSON feature collections (one or more files or folders).
 
-    The name comes from ``name_property`` or, when not given, from the first
-    property key among the usual name keys that the layer has (otherwise the
-    first key in sorted order); it is chosen once for the layer, not per row.
-    ``district_id`` is the feature's ``id`` when numeric, else its position.
+    The name comes from ``name_property`` or, when not given, from the first of the
+    usual name keys that the file has; it is chosen once for each file, as files of
+    different years name it differently. ``district_id`` is the feature's ``id`` when
+    numeric. Any other feature gets a negative number of its own, counted over all
+    files in the order of their names, so it is the same in every run.
     """
     docs = spark.read.schema(_SCHEMA).option("multiLine", "true").json(paths)
-    features = docs.select(
-        _crs_name(F.col("crs.properties.name")).alias("crs"),
+    docs = docs.select("*", F.col("_metadata.file_path").alias("path"))
+    # One row per file: its features are numbered after those of the files before it.
+    sizes = docs.groupBy("path").agg(F.sum(F.size("features")).alias("size"))
+    before = F.sum("size").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1))
+    numbered = sizes.select("path", F.coalesce(before, F.lit(0)).alias("before"))
+    key = F.lit(name_property) if name_property else _name_key("features")
+    features = docs.join(numbered, "path").select(
+        _crs_name(F.col("crs.properties.name")).alias("crs"), "before", key.alias("key"),
         F.posexplode("features").alias("position", "feature"),
     )
-    if name_property is None:
-        keys = [r.key for r in features.select(F.explode(F.map_keys("feature.properties")).alias("key"))
-                .distinct().collect()]
-        present = [k for k in NAME_CANDIDATES if k in keys]
-        name_property = present[0] if present else (sorted(keys)[0] if keys else None)
     geometry_type = F.col("feature.geometry.type")
     raw = F.col("feature.geometry.coordinates")
     coordinates = (
         F.when(geometry_type == "Polygon", F.array(F.from_json(raw, _POLYGON)))
         .when(geometry_type == "MultiPolygon", F.from_json(raw, _MULTIPOLYGON))
     )
-    name = F.col("feature.properties")[name_property] if name_property else F.lit(None).cast("string")
     return features.select(
-        F.coalesce(F.col("feature.id").try_cast("bigint"), F.col("position").cast("bigint")).alias("district_id"),
-        name.alias("DistrictName"),
-        F.col("feature.properties")["DistrictType"].alias("DistrictType"),
+        F.coalesce(F.col("feature.id").try_cast("bigint"), -1 - F.col("before") - F.col("position")).alias("district_id"),
+        F.try_element_at("feature.properties", F.col("key")).alias("DistrictName"),
+        F.try_element_at("feature.properties", F.lit("DistrictType")).alias("DistrictType"),
         "crs",
         coordinates.alias("coordinates"),
     ).where(F.col("coordinates").isNotNull())

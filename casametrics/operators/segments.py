@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.operators.quantiles import FIELD, approx_median, column_quantiles
+from casametrics.session import materialize
 
 
 PRESENCE = "__rows"
@@ -60,6 +61,39 @@ def segment_summary(
     return wide.select(*keys, *ordered).orderBy(*keys)
 
 
+def segment_summaries(features: DataFrame, groupings: dict[str, tuple[str, ...]], metrics=presets.SEGMENT_METRICS) -> dict[str, DataFrame]:
+    """``segment_summary`` of every one of ``groupings`` (name to group columns), from one pass over the rows.
+
+    Each row is counted once per grouping, as with grouping sets, so all their medians
+    come from a single run of the quantile operator. Its result is stored, and each
+    summary is a part of that. Absent group columns are skipped, as are groupings
+    without any.
+    """
+    groupings = {name: [k for k in keys if k in features.columns] for name, keys in groupings.items()}
+    groupings = {name: keys for name, keys in groupings.items() if keys}
+    if not groupings:
+        return {}
+    width = max(map(len, groupings.values()))
+    slots = [f"__key{i}" for i in range(width)]
+
+    def group(name: str, keys: list[str]):
+        # Text stands in for values of any type; a grouping with fewer columns leaves the last slots empty.
+        values = [F.col(f"`{k}`").cast("string") for k in keys] + [F.lit("")] * (width - len(keys))
+        return F.struct(F.lit(name).alias("__grouping"), *[v.alias(slot) for v, slot in zip(values, slots, strict=True)])
+
+    present = [m for m in metrics if m in features.columns]
+    rows = features.select(F.explode(F.array(*[group(*x) for x in groupings.items()])).alias("__group"), *present)
+    found = materialize(segment_summary(rows.select("__group.*", *present), ["__grouping", *slots], metrics))
+    types = {f.name: f.dataType for f in features.schema.fields}
+    return {
+        name: found.where(F.col("__grouping") == name).select(
+            *[F.col(slot).cast(types[k]).alias(k) for k, slot in zip(keys, slots, strict=False)],
+            *[c for c in found.columns if c not in ("__grouping", *slots)],
+        )
+        for name, keys in groupings.items()
+    }
+
+
 # ---- reference SQL (DuckDB) over the staged tables, used to test the jobs ----------
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casametrics import presets
-from casametrics.operators import cleaning, combine, features, outliers, rates, spatial
+from casametrics.operators import cleaning, combine, features, rates, spatial
 from casametrics.sources.tables import MarketTables, read_exports, weekly_rate_series
 
 
@@ -90,15 +90,3 @@ class MarketData:
     def sold_metrics(self) -> DataFrame:
         """Cleaned sales with price and timing metrics, before the district join."""
         return features.sold_metrics(self.cleaned_sold)
-
-    @cached_property
-    def features(self) -> DataFrame:
-        return spatial.join_school_districts(self.sold_metrics, self.districts)
-
-    @cached_property
-    def flagged(self) -> DataFrame:
-        return outliers.detect_outliers(self.features)
-
-    @cached_property
-    def filtered(self) -> DataFrame:
-        return outliers.filter_outliers(self.flagged)

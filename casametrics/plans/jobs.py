@@ -28,7 +28,6 @@ from casametrics.operators import (
 from casametrics.plans import publish
 from casametrics.plans.derived import MarketData
 from casametrics.plans.refresh import stages
-from casametrics.session import materialize
 
 # ---- files and combining --------------------------------------------------------
 
@@ -251,16 +250,15 @@ def engineer_sold_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.district_match_rate(MarketData(spark, data_dir).features)
+    return spatial.district_match_rate(stages(spark, data_dir).features())
 
 
 def negative_duration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.negative_duration_counts(MarketData(spark, data_dir).features)
+    return features.negative_duration_counts(stages(spark, data_dir).features())
 
 
 def _segment(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    run = stages(spark, data_dir)
-    return run.segment(label, lambda: run.data.features)
+    return stages(spark, data_dir).segment(label)
 
 
 def segment_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +275,7 @@ def segment_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_segment_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Office-pair segments for many small groups, in one aggregation of bounded memory."""
-    feature_rows = MarketData(spark, data_dir).features
+    feature_rows = stages(spark, data_dir).features()
     return segments.segment_summary(feature_rows, presets.SEGMENTS["by_office"], approximate_median=True)
 
 
@@ -285,46 +283,44 @@ def approx_segment_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.iqr_bounds(MarketData(spark, data_dir).features)
+    return outliers.iqr_bounds(stages(spark, data_dir).features())
 
 
 def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.iqr_bounds(MarketData(spark, data_dir).features, approximate=True)
+    return outliers.iqr_bounds(stages(spark, data_dir).features(), approximate=True)
+
+
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features with their outlier flags; only the columns that a report needs are read."""
+    return outliers.detect_outliers(stages(spark, data_dir).features())
 
 
 def detect_sold_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged features, as stored beside the filtered table, the removal counts and the medians."""
-    run = stages(spark, data_dir)
-    return run.detect(lambda: run.data.features)
+    return stages(spark, data_dir).detect()
 
 
 def flag_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = [outliers.FLAG_INVALID_PRICE, *[outliers.outlier_flag(f) for f in presets.OUTLIER_FIELDS],
              outliers.FLAG_ANY]
     keys = ["ListingKey", "file_id", "SchoolDistrict"]
-    narrow = MarketData(spark, data_dir).features.select(*keys, *presets.OUTLIER_FIELDS)
-    return outliers.detect_outliers(materialize(narrow)).select(*keys, *flags)
+    return _flagged(spark, data_dir).select(*keys, *flags)
 
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MarketData(spark, data_dir).filtered
-
-
-def _flagged_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlier flags and the measures behind them: the counts need no other column stored."""
-    return outliers.detect_outliers(materialize(MarketData(spark, data_dir).features.select(*presets.OUTLIER_FIELDS)))
+    return outliers.filter_outliers(_flagged(spark, data_dir))
 
 
 def outlier_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.outlier_flag_counts(_flagged_measures(spark, data_dir))
+    return outliers.outlier_flag_counts(_flagged(spark, data_dir))
 
 
 def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.outlier_removal_counts(_flagged_measures(spark, data_dir))
+    return outliers.outlier_removal_counts(_flagged(spark, data_dir))
 
 
 def median_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.median_before_after(_flagged_measures(spark, data_dir))
+    return outliers.median_before_after(_flagged(spark, data_dir))
 
 
 # ---- market summaries -----------------------------------------------------------
@@ -368,13 +364,13 @@ def market_summary_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.district_market_summary(MarketData(spark, data_dir).filtered)
+    return summary.district_market_summary(filter_outliers(spark, data_dir))
 
 
 def district_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price per square foot per school district and property subtype, after outlier removal."""
     return segments.segment_summary(
-        MarketData(spark, data_dir).filtered, ["SchoolDistrict", "PropertySubType"], ["PricePerSqFt"])
+        filter_outliers(spark, data_dir), ["SchoolDistrict", "PropertySubType"], ["PricePerSqFt"])
 
 
 # ---- listings, offices and values ------------------------------------------------

@@ -129,24 +129,29 @@ class MonthlyRefresh:
         """District polygons in degrees."""
         return self._write("district_boundaries", lambda: self.data.districts)
 
+    def features(self, cleaned_sold: DataFrame | None = None) -> DataFrame:
+        """Sold features with districts; every report on them reads this stored table."""
+        sold = self.data.cleaned_sold if cleaned_sold is None else cleaned_sold
+        return self._write("features", lambda: spatial.join_school_districts(features.sold_metrics(sold), self.districts()))
+
     def engineer(self, cleaned_sold: DataFrame) -> DataFrame:
         """Sold features with districts; the match rate and the three segment summaries."""
-        rows = self._write("features", lambda: spatial.join_school_districts(
-            features.sold_metrics(cleaned_sold), self.districts()))
+        rows = self.features(cleaned_sold)
         self._write("district_match_rate", lambda: spatial.district_match_rate(rows))
-        for label in presets.SEGMENTS:
-            self.segment(label, lambda: rows)
+        missing = {label: keys for label, keys in presets.SEGMENTS.items() if self.stored(f"segment_{label}") is None}
+        for label, summaries in segments.segment_summaries(rows, missing).items():
+            self._write(f"segment_{label}", summaries)
         return rows
 
-    def segment(self, label: str, feature_rows) -> DataFrame:
-        """One segment summary of the rows that ``feature_rows()`` derives."""
+    def segment(self, label: str) -> DataFrame:
+        """One segment summary of the features."""
         keys = presets.SEGMENTS[label]
-        stored = self._write(f"segment_{label}", lambda: segments.segment_summary(feature_rows(), keys))
+        stored = self._write(f"segment_{label}", lambda: segments.segment_summary(self.features(), keys))
         return stored.orderBy(*keys)
 
-    def detect(self, feature_rows) -> DataFrame:
+    def detect(self) -> DataFrame:
         """Features with outlier flags; the filtered table, removal counts and medians."""
-        flagged = self._write("flagged", lambda: outliers.detect_outliers(feature_rows()))
+        flagged = self._write("flagged", lambda: outliers.detect_outliers(self.features()))
         self._write("filtered", lambda: outliers.filter_outliers(flagged))
         self._write("outlier_removal_counts", lambda: outliers.outlier_removal_counts(flagged))
         self._write("median_before_after", lambda: outliers.median_before_after(flagged))
@@ -167,8 +172,8 @@ class MonthlyRefresh:
         self.profile(combined)
         enriched = self.enrich(combined)
         cleaned = self.clean(combined)
-        feature_rows = self.engineer(cleaned.where(F.col("dataset") == presets.SOLD))
-        self.detect(lambda: feature_rows)
+        self.engineer(cleaned.where(F.col("dataset") == presets.SOLD))
+        self.detect()
         self._write("stage_row_counts", lambda: (
             self.stored("union_counts")
             .unionByName(combine.row_counts_by_dataset(cleaned, "cleaned"))

@@ -28,6 +28,8 @@ from casametrics.session import materialize
 #: to ``OVERLAP_WORDS`` words is replaced, one of these seeds stays intact.
 MASKS = ((1, 1, 1, 1, 1), (1, 1, 1, 0, 1, 1), (1, 1, 0, 1, 0, 1, 1), (1, 1, 1, 1, 0, 0, 1))
 LEAST_WORDS = 7
+#: Shorter items must stand in a text word for word, so all their words form the seed.
+SHORT_MASKS = tuple((1,) * n for n in range(1, LEAST_WORDS))
 OVERLAP_WORDS = 13
 EQUAL_SHARE = 0.8
 TABLE_BITS = 24
@@ -46,7 +48,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _seeds(hashes: np.ndarray, room: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the seed of every window of a mask; ``room`` has the words from each one to its text's end."""
-    mask = MASKS[number]
+    mask = (*MASKS, *SHORT_MASKS)[number]
     whole = np.flatnonzero(room >= len(mask))
     seed = np.full(len(whole), number + 1, np.uint64)
     for k in np.flatnonzero(mask):
@@ -54,17 +56,23 @@ def _seeds(hashes: np.ndarray, room: np.ndarray, number: int) -> tuple[np.ndarra
     return whole, seed
 
 
-def _seed_rows(table: DataFrame, id_column: str, bits: np.ndarray | None = None) -> DataFrame:
-    """The seeds of every text; with ``bits``, only those that the bit table holds."""
+def _seed_rows(table: DataFrame, id_column: str, masks: list[int], bits: np.ndarray | None = None) -> DataFrame:
+    """The seeds of every text by the numbered ``masks``; with ``bits``, only those that the bit table holds.
+
+    Without ``bits`` the texts are items, of which only short ones have seeds of all their words.
+    """
     held = None if bits is None else table.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 text, position, words, hashes = _words(rows.column("text"))
-                for n in range(len(MASKS)):
+                for n in masks:
                     at_word, seed = _seeds(hashes, words - position, n)
                     keep = np.arange(len(seed))
+                    if held is None:
+                        size = words[at_word]
+                        keep = np.flatnonzero(size >= LEAST_WORDS if n < len(MASKS) else size == n - len(MASKS) + 1)
                     if held is not None:
                         for shift in (0, 32):
                             at = (seed[keep] >> np.uint64(shift)) & np.uint64((1 << TABLE_BITS) - 1)
@@ -112,18 +120,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passage in the document, and equal_words, the words found equal there. A
     passage counts if, in some stretch of ``OVERLAP_WORDS`` words (or the whole
     item, if it is shorter), at least 80 % of the words are equal, in order and at
-    the same distances. Words are runs of letters and digits; case is ignored.
-    Items of fewer than ``LEAST_WORDS`` words say too little to tell a leak from chance
-    and never match. Null texts have no words; rows with a null doc_id or item_id
+    the same distances. Items of fewer than ``LEAST_WORDS`` words, which a replaced word
+    would leave with little of their own, count where all their words stand in a row.
+    Words are runs of letters and digits; case is ignored. Null texts have no words; rows with a null doc_id or item_id
     take no part; rows that share an id count as one; other columns are ignored;
     an empty table gives no rows.
     """
     benchmark = benchmark.where("item_id is not null")
-    item_words = _word_rows(benchmark, "item_id").where(F.col("words") >= LEAST_WORDS)
+    item_words = _word_rows(benchmark, "item_id")
     item_words = materialize(item_words.select(F.col("id").alias("item_id"), F.col("position").alias("item_at"), "words", "word").distinct())
-    items = materialize(_seed_rows(benchmark, "item_id").distinct())
+    short = [r.words for r in item_words.where(F.col("words") < LEAST_WORDS).select("words").distinct().collect()]
+    masks = [*range(len(MASKS)), *(len(MASKS) + n - 1 for n in sorted(short))]
+    items = materialize(_seed_rows(benchmark, "item_id", masks).distinct())
     docs = docs.where("doc_id is not null")
-    hits = _seed_rows(docs, "doc_id", _bit_table(items)).select(F.col("id").alias("doc_id"), F.col("position").alias("doc_at"), "seed")
+    hits = _seed_rows(docs, "doc_id", masks, _bit_table(items)).select(F.col("id").alias("doc_id"), F.col("position").alias("doc_at"), "seed")
     met = hits.join(items.select(F.col("id").alias("item_id"), F.col("position").alias("item_at"), "seed"), "seed")
     proposed = materialize(met.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
 
@@ -133,7 +143,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     equal = wanted.join(doc_words, ["doc_id", "doc_at", "word"])
     aligned = equal.groupBy("doc_id", "item_id", "shift").agg(F.max("words").alias("words"), F.array_sort(F.collect_set("item_at")).alias("at"))
     aligned = aligned.withColumn("stretch", F.least("words", F.lit(OVERLAP_WORDS)))
-    aligned = aligned.withColumn("needed", F.ceil(F.col("stretch") * EQUAL_SHARE).cast("int")).where("size(at) >= needed")
+    aligned = aligned.withColumn("needed", F.expr(f"if(words < {LEAST_WORDS}, words, cast(ceil(stretch * {EQUAL_SHARE}) as int))")).where("size(at) >= needed")
     # Words that are equal by chance, far from any dense stretch, are no part of the passage.
     dense = "exists(sequence(greatest(k - needed + 1, 0), least(k, size(at) - needed)), i -> at[i + needed - 1] - at[i] < stretch)"
     passages = aligned.withColumn("at", F.expr(f"filter(at, (x, k) -> {dense})")).where("size(at) > 0")

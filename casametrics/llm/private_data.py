@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from casametrics.llm.words import text_bytes, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Learning reads at most so many documents, those whose hashed ids come first, and passages of them.
+#: How many documents learning reads, and how many passages of them, unless told otherwise.
 SAMPLE_DOCUMENTS = 12_000
 SAMPLE_PASSAGES = 1_500
 EPOCHS = 12
@@ -225,9 +225,13 @@ def _with_clues(rows: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(np.diff(marks[offsets]))
 
 
-def train_private_data(docs: DataFrame) -> np.ndarray:
-    """Weights learnt from the pattern matches in at most ``SAMPLE_PASSAGES`` passages of ``docs``."""
-    chosen = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+def train_private_data(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, sample: int = SAMPLE_PASSAGES) -> np.ndarray:
+    """Weights learnt from the pattern matches in ``docs``, which serve as labels.
+
+    At most ``documents`` texts are read, those whose hashed ids come first, and at
+    most ``sample`` of their passages are learnt from.
+    """
+    chosen = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,7 +245,7 @@ def train_private_data(docs: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["part"])
 
     parts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(extract, "part string")
-    parts = parts.distinct().orderBy(F.xxhash64("part"), "part").limit(SAMPLE_PASSAGES).toArrow().column("part").to_pylist()
+    parts = parts.distinct().orderBy(F.xxhash64("part"), "part").limit(sample).toArrow().column("part").to_pylist()
     examples = []
     for part in parts:
         true = {(a, b): kind for a, kind, b in pattern_spans(part)}

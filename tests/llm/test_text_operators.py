@@ -144,6 +144,14 @@ def test_leaks_survive_substitutions_wherever_they_stand(spark):
     assert {(r.doc_id, r.item_id) for r in found} == leaked
 
 
+def test_short_items_leak_where_all_their_words_stand_in_a_row(spark):
+    texts = ["say Hello, world again", "hello brave world", "hello world", "one two three four five six", "one two three four five other six", "answer: 42", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "hello world"), (2, "one two three four five six"), (3, "42"), (4, "nowhere to be found"), (5, "")]
+    found = decontamination.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.doc_start, r.equal_words) for r in found} == {(0, 1, 1, 2), (2, 1, 0, 2), (3, 2, 0, 6), (5, 3, 1, 1)}
+
+
 def test_language_model_counts_and_probabilities(docs):
     rows = {r.doc_id: r for r in language_model.score_documents(docs, "doc_id % 3 <> 0").collect()}
     texts = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in docs.collect()}
@@ -220,6 +228,24 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == scores
 
 
+def test_repeated_rows_count_once_and_most_candidates_stay_unscored(spark):
+    source, scored = np.random.default_rng(6), []
+    vectors = source.integers(-30, 30, (20, 32))[np.arange(1000) % 20] + source.integers(-6, 6, (1000, 32))
+    ids = np.arange(1000)
+    pivots = search.choose_pivots(vectors.astype(float))
+    places = search._places(vectors.astype(float), *pivots)
+    block = {"ids": ids.tobytes(), "vectors": vectors.astype(float).tobytes(), "places": places.tobytes()}
+    first = {"ids": ids[:50].tobytes(), "vectors": vectors[:50].astype(float).tobytes(), "places": places[:50].tobytes(), "least": np.full(50, -np.inf).tobytes()}
+    for query_id, found, scores, count in search._search_block(first, block, 5):
+        expected = sorted((-int(v @ vectors[query_id]), k) for k, v in enumerate(vectors) if k != query_id)[:5]
+        assert [(-s, k) for k, s in zip(found, scores, strict=True)] == expected
+        scored.append(count)
+    assert np.mean(scored) < 300
+    rows = [(k % 7, [k % 7, 1]) for k in range(21)]
+    found = search.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), "vec_id = 3", k=3).collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 6, 19), (2, 5, 16), (3, 4, 13)]
+
+
 def test_private_data_keeps_pattern_matches(spark):
     # All made up for the test.
     text = "mail a.b@example.com, call +1 (555) 010-0199, ip 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111 é"

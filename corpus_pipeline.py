@@ -1,20 +1,22 @@
 """Turns raw documents into packed training sequences, one stored stage after another.
 
-Every stage reads what the one before it wrote, so a lost executor or a restart
-costs one stage at most. ``documents``, ``labels`` and ``benchmark`` are the
+Every stage reads what the one before it wrote, so a lost executor costs no more
+than its tasks. A run that was stopped goes on after the last stage that was
+written whole, as long as the input tables are the same. ``documents``, ``labels`` and ``benchmark`` are the
 staged tables of ``sf_dir``.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casametrics.llm import decontamination, lines, packing, simhash, toxicity
 from casametrics.llm.jobs import TOKENIZER
+from casametrics.plans.store import TableStore, input_fingerprint
 from casametrics.session import shared_dir
 
 
@@ -53,11 +55,16 @@ STAGES = [
 ]
 
 
+# Part of every stored stage's version; raise it when a stage decides differently.
+STAGE_LOGIC = 1
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each is stored in the shared folder."""
-    folder = f"{shared_dir(spark)}/casametrics-corpus/{uuid.uuid4().hex}"
+    """Apply all stages to the documents of ``sf_dir``; each is stored in the shared folder and reused from there."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    others = [spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("labels", "benchmark")]
+    version = input_fingerprint(spark, docs, *others, extra=("corpus", STAGE_LOGIC))
+    store = TableStore(spark, f"{shared_dir(spark)}/casametrics-corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = store.write(name, version, partial(stage, spark, docs, sf_dir))
     return docs

@@ -1,13 +1,17 @@
 """The corpus pipeline: a stopped run goes on where it was, and every stage keeps clean documents."""
 
 import os
+import tempfile
 
 import corpus_pipeline
+import pyarrow.parquet as pq
 import pytest
 
 
 def test_a_stopped_run_repeats_no_finished_stage(spark, data_root, monkeypatch):
-    data_dir, calls = os.path.join(data_root, "sf0.001"), []
+    data_dir, calls = tempfile.mkdtemp(prefix="run-"), []
+    for name in ("documents", "labels", "benchmark"):  # tables of its own, for which nothing is stored yet
+        pq.write_table(pq.read_table(os.path.join(data_root, "sf0.001", f"{name}.parquet")), f"{data_dir}/{name}.parquet")
 
     def counted(name, stage, stop=False):
         def run(*args):

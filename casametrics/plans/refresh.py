@@ -40,7 +40,7 @@ from casametrics.session import shared_dir
 SUMMARY_KEYS = [*presets.SUMMARY_KEYS, presets.MONTH_LABEL]
 
 # Part of every version name; raise it when a stage's stored rows change.
-STAGE_LOGIC = 1
+STAGE_LOGIC = 2
 
 _EXPORTS = ("export_files", "listing_lines", "sold_lines")
 # Inputs of the tables that do not depend on the export tables alone.

@@ -34,7 +34,7 @@ from casametrics.session import materialize
 CHUNK_BYTES = 1 << 20
 #: A task goes on in a new archive once one has so many bytes.
 ARCHIVE_BYTES = 1 << 30
-#: A payload on more than this share of the repeated pages is found by a broadcast of at most so many payloads.
+#: Payloads on more than one in so many of the repeated pages are broadcast; there can't be more than this number of them.
 FREQUENT_SHARE = 1000
 #: Rows are passed on once their payloads have so many bytes, or there are so many rows.
 BATCH_BYTES, BATCH_ROWS = 4 << 20, 4096

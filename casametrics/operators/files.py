@@ -6,7 +6,7 @@ so their cost grows with the number of files, not with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casametrics import presets
@@ -22,13 +22,17 @@ def wanted_periods(first_period: str, last_period: str) -> F.Column:
     return F.transform(months, lambda m: F.date_format(m, "yyyyMM"))
 
 
-def _picks(export_files: DataFrame, first_period: str, last_period: str, datasets) -> DataFrame:
-    """One row per board, dataset and wanted period that has a file: the winning file as ``pick``."""
-    candidates = export_files.where(
+def _candidates(export_files: DataFrame, first_period: str, last_period: str, datasets) -> DataFrame:
+    return export_files.where(
         F.col("variant").isin(presets.FILLED, presets.PLAIN)
         & F.col("dataset").isin(*datasets)
         & F.col("period").between(first_period, last_period)
     )
+
+
+def _picks(export_files: DataFrame, first_period: str, last_period: str, datasets) -> DataFrame:
+    """One row per board, dataset and wanted period that has a file: the winning file as ``pick``."""
+    candidates = _candidates(export_files, first_period, last_period, datasets)
     rank = F.struct(
         (F.col("variant") == presets.FILLED).alias("is_filled"),
         F.col("staged_at"),
@@ -92,6 +96,23 @@ def chosen_files(
     )
 
 
+def file_spells(
+    export_files: DataFrame,
+    first_period: str = presets.FIRST_PERIOD,
+    last_period: str = presets.LAST_PERIOD,
+) -> DataFrame:
+    """Every file that was the chosen one for a time: from ``staged_at`` until ``replaced_at``, null for the present ones.
+
+    A file is replaced when the first one that ``select_monthly_files`` prefers to it arrives.
+    """
+    better_first = Window.partitionBy("board", "dataset", "period").orderBy(
+        (F.col("variant") == presets.FILLED).desc(), F.desc("staged_at"), F.desc("file_id"))
+    replaced_at = F.min("staged_at").over(better_first.rowsBetween(Window.unboundedPreceding, -1))
+    return _candidates(export_files, first_period, last_period, presets.DATASETS).withColumn("replaced_at", replaced_at).where(
+        F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("staged_at"))
+    ).select("file_id", "dataset", "staged_at", "replaced_at", header_names("header").alias("header_names"))
+
+
 def header_drift_report(export_files: DataFrame) -> DataFrame:
     """Per export file: its column count, the names other headers of the same
     dataset and board have but it lacks, and whether its shared names are in a

@@ -226,7 +226,7 @@ def district_match_rate(features: DataFrame) -> DataFrame:
 # A brute-force even-odd test of every sale against every polygon edge whose
 # latitude span covers the sale: independent of the grid used by the job.
 
-_DISTRICTS_CTE = """
+DISTRICTS_CTE = """
 districts AS (
   SELECT district_id, DistrictName AS SchoolDistrict, DistrictType,
     CASE WHEN crs IS NULL OR crs IN ('EPSG:4326', 'OGC:CRS84') THEN coordinates
@@ -237,7 +237,7 @@ districts AS (
     END AS coordinates
   FROM school_districts)"""
 
-_CONTAINMENT_CTES = """
+CONTAINMENT_CTES = """
 district_parts AS (
   SELECT district_id, SchoolDistrict, unnest(coordinates) AS rings,
          generate_subscripts(coordinates, 1) AS part_id
@@ -266,10 +266,10 @@ inside AS (SELECT DISTINCT rid, district_id, SchoolDistrict FROM part_hits
 def _features_ctes() -> str:
     from casametrics.operators.features import SOLD_METRICS_CTES
 
-    return f"""{SOLD_METRICS_CTES},{_DISTRICTS_CTE},
+    return f"""{SOLD_METRICS_CTES},{DISTRICTS_CTE},
 sold_rows AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM sold_metrics),
 points AS (SELECT rid, Latitude, Longitude FROM sold_rows WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL),
-{_CONTAINMENT_CTES},
+{CONTAINMENT_CTES},
 located AS (SELECT s.*, i.district_id, i.SchoolDistrict FROM sold_rows s LEFT JOIN inside i ON s.rid = i.rid),
 features AS (SELECT * EXCLUDE (rid, district_id) FROM located)"""
 
@@ -277,7 +277,7 @@ features AS (SELECT * EXCLUDE (rid, district_id) FROM located)"""
 # Sold-metric CTEs, the normalised ``districts``, the containment CTEs, ``located`` and ``features``.
 FEATURES_CTES = _features_ctes()
 
-STAGE_DISTRICT_BOUNDARIES_SQL = f"WITH {_DISTRICTS_CTE}\nSELECT district_id, SchoolDistrict, DistrictType, coordinates FROM districts"
+STAGE_DISTRICT_BOUNDARIES_SQL = f"WITH {DISTRICTS_CTE}\nSELECT district_id, SchoolDistrict, DistrictType, coordinates FROM districts"
 ENGINEER_SOLD_FEATURES_SQL = f"WITH {FEATURES_CTES}\nSELECT * FROM features"
 JOIN_SCHOOL_DISTRICTS_SQL = f"""WITH {FEATURES_CTES}
 SELECT ListingKey, file_id, district_id, SchoolDistrict FROM located"""

@@ -20,13 +20,20 @@ from casametrics.operators.quantiles import exact_quantiles
 EARTH_RADIUS_KM = 6371.0
 
 
-def _distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
     """Great-circle distance in km (haversine)."""
     lat1, lng1, lat2, lng2 = (F.radians(c) for c in (lat1, lng1, lat2, lng2))
     h = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lng2 - lng1) / 2), 2)
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
+def cell_sides(radius_km: float) -> tuple[float, float]:
+    """Degrees of latitude and longitude just above the radius anywhere in the state."""
+    lat_side = math.degrees(radius_km / EARTH_RADIUS_KM) * 1.001
+    # A degree of longitude is shortest in the north.
+    return lat_side, lat_side / math.cos(math.radians(presets.LAT_RANGE[1] + lat_side))
+
+
 def comparable_sales(current: DataFrame, radius_km: float = 5.0, days: int = 365, size_share: int = 5) -> DataFrame:
     """Comparable sales of each active listing and the value that their prices suggest.
 
@@ -34,10 +41,7 @@ def comparable_sales(current: DataFrame, radius_km: float = 5.0, days: int = 365
     at most one ``size_share``-th of the subject's, it closed within ``days`` before
     the subject was listed, and it lies within ``radius_km``.
     """
-    # Cell sides just above the radius; a degree of longitude is shortest in the north.
-    lat_side = math.degrees(radius_km / EARTH_RADIUS_KM) * 1.001
-    lng_side = lat_side / math.cos(math.radians(presets.LAT_RANGE[1] + lat_side))
-
+    lat_side, lng_side = cell_sides(radius_km)
     homes = current.where(~F.col("out_of_ca_bounds_flag") & (F.col("LivingArea") > 0))
     subjects = homes.where((F.col("dataset") == presets.LISTING) & (F.col("MlsStatus") == "Active")).select(
         "ListingKey", "PropertySubType", F.col("LivingArea").alias("area"), F.col("Latitude").alias("lat"),
@@ -63,7 +67,7 @@ def comparable_sales(current: DataFrame, radius_km: float = 5.0, days: int = 365
         (size_share * F.abs(F.col("sale_area") - F.col("area")) <= F.col("area"))
         & (F.col("closed") < F.col("listed"))
         & (F.timestamp_diff("MICROSECOND", F.col("closed"), F.col("listed")) <= days * 86_400_000_000)
-        & (_distance_km(F.col("lat"), F.col("lng"), F.col("sale_lat"), F.col("sale_lng")) <= radius_km)
+        & (distance_km(F.col("lat"), F.col("lng"), F.col("sale_lat"), F.col("sale_lng")) <= radius_km)
     )
     medians = exact_quantiles(matches, ["ListingKey"], "price_per_sqft", [0.5], count_name="comparable_count",
                               output_names=["median_price_per_sqft"])

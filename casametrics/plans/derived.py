@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.operators import cleaning, combine, features, rates, spatial
+from casametrics.operators.files import chosen_files, file_spells
 from casametrics.sources.tables import MarketTables, read_exports, weekly_rate_series
 
 
@@ -40,9 +41,8 @@ class MarketData:
             self.export_lines, self.tables.export_files(), self.first_period, self.last_period
         )
 
-    @cached_property
-    def combined(self) -> DataFrame:
-        """Residential lines of the chosen files.
+    def residential_lines(self, files: DataFrame) -> DataFrame:
+        """Residential lines of the given files, aligned by header name.
 
         The raw property type equal to ``Residential`` is necessary for the
         cleaned, header-aligned one to be, so that comparison is also applied to
@@ -52,8 +52,17 @@ class MarketData:
         raw = read_exports(
             combine.filter_residential(t.listing_lines()), combine.filter_residential(t.sold_lines())
         )
-        chosen = combine.lines_of_chosen_files(raw, t.export_files(), self.first_period, self.last_period)
-        return combine.filter_residential(chosen)
+        return combine.filter_residential(combine.lines_of_files(raw, files))
+
+    @cached_property
+    def combined(self) -> DataFrame:
+        """Residential lines of the chosen files."""
+        return self.residential_lines(chosen_files(self.tables.export_files(), self.first_period, self.last_period))
+
+    @cached_property
+    def file_spells(self) -> DataFrame:
+        """Every file that was the chosen one for a time, and when."""
+        return file_spells(self.tables.export_files(), self.first_period, self.last_period)
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -15,8 +15,10 @@ from casametrics.operators import (
     combine,
     features,
     files,
+    history,
     listings,
     outliers,
+    prices,
     profiling,
     rates,
     segments,
@@ -408,6 +410,48 @@ def list_price_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.list_price_reductions(MarketData(spark, data_dir).cleaned_listing)
 
 
+# ---- prices and how records changed -----------------------------------------------
+
+
+def price_entry_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_entry_errors(stages(spark, data_dir).current_listings())
+
+
+def adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.adjusted_price_index(stages(spark, data_dir).current_listings())
+
+
+def area_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = stages(spark, data_dir)
+    return prices.area_price_trend(run.current_listings(), staging_checks.standard_city_names(run.data.combined))
+
+
+def district_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = stages(spark, data_dir)
+    return prices.district_price_gap(run.current_listings(), run.districts())
+
+
+def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's versions of status and prices over all export files, as stored."""
+    return stages(spark, data_dir).status_history()
+
+
+def days_to_sell_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = stages(spark, data_dir)
+    return history.days_to_sell_curve(run.current_listings(), run.data.tables.export_files())
+
+
+def missing_coordinates_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.missing_coordinates_by_status(MarketData(spark, data_dir).cleaned)
+
+
+def market_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per county as known one to six months later, over every file that was ever chosen."""
+    data = MarketData(spark, data_dir)
+    sold_spells = data.file_spells.where(data.file_spells.dataset == presets.SOLD)
+    return history.market_figure_revisions(cleaning.clean_exports(data.residential_lines(sold_spells)), sold_spells)
+
+
 # ---- staging quality -------------------------------------------------------------
 
 

@@ -25,6 +25,7 @@ from casametrics.operators import (
     combine,
     features,
     files,
+    history,
     listings,
     outliers,
     profiling,
@@ -161,6 +162,11 @@ class MonthlyRefresh:
         """The current record of every listing."""
         return self._write("current_listing_records", lambda: listings.current_listing_records(self.data.cleaned))
 
+    def status_history(self) -> DataFrame:
+        """Every version of each listing's status and prices."""
+        lines, manifest = self.data.export_lines, self.data.tables.export_files()
+        return self._write("listing_status_history", lambda: history.listing_status_history(lines, manifest))
+
     def summarise(self, cleaned: DataFrame) -> DataFrame:
         """The market summary, sorted by its keys."""
         listing, sold = (cleaned.where(F.col("dataset") == d) for d in presets.DATASETS)

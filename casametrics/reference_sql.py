@@ -14,8 +14,10 @@ from casametrics.operators import (
     combine,
     features,
     files,
+    history,
     listings,
     outliers,
+    prices,
     profiling,
     rates,
     segments,
@@ -94,6 +96,11 @@ def statements() -> dict[str, str]:
         "listing_to_sale_conversion": listings.LISTING_TO_SALE_CONVERSION_SQL,
         "mortgage_payment_trend": listings.MORTGAGE_PAYMENT_TREND_SQL,
         "comparable_sales": valuation.COMPARABLE_SALES_SQL,
+        "price_entry_errors": prices.PRICE_ENTRY_ERRORS_SQL,
+        "district_price_gap": prices.DISTRICT_PRICE_GAP_SQL,
+        "listing_status_history": history.LISTING_STATUS_HISTORY_SQL,
+        "days_to_sell_curve": history.DAYS_TO_SELL_CURVE_SQL,
+        "missing_coordinates_by_status": history.MISSING_COORDINATES_BY_STATUS_SQL,
         "monthly_refresh_end_to_end": refresh.MONTHLY_REFRESH_SQL,
         "incremental_month_merge": incremental.INCREMENTAL_MONTH_MERGE_SQL,
         "streaming_market_summary": streaming.STREAMING_MARKET_SUMMARY_SQL,

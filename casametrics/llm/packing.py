@@ -11,9 +11,7 @@ fraction of a percent at any input size, and no task ever holds more than a grou
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -86,10 +84,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Tells rows with the same doc_id apart: by their ids, and equal ones by a number. Unlike
-        # a row number, it doesn't depend on the order of the rows, so a task run again deals alike.
-        seen: Counter[tuple[int | None, int]] = Counter()
-        partition = TaskContext.get().partitionId()
+        # Tells rows with the same doc_id apart: by their texts, and equal ones, which follow each other,
+        # by a number. Unlike a row number, it doesn't depend on how the rows came, so a task run again deals alike.
+        last, repeats = None, 0
+        partition = TaskContext.get().partitionId() << 40
         for batch in batches:
             for rows in text_slices(batch, "text", limit=2 << 20):
                 ids, starts = encoder(tokenizer_file).encode(rows.column("text").fill_null("").to_pylist(), end_id)
@@ -99,11 +97,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 start = (np.arange(len(doc)) - np.repeat(np.cumsum(windows) - windows, windows)) * capacity
                 length = np.minimum(capacity, doc_tokens[doc] - start)
                 edges = np.append(starts[doc] + start, len(ids)).astype(np.int64) * 4
-                view, marks = memoryview(ids.astype("<u4")).cast("B"), []
-                for key, a, b in zip(rows.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                    same = key, crc32(view[4 * a : 4 * b])
-                    marks.append(same[1] << 31 ^ (partition << 20 ^ seen[same]) & 0x7FFFFFFF)
-                    seen[same] += 1
+                marks = []
+                for row in zip(rows.column("doc_id").to_pylist(), rows.column("text_hash").to_pylist(), strict=True):
+                    last, repeats = row, repeats + 1 if row == last else 0
+                    marks.append(row[1] ^ (partition + repeats))
                 payload = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(doc), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))]
                 )
@@ -131,4 +128,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     groups = math.ceil((rows + (size or 0) / capacity / 4) / GROUP_PIECES) or 1
     dealt = F.pmod(F.xxhash64("doc_id", "start", "mark"), F.lit(groups))
-    return docs.mapInArrow(cut, PIECES + ", mark long").withColumn("group", dealt).drop("mark").groupBy("group").applyInArrow(pack, PACKED)
+    together = docs.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("doc_id", "text_hash")
+    return together.mapInArrow(cut, PIECES + ", mark long").withColumn("group", dealt).drop("mark").groupBy("group").applyInArrow(pack, PACKED)

@@ -10,8 +10,11 @@ only adds spans where no pattern matched.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,12 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 12_000
 SAMPLE_PASSAGES = 1_500
 EPOCHS = 12
-#: Longest candidate span, in tokens, and text kept on each side of a digit or @.
+#: Longest candidate span, in tokens.
 SPAN_TOKENS = 14
-MARGIN = 24
+#: How many tokens start the spans that are scored together; bounds the memory for texts of any length.
+BLOCK_TOKENS = 256
+#: Characters before the first digit or @ of a passage to learn from.
+SAMPLE_MARGIN = 48
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -36,8 +42,14 @@ _PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-_TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
-_CLUE = re.compile(r"[0-9@]")
+_ONE_TOKEN = r"[^\W\d_]++|[0-9]++|\s++|."
+_TOKEN = re.compile(_ONE_TOKEN, re.DOTALL)
+_REACH = re.compile(f"(?:{_ONE_TOKEN}){{0,{SPAN_TOKENS - 1}}}+", re.DOTALL)
+_TWICE_REACH = re.compile(f"(?:{_ONE_TOKEN}){{0,{2 * SPAN_TOKENS - 2}}}+", re.DOTALL)
+_CLUE = re.compile(r"[0-9]+|@")
+_NO_DIGIT = re.compile(r"[^0-9]+")
+_LETTER = re.compile(r"[^\W\d_]")
+_STRANGE = re.compile(r"[^\w +().@%-]")
 
 
 def _luhn(digits: str) -> bool:
@@ -77,7 +89,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 @dataclass(frozen=True)
 class Passage:
-    """Tokens around digits or @, cut at ``edges``, and the features of each candidate span.
+    """Tokens cut at ``edges``, and the features of each candidate span.
 
     ``spans`` are (first edge, last edge); entity spans hold a digit or @ and
     start and end with neither white space nor the middle of a number.
@@ -90,8 +102,8 @@ class Passage:
 
 def _span_features(text: str, a: int, b: int, tokens: int) -> list[float]:
     span, before, after = text[a:b], text[a - 1 : a], text[b : b + 1]
-    digits = "".join(x for x in span if "0" <= x <= "9")
-    letters = sum(x.isalpha() for x in span)
+    digits = _NO_DIGIT.sub("", span)
+    letters = _LETTER.search(span)
     local, sign, domain = span.partition("@")
     parts = span.split(".")
     numbers = all(x.isascii() and x.isdigit() for x in parts)
@@ -112,7 +124,7 @@ def _span_features(text: str, a: int, b: int, tokens: int) -> list[float]:
         len(parts) == 4 and numbers,
         len(parts) == 4 and numbers and _valid("ip", span),
         "." in span,
-        any(x not in " +-().@._%" and not x.isalnum() for x in span),
+        bool(_STRANGE.search(span)),
         before.isalnum() or before in ("+", "@", "_", "%"),
         before in (".", "-", "("),
         after.isalnum() or after in ("@", "_"),
@@ -126,28 +138,61 @@ def _span_features(text: str, a: int, b: int, tokens: int) -> list[float]:
 FEATURES = 24
 
 
+def _start_of_reach(text: str, at: int) -> int:
+    """Where the last tokens before ``at`` begin that a span holding the token at ``at`` can include."""
+    size = 128
+    while True:
+        part = text[max(0, at - size) : at]
+        back = _REACH.match(part[::-1]).end()
+        # A token that fills the part up to its edge may go on before it.
+        if back < len(part) or size >= at:
+            return at - back
+        size *= 2
+
+
+def regions(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the parts of ``text`` in which a span can lie; no span can reach over a gap between them."""
+    clue = _CLUE.search(text)
+    while clue:
+        low, near = _start_of_reach(text, clue.start()), True
+        while near:
+            last = clue.end()
+            clue = _CLUE.search(text, last)
+            near = clue and clue.start() < _TWICE_REACH.match(text, last).end()
+        yield low, _REACH.match(text, last).end()
+
+
+def _passage(text: str, edges: list[int], starts: int) -> Passage:
+    """The spans between ``edges`` that start at one of the first ``starts`` tokens."""
+    clue = [text[a] == "@" or "0" <= text[a] <= "9" for a in edges[:-1]]
+    blank = [text[a].isspace() for a in edges[:-1]]
+    spans = []
+    for i in range(starts):
+        some = False
+        for j in range(i + 1, min(i + SPAN_TOKENS, len(clue)) + 1) if not blank[i] else ():
+            some |= clue[j - 1]
+            if some and not blank[j - 1]:
+                spans.append((i, j))
+    rows = [_span_features(text, edges[i], edges[j], j - i) for i, j in spans]
+    return Passage(edges, spans, np.array(rows, np.float64).reshape(-1, FEATURES))
+
+
 def passages(text: str) -> Iterator[Passage]:
-    """The parts of ``text`` in which a span can lie; digits and @ close to each other share one."""
-    clues = [m.start() for m in _CLUE.finditer(text)]
-    at = 0
-    while at < len(clues):
-        last = at
-        while last + 1 < len(clues) and clues[last + 1] - clues[last] <= 2 * MARGIN:
-            last += 1
-        low, high = max(0, clues[at] - MARGIN), min(len(text), clues[last] + MARGIN)
+    """Each region of a short ``text`` as one passage."""
+    for low, high in regions(text):
         edges = [low, *(m.end() for m in _TOKEN.finditer(text, low, high))]
-        clue = [bool(_CLUE.search(text, a, b)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        blank = [text[a].isspace() for a in edges[:-1]]
-        spans = []
-        for i in range(len(clue)):
-            some = False
-            for j in range(i + 1, min(i + SPAN_TOKENS, len(clue)) + 1) if not blank[i] else ():
-                some |= clue[j - 1]
-                if some and not blank[j - 1]:
-                    spans.append((i, j))
-        rows = [_span_features(text, edges[i], edges[j], j - i) for i, j in spans]
-        yield Passage(edges, spans, np.array(rows, np.float64).reshape(-1, FEATURES))
-        at = last + 1
+        yield _passage(text, edges, len(edges) - 1)
+
+
+def _blocks(text: str, low: int, high: int) -> Iterator[tuple[Passage, int]]:
+    """A region as passages of ``BLOCK_TOKENS`` span starts, and how many each has; they overlap by the longest span."""
+    tokens, edges, starts = _TOKEN.finditer(text, low, high), [low], 0
+    while len(edges) - 1 > starts or not starts:
+        edges = edges[starts:]
+        wanted = BLOCK_TOKENS + SPAN_TOKENS + 1
+        edges += [m.end() for m in islice(tokens, wanted - len(edges))]
+        starts = BLOCK_TOKENS if len(edges) == wanted else len(edges) - 1
+        yield _passage(text, edges, starts), starts
 
 
 def _forward(passage: Passage, scores: np.ndarray) -> np.ndarray:
@@ -189,33 +234,46 @@ def fit_field(examples: list[tuple[Passage, dict[tuple[int, int], int]]]) -> np.
     return weights
 
 
-def best_spans(passage: Passage, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """(start, kind number, end) of the spans in the highest-scoring cut of the passage."""
-    if not passage.spans:
-        return []
-    by_kind = passage.features @ weights.T
-    kinds, scores = by_kind.argmax(axis=1).tolist(), by_kind.max(axis=1).tolist()
-    ending: dict[int, list[int]] = {}
-    for n, (_, j) in enumerate(passage.spans):
-        if scores[n] > 0:
-            ending.setdefault(j, []).append(n)
-    best, chosen = [0.0], [-1]
-    for j in range(1, len(passage.edges)):
-        best.append(best[-1])
-        chosen.append(-1)
-        for n in ending.get(j, ()):
-            if best[passage.spans[n][0]] + scores[n] > best[j]:
-                best[j], chosen[j] = best[passage.spans[n][0]] + scores[n], n
-    found, j = [], len(best) - 1
-    while j > 0:
-        n = chosen[j]
-        if n >= 0:
-            i, j = passage.spans[n]
-            found.append((passage.edges[i], kinds[n], passage.edges[passage.spans[n][1]]))
-            j = i
-        else:
-            j -= 1
-    return found[::-1]
+def best_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, kind number, end) of the spans in the highest-scoring cut of ``text``.
+
+    The best cut up to a token depends only on those up to the few tokens before it,
+    so a text of any length needs just these and the spans chosen so far.
+    """
+    found = []
+    for low, high in regions(text):
+        # Score and spans, as a linked list, of the best cut up to the present edge and each of the next ones.
+        cuts = deque([(0.0, None), *[(-np.inf, None)] * SPAN_TOKENS])
+        for passage, starts in _blocks(text, low, high):
+            by_kind = passage.features @ weights.T
+            kinds, scores = by_kind.argmax(axis=1).tolist(), by_kind.max(axis=1).tolist()
+            good: dict[int, list[int]] = {}
+            for n, (i, _) in enumerate(passage.spans):
+                if scores[n] > 0:
+                    good.setdefault(i, []).append(n)
+            for i in range(starts):
+                score, chosen = plain = cuts[0]
+                for n in good.get(i, ()):
+                    j = passage.spans[n][1]
+                    if score + scores[n] > cuts[j - i][0]:
+                        cuts[j - i] = score + scores[n], (chosen, (passage.edges[i], kinds[n], passage.edges[j]))
+                cuts.popleft()
+                cuts.append((-np.inf, None))
+                if plain[0] >= cuts[0][0]:
+                    cuts[0] = plain
+        chosen, part = cuts[0][1], []
+        while chosen:
+            chosen, span = chosen
+            part.append(span)
+        found += part[::-1]
+    return found
+
+
+def _beside(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The ``spans`` that overlap none of the ``taken`` ones, which are sorted by start."""
+    starts, ends = [a for a, _, _ in taken], list(accumulate((b for _, _, b in taken), max))
+    before = [bisect_left(starts, b) for _, _, b in spans]
+    return [x for x, n in zip(spans, before, strict=True) if not n or ends[n - 1] <= x[0]]
 
 
 def _with_clues(rows: pa.RecordBatch) -> np.ndarray:
@@ -239,9 +297,11 @@ def train_private_data(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, sampl
                 texts = rows.take(pa.array(_with_clues(rows))).column("text").to_pylist()
                 found = []
                 for text in texts:
-                    clues = [m.start() for m in _CLUE.finditer(text)]
-                    cuts = [a for a, b in zip(clues, [-1000, *clues], strict=False) if a - b > 4 * MARGIN]
-                    found += [text[max(0, a - 2 * MARGIN) : a + 4 * MARGIN] for a in cuts]
+                    last = -1000
+                    for clue in _CLUE.finditer(text):
+                        if clue.start() - last > 2 * SAMPLE_MARGIN:
+                            found.append(text[max(0, clue.start() - SAMPLE_MARGIN) : clue.start() + 2 * SAMPLE_MARGIN])
+                        last = clue.end() - 1
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["part"])
 
     parts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(extract, "part string")
@@ -276,8 +336,7 @@ def find_private_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 some = _with_clues(rows)
                 for n, text in zip(some.tolist(), rows.column("text").take(pa.array(some)).to_pylist(), strict=True):
                     base = pattern_spans(text)
-                    added = [x for p in passages(text) for x in best_spans(p, held.value)]
-                    added = [x for x in added if not any(a < x[2] and x[0] < b for a, _, b in base)]
+                    added = _beside(best_spans(text, held.value), base)
                     name = lambda found: [{"kind": KINDS[k], "start": a, "stop": b} for a, k, b in found]
                     plain[n], every[n] = name(base), name(sorted(base + added))
                 columns = [rows.column("doc_id"), *(pa.array(x, pa.list_(span)) for x in (plain, every))]

@@ -257,6 +257,48 @@ def test_private_data_keeps_pattern_matches(spark):
     assert rows[1].spans == rows[2].spans == rows[3].spans == []
 
 
+def test_long_runs_of_numbers_are_cut_alike_in_blocks_of_any_size(monkeypatch):
+    # Made-up numbers and addresses.
+    draw = random.Random(4)
+    text = "".join(draw.choice(["12", "4111", " ", "-", ".", "@", "ab", "+1", " plain words between them, "]) for _ in range(3000))
+    weights = np.random.default_rng(2).normal(0, 1, (len(private_data.KINDS), private_data.FEATURES))
+    found = []
+    for size in (1, 7, 256, 100_000):
+        monkeypatch.setattr(private_data, "BLOCK_TOKENS", size)
+        found.append(private_data.best_spans(text, weights))
+    assert found[0] and all(x == found[0] for x in found)
+
+
+def test_chosen_spans_score_highest_of_all_cuts():
+    weights = np.random.default_rng(6).normal(0, 1, (len(private_data.KINDS), private_data.FEATURES))
+    for text in ("a 12-3 b@c", "7", "x", "", "1 2 3 4", "+1 (2) 3", "aa.bb@cc.dd 5"):
+        scores = {}
+        for passage in private_data.passages(text):
+            for (i, j), score in zip(passage.spans, (passage.features @ weights.T).max(axis=1), strict=True):
+                scores[passage.edges[i], passage.edges[j]] = score
+
+        def best(at):
+            return max([0.0, *(score + best(b) for (a, b), score in scores.items() if a >= at)])
+
+        found = private_data.best_spans(text, weights)
+        assert all(a[2] <= b[0] for a, b in zip(found, found[1:]))
+        assert sum(scores[a, b] for a, _, b in found) == pytest.approx(best(0))
+
+
+def test_spans_may_start_far_before_the_first_digit():
+    # A made-up address.
+    text = "to " + "long" * 50 + "." + "name" * 50 + "@example.com now"
+    assert list(private_data.regions(text)) == [(0, len(text))]
+    assert list(private_data.regions("a " * 50 + "1" + " a" * 50)) == [(87, 114)]
+
+
+def test_equal_documents_are_dealt_over_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    docs = spark.createDataFrame([(7, "same text")] * 400 + [(None, f"text {k}") for k in range(400)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, TOKENIZER, end_id=1).selectExpr("sequence_id >> 32 as part").groupBy("part").count().collect()
+    assert sum(r["count"] for r in pieces) == 800 and len(pieces) >= 16 and max(r["count"] for r in pieces) < 120
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert packing.pack_documents(none, TOKENIZER, end_id=1).count() == 0

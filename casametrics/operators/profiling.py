@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.functions.expressions import parse_number_text, round_half_even
-from casametrics.operators.quantiles import FIELD, VALUE, approx_quantiles, exact_quantiles, long_values
+from casametrics.operators.quantiles import FIELD, VALUE, exact_quantiles, long_values, quantile_sketch, sketch_quantiles
 
 
 def property_type_counts(combined: DataFrame, columns=("PropertyType", "PropertySubType")) -> DataFrame:
@@ -61,6 +61,8 @@ def numeric_distribution(
     """Count, mean, sample deviation, min, percentiles and max of each field per dataset.
 
     Text measures are parsed as in cleaning; all statistics but the count are rounded.
+    With ``approximate`` the percentiles come from mergeable sketches, so all statistics
+    take one aggregation; otherwise they are exact.
     """
     fields = [f for f in fields if f in combined.columns]
     parsed = combined.select(
@@ -75,21 +77,22 @@ def numeric_distribution(
     wide = parsed.groupBy("dataset").agg(*[
         F.struct(
             F.count(f).alias("value_count"), F.avg(f).alias("mean"), F.stddev_samp(f).alias("std"),
-            F.min(f).alias("min"), F.max(f).alias("max"),
+            F.min(f).alias("min"), F.max(f).alias("max"), *([quantile_sketch(f).alias("sketch")] if approximate else []),
         ).alias(f)
         for f in fields
     ])
     stats = wide.unpivot("dataset", fields, FIELD, "stats").select(*keys, "stats.*")
-    long = long_values(parsed, ["dataset"], fields)
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     if approximate:
-        quantiles = approx_quantiles(long, keys, VALUE, percentiles, names)
+        found = sketch_quantiles("sketch", "value_count", percentiles)
+        stats = stats.select("*", *[q.alias(n) for q, n in zip(found, names, strict=True)]).drop("sketch")
     else:
-        quantiles = exact_quantiles(long, keys, VALUE, percentiles, output_names=names).drop("n")
+        long = long_values(parsed, ["dataset"], fields)
+        stats = stats.join(exact_quantiles(long, keys, VALUE, percentiles, output_names=names).drop("n"), keys, "left")
     datasets, names_of = ([F.lit(x) for x in group] for group in ((presets.LISTING, presets.SOLD), fields))
     every = combined.sparkSession.range(1).select(F.explode(F.array(*datasets)).alias("dataset"))
     every = every.select("dataset", F.explode(F.array(*names_of)).alias(FIELD))
-    out = every.join(stats, keys, "left").join(quantiles, keys, "left").fillna(0, subset=["value_count"])
+    out = every.join(stats, keys, "left").fillna(0, subset=["value_count"])
 
     def r(c: str):
         return round_half_even(F.col(c), places).alias(c)

@@ -165,6 +165,37 @@ def approx_median(value: str, accuracy: int = 10000) -> Column:
     return (middle[0] + middle[1]) / 2
 
 
+SKETCH_SIZE = 2048
+_SKETCH_RANKS = 1024
+
+
+def quantile_sketch(value: str) -> Column:
+    """A KLL sketch as an aggregate: exact up to ``SKETCH_SIZE`` values, of bounded size and mergeable beyond."""
+    return F.expr(f"kll_sketch_agg_double(`{value}`, {SKETCH_SIZE})")
+
+
+def sketch_quantiles(sketch: str, count: str, probs: Sequence[float]) -> list[Column]:
+    """Quantiles from a sketch of ``count`` values, interpolated between neighbouring ones as the exact quantiles are.
+
+    Spark reads a sketch at constant ranks only. These lie so close together that one
+    falls on each value of a small group; in larger ones the rank is off by a
+    thousandth at most, beside the sketch's own error of about as much.
+    """
+    ranks = ", ".join(f"{i / _SKETCH_RANKS}D" for i in range(_SKETCH_RANKS + 1))
+    values = f"kll_sketch_get_quantile_double({sketch}, array({ranks}))"
+
+    def at(place: str) -> str:
+        return f"v[cast(round(({place} + 0.5D) / {count} * {_SKETCH_RANKS}) as int)]"
+
+    found = []
+    for p in probs:
+        place = f"{float(p)}D * ({count} - 1)"
+        low, high = at(f"floor({place})"), at(f"ceil({place})")
+        found.append(f"{low} + ({high} - {low}) * ({place} - floor({place}))")
+    every = F.expr(f"CASE WHEN {count} > 0 THEN transform(array({values}), v -> array({', '.join(found)}))[0] END")
+    return [every[i] for i in range(len(probs))]
+
+
 def long_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Unpivot measure columns into ``(keys..., field, value)`` rows of doubles."""
     return df.select(*keys, *[F.col(f"`{c}`").cast("double").alias(c) for c in columns]).unpivot(

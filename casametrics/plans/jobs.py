@@ -101,10 +101,8 @@ def numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distribution summary where approximate percentiles are acceptable. Some fields are
-    nearly empty in one dataset (close prices of listings), and a sketch value from a few
-    values misses the accepted band, so the exact distributed percentiles are used."""
-    return profiling.numeric_distribution(MarketData(spark, data_dir).combined)
+    """Distribution summary with approximate percentiles, all from one aggregation."""
+    return profiling.numeric_distribution(MarketData(spark, data_dir).combined, approximate=True)
 
 
 # ---- rates ----------------------------------------------------------------------

@@ -3,7 +3,10 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from casametrics.operators import quantiles
 from casametrics.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.9, 0.95, 1.0]
@@ -75,3 +78,16 @@ def test_rows_with_a_null_key_are_ignored(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
     got = {r.g: (r.n, r.q0) for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
     assert got == {"a": (1, 5.0)}
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 100, 1000, 30_000])
+def test_sketch_quantiles_stay_near_the_exact_ones(spark, size):
+    probs = [0.25, 0.5, 0.9, 0.95]
+    values = np.random.default_rng(size).lognormal(size=size)
+    df = spark.createDataFrame([(float(x),) for x in values] + [(None,)], "x double").repartition(5)
+    sketched = df.agg(quantiles.quantile_sketch("x").alias("s"), F.count("x").alias("n"))
+    found = sketched.select(quantiles.sketch_quantiles("s", "n", probs)).first()
+    for p, value in zip(probs, found, strict=True):
+        # Up to a thousand values are all kept, and the quantiles exact.
+        band = 0.01 if size > 1000 else 0
+        assert np.quantile(values, max(0, p - band)) * (1 - 1e-9) <= value <= np.quantile(values, min(1, p + band)) * (1 + 1e-9)

@@ -97,7 +97,8 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     keyed = distinct.select("bits", F.explode(_keys()).alias("key")).select("bits", F.xxhash64("key.kind", "key.value").alias("key"))
     left, right = keyed.withColumnRenamed("bits", "low"), keyed.withColumnRenamed("bits", "high")
     close = F.expr(f"low < high and bit_count(low ^ high) <= {MAX_BITS}")
-    return left.join(right, "key").where(close).select("low", "high")
+    # Spark sizes the signatures like the fingerprints they come from, 70 times too small, and would broadcast them.
+    return left.join(right.hint("merge"), "key").where(close).select("low", "high")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -9,6 +9,7 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casametrics.llm import decontamination, language_model, lines, packing, private_data, quality, search, simhash, token_files, toxicity
 from casametrics.llm.components import connected_components
@@ -114,6 +115,12 @@ def test_every_close_pair_of_fingerprints_is_linked(spark):
     assert {(r.low, r.high) for r in found} == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 2}
 
 
+def test_signatures_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.linked_fingerprints(spark.range(100).select(F.xxhash64("id").alias("bits"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3)]
     found = {r.vertex: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

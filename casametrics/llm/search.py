@@ -118,6 +118,15 @@ def _search_block(queries: dict, candidates: dict, k: int) -> Iterator[tuple[int
         yield int(query_id), ids, scores.astype(np.int64), scored
 
 
+def likely_sample(rows: DataFrame, count: int) -> DataFrame:
+    """Of the ``count`` ``rows``, about four times the sample: those whose ids hash lowest.
+
+    Each task offers its own first vectors to the sample, and together these would grow with the number of tasks.
+    """
+    share = 4 * SAMPLE_VECTORS / max(1, count)
+    return rows if share >= 1 else rows.where(F.xxhash64("vec_id") <= int((2 * share - 1) * (2**63 - 1024)))
+
+
 def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """For each vector of ``vectors`` (vec_id, vector) for which ``is_query`` holds, its ``k`` best others.
 
@@ -129,8 +138,8 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFra
     ignored, a query without other vectors has no rows, and an empty table gives none.
     """
     rows = materialize(vectors.where("vec_id is not null and vector is not null and forall(vector, x -> x is not null)").select("vec_id", "vector"))
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(SAMPLE_VECTORS).collect()
+    count, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    chosen = likely_sample(rows, count).orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(SAMPLE_VECTORS).collect()
     chosen = sorted({(x.vec_id, tuple(x.vector)) for x in chosen})
     sample = np.array([x[0] for x in chosen], np.int64), _matrix([x[1] for x in chosen] or [[0]], width)
     pivots = choose_pivots(sample[1])
@@ -139,7 +148,8 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFra
     # Every query block visits every candidate block.
     number = candidates.agg(F.max("block")).first()[0] or 0
     visits = queries.select(F.struct("ids", "vectors", "places", "least").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(number))).alias("block"))
-    pairs = visits.join(candidates.select("block", F.struct("ids", "vectors", "places").alias("candidates")), "block")
+    # Spark sizes the visits like the vectors they come from, without their repeats, and would broadcast them.
+    pairs = visits.hint("merge").join(candidates.select("block", F.struct("ids", "vectors", "places").alias("candidates")), "block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -235,6 +235,23 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == scores
 
 
+def test_blocks_of_queries_are_not_broadcast(spark, capsys):
+    vectors = spark.range(100).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1).cast("long")).alias("vector"))
+    search.top_inner_products(vectors, "vec_id % 50 = 0").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_tasks_send_few_vectors_beside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(search, "SAMPLE_VECTORS", 16)
+    rows = spark.range(1000, numPartitions=20).select(F.col("id").alias("vec_id"), F.array((F.col("id") * 37) % 101, F.lit(3).cast("long")).alias("vector"))
+    assert 16 <= search.likely_sample(rows, 1000).count() <= 160
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in search.top_inner_products(rows, "vec_id % 50 = 0", k=3).collect()}
+    for query in range(0, 1000, 50):
+        scores = sorted((-((query * 37 % 101) * (x * 37 % 101) + 9), x) for x in range(1000) if x != query)
+        assert [found[query, n] for n in (1, 2, 3)] == [(x, -score) for score, x in scores[:3]]
+
+
 def test_repeated_rows_count_once_and_most_candidates_stay_unscored(spark):
     source, scored = np.random.default_rng(6), []
     vectors = source.integers(-30, 30, (20, 32))[np.arange(1000) % 20] + source.integers(-6, 6, (1000, 32))

@@ -199,7 +199,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, "text", limit=1 << 20):
+            for rows in text_slices(batch, "text", limit=1 << 18):
                 found = zip(*_aligner(byte_level_file, piece_file).align(rows.column("text").fill_null("").to_pylist()), strict=True)
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
                 columns = [pa.array(x, kind) for x, kind in zip(found, kinds, strict=True)]

@@ -1,35 +1,34 @@
-"""Exact, linearly interpolated quantiles that never hold a group in one task.
-
-Spark's ``percentile`` / ``median`` keep one map of a group's distinct values
-and merge it in a single task, so one hot group (or a global quantile over the
-whole table) lands on one executor. Ratio measures have about as many distinct
-values as rows, which makes that map unbounded.
-
-Here the work is spread by value instead of by group:
-
-1. count each distinct ``(group, value)`` (map-side combined);
-2. range-partition those counts by ``(group, value)``; a hot group spans many
-   partitions, each holding a contiguous slice of its sorted values;
-3. inside each ``(partition, group)`` slice, one window pass gives every
-   distinct value its running count and the slice its total;
-4. the slice totals (a table of at most partitions + groups rows) become rank
-   offsets per group, so every distinct value knows its global rank range;
-5. keep the values whose rank range covers a wanted order statistic and
-   interpolate, per group, between the two that bracket position p * (n - 1).
-
-Cost grows with the number of distinct values, and no step gathers a group.
+"""Exact, linearly interpolated quantiles that never hold a large group in one task.
+
+Spark's ``percentile`` / ``median`` keep one map of a group's distinct values and
+merge it in a single task. That is the cheapest way for groups of up to
+``GROUP_ROWS`` rows, each of which crosses the network once. A hot group, or a
+global quantile over the whole table, would land on one executor, so larger groups
+are narrowed down instead:
+
+1. the range between the group's least and greatest value is cut into ``BINS`` parts;
+2. one aggregation, combined within each task, counts the values in every part;
+3. only the part that holds a wanted order statistic is cut again, until it holds a
+   single value.
+
+Only counts are sent for large groups, whatever the number of their rows.
 ``approx_quantiles`` is the bounded-memory alternative for very large inputs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casametrics.session import materialize
 
+#: Groups of more rows than this are never gathered in one task.
+GROUP_ROWS = 100_000
+BINS = 1024
+
 VALUE = "value"
 FIELD = "field"
 
@@ -48,6 +47,7 @@ def exact_quantiles(
     count_name: str = "n",
     precounted: bool = False,
     sum_name: str | None = None,
+    store: bool = True,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
@@ -61,79 +61,81 @@ def exact_quantiles(
     grouped report here.
 
     With ``precounted`` the input already holds one row per ``(keys, value)``
-    with its multiplicity in ``weight``, e.g. a pre-aggregation shared with
+    with its multiplicity in ``weight``, e.g. a stored pre-aggregation shared with
     other metrics, and is used as is.
+
+    The rows are read several times and therefore stored first, unless they are
+    precounted or ``store`` is false: rows that far outnumber those they are made
+    from, such as pairs, are better made again.
     """
     keys = list(keys)
     out_names = list(output_names) if output_names else _names("q", probs)
     present = df.where(F.col(value).isNotNull())
     for key in keys:
         present = present.where(F.col(key).isNotNull())
-    if precounted:
-        counted = present.select(*keys, value, F.col(weight).cast("long").alias("__cnt"))
-    else:
-        cnt = F.sum(weight) if weight else F.count("*")
-        counted = present.groupBy(*keys, value).agg(cnt.cast("long").alias("__cnt"))
-    counted = counted.where(F.col("__cnt") > 0)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counted.repartitionByRange(partitions, *keys, value).withColumn(
-        "__pid", F.spark_partition_id()
-    )
-
-    # One window pass over each (partition, group) slice yields both the running
-    # count before each value and the slice total. Range bounds come from a
-    # sample whose outcome depends on row order, so two executions of the range
-    # exchange may slice differently; the slices are therefore written once to
-    # the checkpoint folder and every later step reads that single copy.
-    slice_spec = Window.partitionBy("__pid", *keys)
-    before = slice_spec.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = materialize(ranged.select(
-        "__pid", *keys, value, "__cnt",
-        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__before"),
-        F.sum("__cnt").over(slice_spec).alias("__slice_n"),
-        F.sum(F.col(value) * F.col("__cnt")).over(slice_spec).alias("__slice_sum"),
-    ))
-    slices = local.where(F.col("__before") == 0).select("__pid", *keys, "__slice_n", "__slice_sum")
-    by_group = Window.partitionBy(*keys)
-    earlier = by_group.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        "__pid", *keys,
-        F.coalesce(F.sum("__slice_n").over(earlier), F.lit(0)).alias("__offset"),
-        F.sum("__slice_n").over(by_group).alias("__n"),
-        F.sum("__slice_sum").over(by_group).alias("__sum"),
-    )
-    ranked = local.join(offsets, ["__pid", *keys]).select(
-        *keys, value, "__n", "__sum",
-        (F.col("__offset") + F.col("__before")).alias("__first"),
-        (F.col("__offset") + F.col("__before") + F.col("__cnt") - 1).alias("__last"),
+    count = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    rows = present.select(*keys, F.col(value).alias("__value"), count.alias("__cnt")).where(F.col("__cnt") > 0)
+    if store and not precounted:
+        rows = materialize(rows)
+    # Groups are told apart by a hash here: where two share one, both count as large, which is as exact.
+    rows = rows.withColumn("__hash", F.xxhash64(*keys) if keys else F.lit(0).cast("long"))
+    large = materialize(rows.groupBy("__hash").agg(F.count("*").alias("__rows")).where(F.col("__rows") > GROUP_ROWS).select("__hash"))
+    some = not large.isEmpty()
+    small = rows.join(F.broadcast(large), "__hash", "left_anti") if some else rows
+    wanted = F.percentile(F.col("__value"), [float(p) for p in probs], F.col("__cnt"))
+    found = small.groupBy(*keys).agg(
+        F.sum("__cnt").alias("__n"), F.sum(F.col("__value") * F.col("__cnt")).alias("__sum"), wanted.alias("__found"))
+    if some:
+        found = found.unionByName(_narrowed_quantiles(rows.join(F.broadcast(large), "__hash", "left_semi"), keys, probs))
+    # A global quantile (no keys) aggregates to one row even without values.
+    extra = [F.col("__sum").alias(sum_name)] if sum_name else []
+    return found.where(F.col("__n").isNotNull()).select(
+        *keys, F.col("__n").alias(count_name), *extra, *[F.col("__found")[i].alias(name) for i, name in enumerate(out_names)]
     )
 
-    def position(p: float) -> Column:
-        return F.lit(float(p)) * (F.col("__n") - 1)
 
-    lows = [F.floor(position(p)) for p in probs]
-    highs = [F.ceil(position(p)) for p in probs]
+def _narrowed_quantiles(rows: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    """The quantiles of few large groups of ``rows`` (keys, __value, __cnt), by counting values in ever smaller ranges."""
+    totals = materialize(rows.groupBy(*keys).agg(
+        F.sum("__cnt").alias("__n"), F.sum(F.col("__value") * F.col("__cnt")).alias("__sum"),
+        F.min("__value").alias("__low"), F.max("__value").alias("__high")))
+    places = [F.lit(float(p)) * (F.col("__n") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(x).cast("long") for x in places for f in (F.floor, F.ceil)]))
+    # For each wanted rank the range that holds it, and how many values of the group lie below that range.
+    state = totals.select(*keys, "__low", "__high", F.lit(0).cast("long").alias("__below"), F.explode(ranks).alias("__rank"))
+    done = []
+    while True:
+        state = materialize(state)
+        done.append(state.where("__low = __high"))
+        pending = state.where("__low <> __high")
+        if pending.isEmpty():
+            break
+        ranges = pending.select(*keys, "__low", "__high", "__below").distinct()
+        inside = _on_keys(rows, ranges, keys).where("__value between __low and __high")
+        # The ends have parts of their own, so every round narrows the range; halves keep differences finite.
+        share = (F.col("__value") / 2 - F.col("__low") / 2) / (F.col("__high") / 2 - F.col("__low") / 2)
+        part = (F.when(F.col("__value") == F.col("__low"), -1).when(F.col("__value") == F.col("__high"), BINS)
+                .otherwise(F.least(F.floor(share * BINS), F.lit(BINS - 1))))
+        counted = inside.groupBy(*keys, "__below", part.alias("__part")).agg(
+            F.sum("__cnt").alias("__held"), F.min("__value").alias("__low"), F.max("__value").alias("__high"))
+        earlier = Window.partitionBy(*keys, "__below").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = counted.withColumn("__from", F.col("__below") + F.coalesce(F.sum("__held").over(earlier), F.lit(0)))
+        asked = pending.select(*keys, "__below", "__rank")
+        state = (parts.join(F.broadcast(asked), [*keys, "__below"])
+                 .where((F.col("__rank") >= F.col("__from")) & (F.col("__rank") < F.col("__from") + F.col("__held")))
+                 .select(*keys, "__low", "__high", F.col("__from").alias("__below"), "__rank"))
+    ranked = reduce(DataFrame.unionByName, done).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("__rank", F.col("__low").cast("double")))).alias("__at"))
+    found = []
+    for place in places:
+        low, high = (F.col("__at")[f(place).cast("long")] for f in (F.floor, F.ceil))
+        found.append(low + (high - low) * (place - F.floor(place)))
+    return _on_keys(totals.select(*keys, "__n", "__sum"), ranked, keys).select(*keys, "__n", "__sum", F.array(*found).alias("__found"))
 
-    def covers(rank: Column) -> Column:
-        return rank.between(F.col("__first"), F.col("__last"))
 
-    wanted = ranked.where(F.exists(F.array(*lows, *highs), covers))
-    picked = wanted.groupBy(*keys).agg(
-        F.first("__n").alias("__n"),
-        F.first("__sum").alias("__sum"),
-        *[F.max(F.when(covers(lo), F.col(value))).alias(f"__lo{i}") for i, lo in enumerate(lows)],
-        *[F.max(F.when(covers(hi), F.col(value))).alias(f"__hi{i}") for i, hi in enumerate(highs)],
-    )
-    results = []
-    for i, p in enumerate(probs):
-        frac = position(p) - F.floor(position(p))
-        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
-        results.append((lo + (hi - lo) * frac).alias(out_names[i]))
-    # A global quantile (no keys) aggregates to one row even without values.
-    extra = [F.col("__sum").alias(sum_name)] if sum_name else []
-    return picked.where(F.col("__n").isNotNull()).select(
-        *keys, F.col("__n").alias(count_name), *extra, *results
-    )
+def _on_keys(rows: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the columns of ``few`` for their group."""
+    return rows.join(F.broadcast(few), keys) if keys else rows.crossJoin(F.broadcast(few))
 
 
 def approx_quantiles(

@@ -91,3 +91,19 @@ def test_sketch_quantiles_stay_near_the_exact_ones(spark, size):
         # Up to a thousand values are all kept, and the quantiles exact.
         band = 0.01 if size > 1000 else 0
         assert np.quantile(values, max(0, p - band)) * (1 - 1e-9) <= value <= np.quantile(values, min(1, p + band)) * (1 + 1e-9)
+
+
+def test_large_groups_are_narrowed_down_to_the_same_quantiles(spark, monkeypatch):
+    source = np.random.default_rng(8)
+    values = {"a": source.lognormal(3, 2, 3000), "b": np.repeat([5.0, 7.0], 400), "c": np.array([1.0, 2.0, 4.0]),
+              "d": np.append(source.normal(0, 1, 500), [1e308, -1e308])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs], "g string, v double")
+    monkeypatch.setattr(quantiles, "GROUP_ROWS", 100)
+    monkeypatch.setattr(quantiles, "BINS", 16)
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", PROBS, sum_name="total").collect()}
+    assert set(got) == set(values)
+    for g, vs in values.items():
+        assert got[g].n == len(vs) and got[g].total == pytest.approx(vs.sum(), abs=1e293 if g == "d" else 1e-6)
+        assert [got[g][f"q{i}"] for i in range(len(PROBS))] == pytest.approx(np.quantile(vs, PROBS).tolist())
+    every = np.concatenate(list(values.values()))
+    assert exact_quantiles(df, [], "v", [0.5], store=False).first().q0 == pytest.approx(np.median(every))

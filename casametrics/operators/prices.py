@@ -178,8 +178,9 @@ def district_price_gap(current: DataFrame, districts: DataFrame, radius_km: floa
         & (apart <= days * 86_400_000_000)
         & (distance_km(*[F.col(c) for c in ("Latitude", "Longitude", "Latitude_b", "Longitude_b")]) <= radius_km)
     ).select(F.col("district_id").alias("district_id_a"), "district_id_b", (F.col("price_b") / F.col("price")).alias("ratio"))
+    # Pairs grow with the square of the sales at a border: they are counted where they are made, never stored or sent.
     gaps = exact_quantiles(pairs, ["district_id_a", "district_id_b"], "ratio", [0.5], count_name="pair_count",
-                           output_names=["median_price_ratio"])
+                           output_names=["median_price_ratio"], store=False)
     for side in "ab":
         names = districts.select(F.col("district_id").alias(f"district_id_{side}"), F.col("SchoolDistrict").alias(f"SchoolDistrict_{side}"))
         gaps = gaps.join(names, f"district_id_{side}")

@@ -1,21 +1,23 @@
 """Home values estimated from comparable sales nearby.
 
-Sales and subjects meet on a grid: a subject looks into its own cell and the
+Sales and subjects meet on a grid: a sale is offered in its own cell and the
 eight around it, which together cover the search radius anywhere in the state,
-and into the two date buckets that cover the search period. The join is thus an
-equality join that Spark can shuffle and split, never a comparison of all pairs.
+and in the two date buckets that the search period may reach. A subject stands in
+one cell and bucket only, so all its comparable sales meet it in one place: the
+median is taken there, and pairs of homes are never stored or sent.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.operators.listings import CURRENT_CTES
-from casametrics.operators.quantiles import exact_quantiles
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -34,12 +36,20 @@ def cell_sides(radius_km: float) -> tuple[float, float]:
     return lat_side, lat_side / math.cos(math.radians(presets.LAT_RANGE[1] + lat_side))
 
 
+def _distances_km(lat1: float, lng1: float, lat2: np.ndarray, lng2: np.ndarray) -> np.ndarray:
+    """``distance_km`` from one place to many."""
+    lat1, lng1, lat2, lng2 = (np.radians(x) for x in (lat1, lng1, lat2, lng2))
+    h = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lng2 - lng1) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(h)))
+
+
 def comparable_sales(current: DataFrame, radius_km: float = 5.0, days: int = 365, size_share: int = 5) -> DataFrame:
     """Comparable sales of each active listing and the value that their prices suggest.
 
     A sale is comparable when its subtype is the same, its living area differs by
     at most one ``size_share``-th of the subject's, it closed within ``days`` before
-    the subject was listed, and it lies within ``radius_km``.
+    the subject was listed, and it lies within ``radius_km``. A task holds the sales of
+    one subtype in nine cells and two buckets, four numbers and a date each.
     """
     lat_side, lng_side = cell_sides(radius_km)
     homes = current.where(~F.col("out_of_ca_bounds_flag") & (F.col("LivingArea") > 0))
@@ -51,26 +61,41 @@ def comparable_sales(current: DataFrame, radius_km: float = 5.0, days: int = 365
     def bucket(date: Column) -> Column:
         return F.floor(F.datediff(date, F.lit("1970-01-01").cast("date")) / (days + 1))
 
-    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    looking = (
-        subjects.withColumn("x", F.explode(around)).withColumn("y", F.explode(around))
-        .withColumn("bucket", F.explode(F.array(bucket(F.col("listed")) - 1, bucket(F.col("listed")))))
-        .withColumns({"x": F.floor(F.col("lng") / lng_side) + F.col("x"), "y": F.floor(F.col("lat") / lat_side) + F.col("y")})
-    )
-    offered = sales.select(
-        "PropertySubType", F.floor(F.col("Longitude") / lng_side).alias("x"), F.floor(F.col("Latitude") / lat_side).alias("y"),
-        bucket(F.col("CloseDate")).alias("bucket"), F.col("LivingArea").alias("sale_area"),
-        F.col("Latitude").alias("sale_lat"), F.col("Longitude").alias("sale_lng"), F.col("CloseDate").alias("closed"),
-        (F.col("ClosePrice") / F.col("LivingArea")).alias("price_per_sqft"),
-    )
-    matches = looking.join(offered, ["PropertySubType", "x", "y", "bucket"]).where(
-        (size_share * F.abs(F.col("sale_area") - F.col("area")) <= F.col("area"))
-        & (F.col("closed") < F.col("listed"))
-        & (F.timestamp_diff("MICROSECOND", F.col("closed"), F.col("listed")) <= days * 86_400_000_000)
-        & (distance_km(F.col("lat"), F.col("lng"), F.col("sale_lat"), F.col("sale_lng")) <= radius_km)
-    )
-    medians = exact_quantiles(matches, ["ListingKey"], "price_per_sqft", [0.5], count_name="comparable_count",
-                              output_names=["median_price_per_sqft"])
+    def placed(rows: DataFrame, date: str, *others: Column) -> DataFrame:
+        measures = [F.col(c).cast("double").alias(c) for c in ("area", "lat", "lng")]
+        return rows.select(
+            F.col("PropertySubType").alias("subtype"), F.floor(F.col("lng") / lng_side).alias("x"), F.floor(F.col("lat") / lat_side).alias("y"),
+            bucket(F.col(date)).alias("bucket"), *measures, F.unix_micros(F.col(date).cast("timestamp")).alias("at"), *others
+        ).dropna(subset=[*place, "area", "lat", "lng"])
+
+    place = ["subtype", "x", "y", "bucket"]
+    looking = placed(subjects, "listed", F.col("ListingKey"))
+    offered = placed(
+        sales.withColumnsRenamed({"LivingArea": "area", "Latitude": "lat", "Longitude": "lng"}), "CloseDate",
+        (F.col("ClosePrice") / F.col("area")).cast("double").alias("price"))
+    for c, steps in (("x", (-1, 0, 1)), ("y", (-1, 0, 1)), ("bucket", (0, 1))):
+        offered = offered.withColumn(c, F.explode(F.array(*[F.col(c) + i for i in steps])))
+    # Cells without a subject need no sales.
+    offered = offered.join(looking.select(*place).distinct(), place, "left_semi")
+
+    def value(here: pa.Table, sold: pa.Table) -> pa.Table:
+        sold = sold.sort_by("area")
+        area, lat, lng, at, price = (sold.column(c).to_numpy() for c in ("area", "lat", "lng", "at", "price"))
+        counts, medians = [], []
+        for size, y, x, listed in zip(*(here.column(c).to_numpy() for c in ("area", "lat", "lng", "at")), strict=True):
+            # A little more than the sizes allowed, which are then compared exactly.
+            near = slice(*np.searchsorted(area, [size * (1 - 1.001 / size_share), size * (1 + 1.001 / size_share)]))
+            fits = (size_share * np.abs(area[near] - size) <= size) & (at[near] < listed) & (listed - at[near] <= days * 86_400_000_000)
+            fits = np.flatnonzero(fits) + near.start
+            found = price[fits[_distances_km(y, x, lat[fits], lng[fits]) <= radius_km]]
+            counts.append(len(found))
+            medians.append(float(np.median(found)) if len(found) else None)
+        return pa.table({"ListingKey": here.column("ListingKey"), "comparable_count": pa.array(counts, pa.int64()),
+                         "median_price_per_sqft": pa.array(medians, pa.float64())})
+
+    key_type = current.schema["ListingKey"].dataType.simpleString()
+    medians = looking.groupBy(*place).cogroup(offered.groupBy(*place)).applyInArrow(
+        value, f"ListingKey {key_type}, comparable_count long, median_price_per_sqft double")
     return subjects.select("ListingKey", "area").join(medians, "ListingKey", "left").select(
         "ListingKey",
         F.coalesce("comparable_count", F.lit(0)).cast("long").alias("comparable_count"),

@@ -107,3 +107,12 @@ def test_large_groups_are_narrowed_down_to_the_same_quantiles(spark, monkeypatch
         assert [got[g][f"q{i}"] for i in range(len(PROBS))] == pytest.approx(np.quantile(vs, PROBS).tolist())
     every = np.concatenate(list(values.values()))
     assert exact_quantiles(df, [], "v", [0.5], store=False).first().q0 == pytest.approx(np.median(every))
+
+
+def test_rows_that_are_not_stored_leave_counts_only(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quantiles, "GROUP_ROWS", 100)
+    monkeypatch.setattr(quantiles, "materialize", lambda df, write=quantiles.materialize: stored.append(write(df)) or stored[-1])
+    df = spark.range(5000).select((F.col("id") * 1.5).alias("v"))
+    assert exact_quantiles(df, [], "v", [0.5], store=False).first().q0 == 3748.5 + 0.75
+    assert max(x.count() for x in stored) <= 2

@@ -159,3 +159,10 @@ def test_comparable_sales_nearby(spark):
     found = [r.asDict() for r in valuation.comparable_sales(df).collect()]
     assert len(found) == 1 and found[0]["ListingKey"] == 1
     assert {2, 150.0, 150_000.0} <= set(found[0].values())  # two sales at 100 and 200 a square foot
+
+
+def test_listings_and_sales_are_never_joined_pair_by_pair(spark, capsys):
+    df = spark.createDataFrame([], """ListingKey long, dataset string, MlsStatus string, PropertySubType string, LivingArea double,
+        ClosePrice double, Latitude double, Longitude double, ListingContractDate timestamp, CloseDate timestamp, out_of_ca_bounds_flag boolean""")
+    valuation.comparable_sales(df).explain()
+    assert "CoGroups" in capsys.readouterr().out

@@ -12,6 +12,7 @@ import pytest
 from casametrics.functions.expressions import round_half_even
 from casametrics.plans import jobs
 from casametrics.plans.derived import MarketData
+from casametrics.plans.refresh import stages
 
 
 def _band(values, p, places=None):
@@ -29,7 +30,7 @@ def data_dir(data_root):
 
 
 def test_approx_iqr_bounds(spark, data_dir):
-    features = MarketData(spark, data_dir).features
+    features = stages(spark, data_dir).features()
     approx = {r.field: r for r in jobs.approx_iqr_bounds(spark, data_dir).collect()}
     for field, r in approx.items():
         values = [x[0] for x in features.select(field).collect() if x[0] is not None]

@@ -1,9 +1,8 @@
 """Alignment of two tokenizers' ids over the same texts.
 
-Both tokenizers encode each whole text. Where a token of either one ends at the
-same byte, and the next token of both begins with a space, the text is split: such
-anchors leave windows of about a word. Words repeat, so each worker aligns a window
-once and then finds it by its token ids.
+No token of either tokenizer goes on from a word into the space after it. Both sides
+therefore end a token there, and a text's ids are those of its words in a row, each with
+the white space before it. Words repeat, so each worker encodes and aligns a word once.
 
 Tokens of both kinds that end together are linked. The shorter one's bytes then end
 the longer one's, so the vocabularies alone bound the number of different linked
@@ -13,6 +12,7 @@ all links in a corpus a small table, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,12 +26,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from casametrics.llm.token_ids import Numbers, PieceEncoder
 from casametrics.llm.words import text_bytes, text_slices
 
-#: A worker forgets its windows beyond so many, or so many links in them.
+#: A worker forgets its words beyond so many, or so many links in them.
 CACHED_WINDOWS = 1 << 17
 CACHED_LINKS = 1 << 22
-#: The same for the pieces of texts whose ids it knows.
+#: The same for the pieces of words whose ids it knows.
 CACHED_PIECES = 1 << 18
 
+#: A space right after a word, unless only white space is left. Sentencepiece takes U+2581 for a space.
+WORD_END = re.compile(r" (?<=[^\s▁] )(?=\s*\S)")
+
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
@@ -62,13 +65,15 @@ class Aligner:
         self.b = SentencePieceProcessor(model_file=piece_file)
         self.tokens = byte_level_tokens(self.a.tokenizer.get_vocab(with_added_tokens=True)), piece_tokens(self.b)
         self.sizes = [np.array([len(x) for x in tokens]) for tokens in self.tokens]
-        self.spaced = [np.array([x[:1] == b" " for x in tokens]) for tokens in self.tokens]
+        # A vocabulary with tokens of several words needs whole texts.
+        self.word_end = re.compile("(?!)") if any(b" " in x.lstrip(b" ") for x in self.tokens[1]) else WORD_END
         # Each id as text, inside a group and at the end of its side of one.
         self.names = [f"{k}{mark}" for tokens, marks in zip(self.tokens, (",|", ",;"), strict=True) for k in range(len(tokens)) for mark in marks]
         self._clear()
 
     def _clear(self) -> None:
-        self.windows = Numbers()
+        self.words = Numbers()
+        self.n_tokens = np.zeros((2, 0), np.int64)  # per side and word; 0 where a tokenizer changes its bytes
         self.groups: list[str] = []
         self.links = np.zeros(1 << 16, np.uint64)
         self.ends = np.zeros(1, np.int64)
@@ -99,23 +104,20 @@ class Aligner:
     def _shared(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which a tokens and which b tokens end at the same byte, where both sides cover the same bytes."""
         ends = [np.cumsum(sizes[ids]) for ids, sizes in zip((a, b), self.sizes, strict=True)]
-        at = np.zeros(ends[0][-1] + 1, np.uint8)
+        at = np.zeros(ends[0][-1] + 1 if len(a) else 1, np.uint8)
         for end in ends:
             at[end] += 1
         return at[ends[0]] == 2, at[ends[1]] == 2
 
     def _learn(self) -> None:
-        """Align the windows that have just got their numbers, all at once."""
-        keys, self.windows.new = self.windows.new, []
-        if not keys:
+        """Align the words that have just got their numbers, all at once."""
+        words, self.words.new = self.words.new, []
+        if not words:
             return
-        sizes = np.fromiter(map(len, keys), np.int64, len(keys)) // 4
-        ids = np.frombuffer(b"".join(keys), np.uint32)
-        starts = np.cumsum(sizes) - sizes
-        a_sizes = ids[starts].astype(np.int64)
-        place = np.arange(len(ids)) - np.repeat(starts, sizes)
-        of_a = place <= np.repeat(a_sizes, sizes)
-        a, b = ids[of_a & (place > 0)], ids[~of_a]
+        good, ((a, a_counts), (b, b_counts)) = self._encode(words)
+        counts = np.zeros((2, len(words)), np.int64)
+        counts[:, good] = a_counts, b_counts
+        self.n_tokens = np.concatenate([self.n_tokens, counts], axis=1)
         a_last, b_last = self._shared(a, b)
         # Behind the a ids of a group stand its b ids.
         a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
@@ -124,55 +126,35 @@ class Aligner:
         names[np.arange(len(a)) + b_before[a_group]] = 2 * a.astype(np.int64) + a_last
         names[np.arange(len(b)) + (np.flatnonzero(a_last) + 1)[b_group]] = 2 * (b.astype(np.int64) + len(self.tokens[0])) + b_last
         text = list(map(self.names.__getitem__, names.tolist()))
-        edges = [0, *np.cumsum(sizes - 1).tolist()]
+        edges = [0, *np.cumsum(counts.sum(axis=0)).tolist()]
         self.groups += ["".join(text[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)]
         links = a[a_last].astype(np.uint64) << np.uint64(32) | b[b_last]
-        ends = self.ends[-1] + np.cumsum(a_last)[np.cumsum(a_sizes) - 1]
+        ends = self.ends[-1] + np.append(0, np.cumsum(a_last))[np.cumsum(counts[0])]
         while ends[-1] > len(self.links):
             self.links = np.concatenate([self.links, np.zeros_like(self.links)])
         self.links[self.ends[-1] : ends[-1]] = links
         self.ends = np.concatenate([self.ends, ends])
 
-    def _number(self, sides: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each window, and how many windows each text has."""
-        (a, a_counts), (b, b_counts) = sides
-        closed = []
-        for (ids, counts), spaced, shared in zip(sides, self.spaced, self._shared(a, b), strict=True):
-            before_space = np.append(spaced[ids[1:]], True)
-            before_space[np.cumsum(counts) - 1] = True
-            closed.append(shared & before_space)
-        a_ends, b_ends = (np.flatnonzero(x) + 1 for x in closed)
-        # A window is known by the number of its a ids, these ids and its b ids.
-        a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
-        order = np.arange(len(a_ends))
-        keys = np.zeros(len(a) + len(b) + len(order), np.uint32)
-        starts = order + a_ends - a_sizes + b_ends - b_sizes
-        keys[starts] = a_sizes
-        keys[np.arange(len(a)) + np.repeat(order + 1 + b_ends - b_sizes, a_sizes)] = a
-        keys[np.arange(len(b)) + np.repeat(order + 1 + a_ends, b_sizes)] = b
-        whole, edges = keys.tobytes(), (np.append(starts, len(keys)) * 4).tolist()
-        parts = [whole[i:j] for i, j in zip(edges[:-1], edges[1:], strict=True)]
-        if len(self.windows) > CACHED_WINDOWS or len(self.links) > CACHED_LINKS:
-            self._clear()
-        numbers = np.fromiter(map(self.windows.__getitem__, parts), np.int64, len(parts))
-        self._learn()
-        return numbers, np.diff(np.searchsorted(a_ends, np.cumsum(a_counts), side="right"), prepend=0)
-
     def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         """n_a, n_b, n_groups, groups and links of each text."""
-        found = [(0, 0, 0, "", b"")] * len(texts)
-        good, sides = self._encode(texts)
-        if not good.any():
-            return found
-        numbers, windows = self._number(sides)
+        words = [self.word_end.split(x) if x else [] for x in texts]
+        if len(self.words) > CACHED_WINDOWS or len(self.links) > CACHED_LINKS:
+            self._clear()
+        edges = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
+        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.int64, edges[-1])
+        self._learn()
         sizes = self.ends[numbers + 1] - self.ends[numbers]
         before = np.append(0, np.cumsum(sizes))
         links = self.links[np.arange(before[-1]) + np.repeat(self.ends[numbers] - before[:-1], sizes)].astype("<u8").tobytes()
-        groups, edges = list(map(self.groups.__getitem__, numbers.tolist())), np.append(0, np.cumsum(windows))
-        for n, at in enumerate(np.flatnonzero(good).tolist()):
-            i, j = edges[n], edges[n + 1]
-            text = "".join(groups[i:j])[:-1]
-            found[at] = int(sides[0][1][n]), int(sides[1][1][n]), int(before[j] - before[i]), text, links[8 * before[i] : 8 * before[j]]
+        n_a, n_b, changed = (np.diff(np.append(0, np.cumsum(x))[edges]).tolist() for x in (*self.n_tokens[:, numbers], self.n_tokens[0, numbers] == 0))
+        groups, edges, before = list(map(self.groups.__getitem__, numbers.tolist())), edges.tolist(), before[edges].tolist()
+        found = []
+        for n, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if i == j or changed[n]:
+                found.append((0, 0, 0, "", b""))
+                continue
+            low, high = before[n], before[n + 1]
+            found.append((n_a[n], n_b[n], high - low, "".join(groups[i:j])[:-1], links[8 * low : 8 * high]))
         return found
 
 

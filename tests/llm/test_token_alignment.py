@@ -90,3 +90,28 @@ def test_tables_without_tokens(spark):
         aligned = token_alignment.align_tokens(rows, A_FILE, B_FILE)
         scored = token_alignment.score_links(aligned, token_alignment.count_links(aligned)).collect()
         assert all(tuple(r)[1:] == (0, 0, 0, "", 0, 0) for r in scored)
+
+
+def test_words_are_aligned_as_in_whole_texts(plain_version):
+    aligner, pick = token_alignment.Aligner(A_FILE, B_FILE), random.Random(3)
+    marks = [" ", " ", "  ", "▁", "\n", "\t", "\x1c", "　", "\xa0", "x", "word", "Über", "!", "'s", "12", "<s>", "漢", "\x00"]
+    texts = ["".join(pick.choices(marks, k=pick.randrange(1, 12))) for _ in range(3000)]
+    for text, (n_a, n_b, n_groups, groups, links) in zip(texts, aligner.align(texts), strict=True):
+        expected = plain_version(text)
+        assert groups == ";".join("|".join(",".join(map(str, side)) for side in group) for group in expected), repr(text)
+        assert (n_a, n_b, n_groups) == (sum(len(a) for a, _ in expected), sum(len(b) for _, b in expected), len(expected))
+        assert len(links) == 8 * n_groups
+
+
+def test_a_repeated_word_is_encoded_once():
+    aligner, encoded = token_alignment.Aligner(A_FILE, B_FILE), []
+    model = aligner.b
+
+    class Watched:
+        def encode(self, texts, **options):
+            encoded.extend(texts)
+            return model.encode(texts, **options)
+
+    aligner.b = Watched()
+    aligner.align(["river stone cloud " * 1000, "stone river"])
+    assert sorted(encoded) == ["cloud", "cloud ", "river", "stone"]

@@ -24,6 +24,20 @@ def test_hard_values_survive(spark):
     assert store.latest("values").count() == 3
 
 
+def test_rows_are_counted_while_they_are_written(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("id", "concat('line', chr(10), id) as text").repartition(3)
+    store = CsvStore(spark, tempfile.mkdtemp(prefix="run-"))
+
+    def read_again(self):
+        raise AssertionError("the files were parsed only to count them")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(df), "count", read_again)
+        store.write("lines", "v1", df)
+        store.write("lines", "v2", df.where("id < 0"))
+    assert sorted((r.version, r.row_count) for r in store.commits("lines").collect()) == [("v1", 1000), ("v2", 0)]
+
+
 def test_outputs_equal_their_stored_tables(spark, data_root):
     data_dir, out = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="run-")
     refresh = MonthlyRefresh(spark, data_dir, f"{out}/refresh")

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casametrics.llm.token_ids import encoder
+from casametrics.llm.token_ids import CACHED_PIECES, encoder
 from casametrics.llm.words import text_slices
 
 GROUP_PIECES = 4096
@@ -71,7 +71,9 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return window, offset
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, cached_pieces: int = CACHED_PIECES
+) -> DataFrame:
     """Tokenize every text of ``docs`` (doc_id, text) and pack the ids into sequences.
 
     One row per piece: doc_id, start (its document's ids before it), length,
@@ -80,7 +82,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     The pieces of a sequence lie one after another from offset 0 and never exceed
     ``capacity``. A null text counts as empty and so is one id long; rows that
     share a doc_id are packed separately; other columns are ignored; an empty
-    table gives no rows.
+    table gives no rows. Every worker remembers the ids of up to about ``cached_pieces``
+    pieces of text; fewer take less memory and more time.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         partition = TaskContext.get().partitionId() << 40
         for batch in batches:
             for rows in text_slices(batch, "text", limit=2 << 20):
-                ids, starts = encoder(tokenizer_file).encode(rows.column("text").fill_null("").to_pylist(), end_id)
+                ids, starts = encoder(tokenizer_file, cached_pieces).encode(rows.column("text").fill_null("").to_pylist(), end_id)
                 doc_tokens = np.diff(starts)
                 windows = -(-doc_tokens // capacity)
                 doc = np.repeat(np.arange(len(doc_tokens)), windows)

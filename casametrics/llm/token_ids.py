@@ -120,6 +120,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, cached: int = CACHED_PIECES) -> PieceEncoder:
     """The worker's encoder, kept from task to task."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, cached=cached)

@@ -20,6 +20,10 @@ from casametrics.plans.store import TableStore, input_fingerprint
 from casametrics.session import shared_dir
 
 
+#: Workers keep what they remember from stage to stage, so packing remembers less than it does by itself.
+CACHED_PIECES = 1 << 18
+
+
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model accepts."""
     return toxicity.drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -43,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, packed into sequences of 2048."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), end_id=1)
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), end_id=1, cached_pieces=CACHED_PIECES)
 
 
 STAGES = [

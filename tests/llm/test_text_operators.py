@@ -72,6 +72,11 @@ def test_packing_holds_every_id_once_without_overlap(docs):
     assert max(sequences.values()) <= 64
 
 
+def test_packing_with_a_small_memory_gives_the_same_pieces(docs):
+    whole, small = (packing.pack_documents(docs, TOKENIZER, end_id=1, **some).collect() for some in ({}, {"cached_pieces": 2}))
+    assert sorted(map(repr, small)) == sorted(map(repr, whole))
+
+
 def test_rows_without_an_id_are_dealt_over_all_groups(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 100)
     docs = spark.createDataFrame([(None, "one" if k % 2 else f"text {k}") for k in range(2000)], "doc_id long, text string")

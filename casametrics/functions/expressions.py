@@ -15,10 +15,9 @@ from casametrics import presets
 # yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss. The text ends there:
 # unlike $, \z doesn't accept a line break after it.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\\z"
-# Optional sign, digits and an optional fraction, after trimming white space.
-# Written as Spark SQL string literals, whose backslashes are escapes themselves.
-_NUMBER_TEXT_SQL = r"'^[+-]?[0-9]+(\\.[0-9]+)?\\z'"
-_EDGE_SPACE_SQL = r"'^\\s+|\\s+$'"
+# Optional sign, digits and an optional fraction between white space, which the cast ignores.
+# Written as a Spark SQL string literal, whose backslashes are escapes themselves.
+_NUMBER_TEXT_SQL = r"'^\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*\\z'"
 
 
 def col_of(c: str | Column) -> Column:
@@ -49,8 +48,7 @@ def date_text_sql(name: str) -> str:
 
 def number_text_sql(name: str) -> str:
     """SQL of ``parse_number_text`` for the column ``name``."""
-    trimmed = f"regexp_replace(`{name}`, {_EDGE_SPACE_SQL}, '')"
-    return f"CASE WHEN {trimmed} RLIKE {_NUMBER_TEXT_SQL} THEN try_cast({trimmed} AS DOUBLE) END"
+    return f"CASE WHEN `{name}` RLIKE {_NUMBER_TEXT_SQL} THEN try_cast(`{name}` AS DOUBLE) END"
 
 
 def parse_date_text(name: str) -> Column:

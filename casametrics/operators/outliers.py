@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.functions.expressions import flag
-from casametrics.operators.quantiles import FIELD, VALUE, column_quantiles, exact_quantiles, long_values
+from casametrics.operators.quantiles import FIELD, column_quantiles
 
 FLAG_INVALID_PRICE = "Flag_InvalidClosePrice"
 FLAG_ANY = "Flag_AnyOutlier"
@@ -109,7 +109,7 @@ def median_before_after(flagged: DataFrame, fields=presets.OUTLIER_FIELDS) -> Da
         F.array(F.lit("before"))
     )
     scoped = flagged.select(F.explode(scopes).alias("scope"), *fields)
-    medians = exact_quantiles(long_values(scoped, ["scope"], fields), ["scope", FIELD], VALUE, [0.5])
+    medians = column_quantiles(scoped, ["scope"], list(fields), [0.5])
     wide = medians.groupBy(FIELD).pivot("scope", ["before", "after"]).agg(F.first("q0"))
     return (
         _field_list(flagged.sparkSession, fields)

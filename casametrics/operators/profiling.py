@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from casametrics import presets
 from casametrics.functions.expressions import parse_number_text, round_half_even
-from casametrics.operators.quantiles import FIELD, VALUE, exact_quantiles, long_values, quantile_sketch, sketch_quantiles
+from casametrics.operators.quantiles import FIELD, column_quantiles, quantile_sketch, sketch_quantiles
+from casametrics.session import materialize
 
 
 def property_type_counts(combined: DataFrame, columns=("PropertyType", "PropertySubType")) -> DataFrame:
@@ -72,6 +73,9 @@ def numeric_distribution(
             for f in fields
         ],
     )
+    if not approximate:
+        # Read several times below, while parsing takes longest.
+        parsed = materialize(parsed)
     keys = ["dataset", FIELD]
     # One row per dataset holds every field's statistics; only the percentiles need single values.
     wide = parsed.groupBy("dataset").agg(*[
@@ -87,8 +91,8 @@ def numeric_distribution(
         found = sketch_quantiles("sketch", "value_count", percentiles)
         stats = stats.select("*", *[q.alias(n) for q, n in zip(found, names, strict=True)]).drop("sketch")
     else:
-        long = long_values(parsed, ["dataset"], fields)
-        stats = stats.join(exact_quantiles(long, keys, VALUE, percentiles, output_names=names).drop("n"), keys, "left")
+        found = column_quantiles(parsed, ["dataset"], fields, percentiles, names, store=False).drop("n")
+        stats = stats.join(found, keys, "left")
     datasets, names_of = ([F.lit(x) for x in group] for group in ((presets.LISTING, presets.SOLD), fields))
     every = combined.sparkSession.range(1).select(F.explode(F.array(*datasets)).alias("dataset"))
     every = every.select("dataset", F.explode(F.array(*names_of)).alias(FIELD))

@@ -6,12 +6,16 @@ merge it in a single task. That is the cheapest way for groups of up to
 global quantile over the whole table, would land on one executor, so larger groups
 are narrowed down instead:
 
-1. the range between the group's least and greatest value is cut into ``BINS`` parts;
-2. one aggregation, combined within each task, counts the values in every part;
-3. only the part that holds a wanted order statistic is cut again, until it holds a
-   single value.
+1. a quantile sketch of the group gives values just below and above each wanted one;
+2. one aggregation, combined within each task, counts the values between these;
+3. of the part that holds a wanted order statistic the values themselves are counted.
+   While it holds too many for that, it is cut into ``BINS`` equal ranges instead.
 
-Only counts are sent for large groups, whatever the number of their rows.
+Only counts are sent for large groups, whatever the number of their rows. The sketch
+merely chooses where to cut, so the quantiles are exact however far off it is.
+
+Several columns are kept side by side: ``wide_quantiles`` and ``column_quantiles`` send
+a row once, not once per column.
 ``approx_quantiles`` is the bounded-memory alternative for very large inputs.
 """
 
@@ -28,6 +32,9 @@ from casametrics.session import materialize
 #: Groups of more rows than this are never gathered in one task.
 GROUP_ROWS = 100_000
 BINS = 1024
+#: The first cuts lie this share of a group's rows below and above a wanted quantile, beyond the sketch's error.
+_CUT_MARGIN = 0.004
+_CUT_ACCURACY = 1000
 
 VALUE = "value"
 FIELD = "field"
@@ -77,16 +84,12 @@ def exact_quantiles(
     rows = present.select(*keys, F.col(value).alias("__value"), count.alias("__cnt")).where(F.col("__cnt") > 0)
     if store and not precounted:
         rows = materialize(rows)
-    # Groups are told apart by a hash here: where two share one, both count as large, which is as exact.
-    rows = rows.withColumn("__hash", F.xxhash64(*keys) if keys else F.lit(0).cast("long"))
-    large = materialize(rows.groupBy("__hash").agg(F.count("*").alias("__rows")).where(F.col("__rows") > GROUP_ROWS).select("__hash"))
-    some = not large.isEmpty()
-    small = rows.join(F.broadcast(large), "__hash", "left_anti") if some else rows
+    small, large = _by_size(rows, keys)
     wanted = F.percentile(F.col("__value"), [float(p) for p in probs], F.col("__cnt"))
     found = small.groupBy(*keys).agg(
         F.sum("__cnt").alias("__n"), F.sum(F.col("__value") * F.col("__cnt")).alias("__sum"), wanted.alias("__found"))
-    if some:
-        found = found.unionByName(_narrowed_quantiles(rows.join(F.broadcast(large), "__hash", "left_semi"), keys, probs))
+    if large is not None:
+        found = found.unionByName(_narrowed_quantiles(large, keys, probs))
     # A global quantile (no keys) aggregates to one row even without values.
     extra = [F.col("__sum").alias(sum_name)] if sum_name else []
     return found.where(F.col("__n").isNotNull()).select(
@@ -94,36 +97,52 @@ def exact_quantiles(
     )
 
 
+def _by_size(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can hold, and those of larger groups (None without any)."""
+    # Groups are told apart by a hash here: where two share one, both count as large, which is as exact.
+    rows = rows.withColumn("__hash", F.xxhash64(*keys) if keys else F.lit(0).cast("long"))
+    large = materialize(rows.groupBy("__hash").agg(F.count("*").alias("__rows")).where(F.col("__rows") > GROUP_ROWS).select("__hash"))
+    if large.isEmpty():
+        return rows, None
+    return rows.join(F.broadcast(large), "__hash", "left_anti"), rows.join(F.broadcast(large), "__hash", "left_semi")
+
+
 def _narrowed_quantiles(rows: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
     """The quantiles of few large groups of ``rows`` (keys, __value, __cnt), by counting values in ever smaller ranges."""
+    near = sorted({min(max(p + side * _CUT_MARGIN, 0.0), 1.0) for p in map(float, probs) for side in (-1, 1)})
     totals = materialize(rows.groupBy(*keys).agg(
         F.sum("__cnt").alias("__n"), F.sum(F.col("__value") * F.col("__cnt")).alias("__sum"),
-        F.min("__value").alias("__low"), F.max("__value").alias("__high")))
+        F.min("__value").alias("__low"), F.max("__value").alias("__high"),
+        F.percentile_approx("__value", near, _CUT_ACCURACY).alias("__cuts")))
     places = [F.lit(float(p)) * (F.col("__n") - 1) for p in probs]
     ranks = F.array_distinct(F.array(*[f(x).cast("long") for x in places for f in (F.floor, F.ceil)]))
     # For each wanted rank the range that holds it, and how many values of the group lie below that range.
-    state = totals.select(*keys, "__low", "__high", F.lit(0).cast("long").alias("__below"), F.explode(ranks).alias("__rank"))
+    state = totals.select(
+        *keys, "__low", "__high", F.lit(0).cast("long").alias("__below"), F.col("__n").alias("__held"), "__cuts", F.explode(ranks).alias("__rank"))
     done = []
     while True:
         state = materialize(state)
-        done.append(state.where("__low = __high"))
+        done.append(state.where("__low = __high").select(*keys, "__low", "__rank"))
         pending = state.where("__low <> __high")
         if pending.isEmpty():
             break
-        ranges = pending.select(*keys, "__low", "__high", "__below").distinct()
+        ranges = pending.drop("__rank").distinct()
         inside = _on_keys(rows, ranges, keys).where("__value between __low and __high")
         # The ends have parts of their own, so every round narrows the range; halves keep differences finite.
         share = (F.col("__value") / 2 - F.col("__low") / 2) / (F.col("__high") / 2 - F.col("__low") / 2)
         part = (F.when(F.col("__value") == F.col("__low"), -1).when(F.col("__value") == F.col("__high"), BINS)
                 .otherwise(F.least(F.floor(share * BINS), F.lit(BINS - 1))))
-        counted = inside.groupBy(*keys, "__below", part.alias("__part")).agg(
+        few = F.col("__held") <= GROUP_ROWS
+        if "__cuts" in state.columns:
+            part = reduce(Column.__add__, [(F.col("__value") > F.col("__cuts")[i]).cast("long") for i in range(len(near))])
+        counted = inside.groupBy(*keys, "__below", F.when(~few, part).alias("__part"), F.when(few, F.col("__value")).alias("__single")).agg(
             F.sum("__cnt").alias("__held"), F.min("__value").alias("__low"), F.max("__value").alias("__high"))
-        earlier = Window.partitionBy(*keys, "__below").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*keys, "__below").orderBy("__part", "__single").rowsBetween(Window.unboundedPreceding, -1)
         parts = counted.withColumn("__from", F.col("__below") + F.coalesce(F.sum("__held").over(earlier), F.lit(0)))
         asked = pending.select(*keys, "__below", "__rank")
         state = (parts.join(F.broadcast(asked), [*keys, "__below"])
                  .where((F.col("__rank") >= F.col("__from")) & (F.col("__rank") < F.col("__from") + F.col("__held")))
-                 .select(*keys, "__low", "__high", F.col("__from").alias("__below"), "__rank"))
+                 .select(*keys, "__low", "__high", F.col("__from").alias("__below"), "__held", "__rank"))
     ranked = reduce(DataFrame.unionByName, done).groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("__rank", F.col("__low").cast("double")))).alias("__at"))
     found = []
@@ -205,6 +224,30 @@ def long_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
     )
 
 
+def wide_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str], probs: Sequence[float], store: bool = True) -> DataFrame:
+    """Exact quantiles of several columns, one row per group of ``keys`` that holds any value.
+
+    Each column becomes a struct of ``n`` (its non-null values), ``total`` (their sum) and
+    ``found`` (one quantile per probability); it may be null in a group without values of it.
+    The rows are read several times and stored first, unless ``store`` is false because they are already.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, *[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
+    rows = rows.dropna(subset=keys) if keys else rows
+    small, large = _by_size(materialize(rows) if store else rows, keys)
+    wanted = [float(p) for p in probs]
+    found = small.groupBy(*keys).agg(*[
+        F.struct(F.count(c).alias("n"), F.sum(c).alias("total"), F.percentile(c, wanted).alias("found")).alias(c) for c in columns])
+    found = found.where(reduce(Column.__or__, [F.col(c)["n"] > 0 for c in columns]))
+    if large is None:
+        return found
+    long = long_values(large, keys, columns).where(F.col(VALUE).isNotNull())
+    long = long.select(*keys, FIELD, F.col(VALUE).alias("__value"), F.lit(1).cast("long").alias("__cnt"))
+    narrowed = _narrowed_quantiles(long, [*keys, FIELD], probs)
+    stats = F.struct(F.col("__n").alias("n"), F.col("__sum").alias("total"), F.col("__found").alias("found"))
+    return found.unionByName(narrowed.groupBy(*keys).pivot(FIELD, list(columns)).agg(F.first(stats)))
+
+
 def column_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -213,9 +256,13 @@ def column_quantiles(
     output_names: Sequence[str] | None = None,
     approximate: bool = False,
     sum_name: str | None = None,
+    store: bool = True,
 ) -> DataFrame:
     """Quantiles of several measure columns per group, in one pass: one row per group and field."""
-    long = long_values(df, keys, columns)
     if approximate:
-        return approx_quantiles(long, [*keys, FIELD], VALUE, probs, output_names)
-    return exact_quantiles(long, [*keys, FIELD], VALUE, probs, output_names=output_names, sum_name=sum_name)
+        return approx_quantiles(long_values(df, keys, columns), [*keys, FIELD], VALUE, probs, output_names)
+    names = list(output_names) if output_names else _names("q", probs)
+    long = wide_quantiles(df, keys, columns, probs, store).unpivot(list(keys), list(columns), FIELD, "__stats")
+    extra = [F.col("__stats.total").alias(sum_name)] if sum_name else []
+    return long.where(F.col("__stats.n") > 0).select(
+        *keys, FIELD, F.col("__stats.n").alias("n"), *extra, *[F.col("__stats.found")[i].alias(name) for i, name in enumerate(names)])

@@ -1,9 +1,7 @@
 """Segment summaries: count, mean and median of the price and timing metrics per segment.
 
-Counts and means are one hash aggregation with map-side partial aggregates.
-Medians of all metrics come from one pass of the distributed quantile operator
-over the metrics in long form, so a large segment is never gathered in one
-task; the two results join on the segment keys.
+Counts, means and medians of all metrics come from one pass of the distributed
+quantile operator, which never gathers a large segment in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casametrics import presets
-from casametrics.operators.quantiles import FIELD, approx_median, column_quantiles
+from casametrics.operators.quantiles import approx_median, wide_quantiles
 from casametrics.session import materialize
 
 
@@ -30,26 +28,29 @@ def segment_summary(
     (at least one key must be there).
 
     Exact medians, counts and sums of all metrics come from one pass of the
-    quantile operator over the metrics in long form; a constant presence field
-    keeps segments whose metrics are all missing. Approximate medians need a single
-    aggregation instead.
+    quantile operator; a constant presence field keeps segments whose metrics are
+    all missing. Approximate medians need a single aggregation instead.
     """
+    summary = _unsorted_summary(features, keys, metrics, approximate_median)
+    return summary.orderBy(*[k for k in keys if k in features.columns])
+
+
+def _unsorted_summary(features: DataFrame, keys, metrics, approximate_median: bool = False) -> DataFrame:
     keys = [k for k in keys if k in features.columns]
     if not keys:
         raise ValueError("none of the segment's group columns is there")
     metrics = [m for m in metrics if m in features.columns]
     rows = features.dropna(subset=keys).select(*keys, *metrics, F.lit(0.0).alias(PRESENCE))
-    fields = [*metrics, PRESENCE]
     if approximate_median:
         wide = rows.groupBy(*keys).agg(*[
             agg for m in metrics
             for agg in (F.count(m).alias(f"{m}_n"), F.sum(m).alias(f"{m}_total"), approx_median(m).alias(f"{m}_median"))
         ])
     else:
-        medians = column_quantiles(rows, keys, fields, [0.5], ["median"], sum_name="total")
-        wide = medians.groupBy(*keys).pivot(FIELD, fields).agg(
-            F.first("n").alias("n"), F.first("total").alias("total"), F.first("median").alias("median")
-        )
+        wide = wide_quantiles(rows, keys, [*metrics, PRESENCE], [0.5]).select(*keys, *[
+            value for m in metrics
+            for value in (F.col(m)["n"].alias(f"{m}_n"), F.col(m)["total"].alias(f"{m}_total"), F.col(m)["found"][0].alias(f"{m}_median"))
+        ])
     ordered = []
     for m in metrics:
         n = F.coalesce(F.col(f"{m}_n"), F.lit(0)).cast("long")
@@ -58,7 +59,7 @@ def segment_summary(
             F.try_divide(F.col(f"{m}_total"), F.col(f"{m}_n")).alias(f"{m}_mean"),
             F.col(f"{m}_median"),
         ]
-    return wide.select(*keys, *ordered).orderBy(*keys)
+    return wide.select(*keys, *ordered)
 
 
 def segment_summaries(features: DataFrame, groupings: dict[str, tuple[str, ...]], metrics=presets.SEGMENT_METRICS) -> dict[str, DataFrame]:
@@ -83,7 +84,7 @@ def segment_summaries(features: DataFrame, groupings: dict[str, tuple[str, ...]]
 
     present = [m for m in metrics if m in features.columns]
     rows = features.select(F.explode(F.array(*[group(*x) for x in groupings.items()])).alias("__group"), *present)
-    found = materialize(segment_summary(rows.select("__group.*", *present), ["__grouping", *slots], metrics))
+    found = materialize(_unsorted_summary(rows.select("__group.*", *present), ["__grouping", *slots], metrics))
     types = {f.name: f.dataType for f in features.schema.fields}
     return {
         name: found.where(F.col("__grouping") == name).select(

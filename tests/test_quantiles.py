@@ -116,3 +116,28 @@ def test_rows_that_are_not_stored_leave_counts_only(spark, monkeypatch):
     df = spark.range(5000).select((F.col("id") * 1.5).alias("v"))
     assert exact_quantiles(df, [], "v", [0.5], store=False).first().q0 == 3748.5 + 0.75
     assert max(x.count() for x in stored) <= 2
+
+
+@pytest.mark.parametrize("group_rows", [100, 10_000])
+def test_columns_are_stored_side_by_side_and_narrowed_in_few_passes(spark, monkeypatch, group_rows):
+    source = np.random.default_rng(9)
+    # A few extreme values leave nearly all others in one of many equal ranges.
+    x, y = np.append(source.lognormal(3, 1, 2990), [1e12] * 10), source.normal(0, 5, 3000)
+    df = spark.createDataFrame([("a", float(v), float(w)) for v, w in zip(x, y, strict=True)], "g string, x double, y double")
+    stored = []
+    monkeypatch.setattr(quantiles, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(quantiles, "materialize", lambda df, write=quantiles.materialize: stored.append(write(df)) or stored[-1])
+    got = {r.field: r for r in column_quantiles(df, ["g"], ["x", "y"], [0.25, 0.5], sum_name="total").collect()}
+    for name, values in (("x", x), ("y", y)):
+        assert got[name].n == 3000 and got[name].total == pytest.approx(values.sum())
+        assert [got[name].q0, got[name].q1] == pytest.approx(np.quantile(values, [0.25, 0.5]).tolist())
+    assert max(t.count() for t in stored) == 3000
+    assert len(stored) <= 6
+
+
+def test_weights_that_mislead_the_first_cuts_leave_quantiles_exact(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "GROUP_ROWS", 100)
+    values, weights = np.arange(1000.0), np.where(np.arange(1000) < 990, 1, 500)
+    df = spark.createDataFrame([(float(v), int(w)) for v, w in zip(values, weights, strict=True)], "v double, w long")
+    out = exact_quantiles(df, [], "v", [0.1, 0.5], weight="w").first()
+    assert [out.q0, out.q1] == pytest.approx(np.quantile(np.repeat(values, weights), [0.1, 0.5]).tolist())
